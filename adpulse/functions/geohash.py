@@ -1,57 +1,67 @@
-"""Base-32 geohash as a pure column expression (no UDF).
+"""Base-32 geohash as column expressions (no UDF).
 
 Each axis is quantised to ``5 * precision / 2`` bits, the bits are interleaved
 longitude first, and every five bits pick one character.  A point exactly on
 a cell edge falls in the upper cell, as in bisection encoders.
+
+The computation is staged over a few projections (cell index, corrected
+index, interleaved integer, text) so each stage refers to the previous one's
+columns; a single nested expression would repeat the index arithmetic in
+every bit and grow too large for code generation.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash alphabet: digits and lower-case letters without a, i, l and o.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
-def _cell_index(v: Column, lo: float, span: float, bits: int) -> Column:
-    """Index of the cell holding ``v`` among ``2**bits`` equal cells of
-    ``[lo, lo + span]``, corrected so floating-point rounding never moves a
-    value across an exact cell edge."""
+def _guess(v: Column, lo: float, span: float, bits: int) -> Column:
+    cells = 1 << bits
+    return F.least(F.greatest(F.floor((v - lo) / span * cells), F.lit(0)), F.lit(cells - 1)).cast("long")
+
+
+def _corrected(v: Column, guess: Column, lo: float, span: float, bits: int) -> Column:
+    """Moves the guessed index by one where floating-point rounding put ``v``
+    across an exact cell edge (edges ``lo + k * span / 2**bits`` are exact
+    doubles for these spans)."""
     cells = 1 << bits
-    width = span / cells  # exact: span is 360 or 180 and cells a power of two
-    guess = F.least(F.greatest(F.floor((v - lo) / span * cells), F.lit(0)), F.lit(cells - 1))
-    down = F.when(v < F.lit(lo) + guess * F.lit(width), guess - 1).otherwise(guess)
-    up = F.when(
-        (down < cells - 1) & (v >= F.lit(lo) + (down + 1) * F.lit(width)), down + 1
-    ).otherwise(down)
-    return up.cast("long")
+    width = span / cells
+    below = (v < F.lit(lo) + guess * F.lit(width)).cast("long")
+    above = ((guess < cells - 1) & (v >= F.lit(lo) + (guess + 1) * F.lit(width))).cast("long")
+    return guess - below + above
 
 
-def geohash_bits(lat: Column, lon: Column, precision: int = 6) -> Column:
-    """The ``5 * precision``-bit interleaved geohash integer of a point."""
+def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash",
+                 precision: int = 6, where: Column = None) -> DataFrame:
+    """Adds column ``out``: the geohash text of (``lat``, ``lon``), or NULL
+    where ``where`` is false."""
     total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    x = _cell_index(lon, -180.0, 360.0, lon_bits)
-    y = _cell_index(lat, -90.0, 180.0, lat_bits)
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    t = "_gh_" + out
+    staged = df.withColumns({
+        t + "x0": _guess(F.col(lon), -180.0, 360.0, lon_bits),
+        t + "y0": _guess(F.col(lat), -90.0, 180.0, lat_bits),
+    }).withColumns({
+        t + "x": _corrected(F.col(lon), F.col(t + "x0"), -180.0, 360.0, lon_bits),
+        t + "y": _corrected(F.col(lat), F.col(t + "y0"), -90.0, 180.0, lat_bits),
+    })
+    x, y = F.col(t + "x"), F.col(t + "y")
     z = F.lit(0).cast("long")
-    # Bit positions counted from the most significant end: even ones carry
-    # longitude, odd ones latitude.
+    # Positions counted from the most significant bit: even ones carry
+    # longitude bits, odd ones latitude bits, high bits first.
     for pos in range(total):
-        shift = total - 1 - pos
-        if pos % 2 == 0:
-            src, k = x, lon_bits - 1 - pos // 2
-        else:
-            src, k = y, lat_bits - 1 - pos // 2
-        bit = F.shiftright(src, k).bitwiseAND(1)
-        z = z.bitwiseOR(F.shiftleft(bit, shift))
-    return z
-
-
-def geohash(lat: Column, lon: Column, precision: int = 6) -> Column:
-    """Geohash text of ``precision`` characters for a point."""
-    z = geohash_bits(lat, lon, precision)
-    chars = []
-    for i in range(precision):
-        idx = F.shiftright(z, 5 * (precision - 1 - i)).bitwiseAND(31)
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (idx + 1).cast("int"), 1))
-    return F.concat(*chars)
+        src, k = (x, lon_bits - 1 - pos // 2) if pos % 2 == 0 else (y, lat_bits - 1 - pos // 2)
+        z = z.bitwiseOR(F.shiftleft(F.shiftright(src, k).bitwiseAND(1), total - 1 - pos))
+    staged = staged.withColumn(t + "z", z)
+    zc = F.col(t + "z")
+    chars = [
+        F.substring(F.lit(GEOHASH_ALPHABET),
+                    (F.shiftright(zc, 5 * (precision - 1 - i)).bitwiseAND(31) + 1).cast("int"), 1)
+        for i in range(precision)
+    ]
+    text = F.concat(*chars)
+    if where is not None:
+        text = F.when(where, text)
+    return staged.withColumn(out, text).drop(t + "x0", t + "y0", t + "x", t + "y", t + "z")
