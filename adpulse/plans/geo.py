@@ -12,7 +12,9 @@ from adpulse.functions.text import non_blank
 from adpulse.operators.funnel import finish_money, funnel_partials, sum_partial_reports
 from adpulse.operators.geo import cache_area_lists, located_events
 from adpulse.operators.identity import with_user_key
-from adpulse.plans.poi import response_business_areas_of
+from adpulse.plans.poi import RESPONSE_BUSINESS_AREAS_SQL, response_business_areas_of
+from adpulse.plans.reports import FUNNEL_CORE_RULES
+from adpulse.plans.sql_fragments import CACHE_NAMES_SQL, LOCATED_EVENTS_SQL, USER_KEY_SQL, non_blank_sql
 from adpulse.sources.tables import ad_events, read_table
 
 
@@ -85,11 +87,6 @@ def funnel_by_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- reference SQL
-from adpulse.plans.poi import RESPONSE_BUSINESS_AREAS_SQL  # noqa: E402
-from adpulse.plans.sql_fragments import (  # noqa: E402
-    CACHE_NAMES_SQL, LOCATED_EVENTS_SQL, USER_KEY_SQL, non_blank_sql,
-)
-from adpulse.plans.reports import FUNNEL_CORE_RULES  # noqa: E402
 
 CELL_EVENT_COUNTS_SQL = f"""
 SELECT geohash, count(*) AS events, count(DISTINCT {USER_KEY_SQL}) AS devices

@@ -9,6 +9,10 @@ from adpulse.operators.profiles import encode_profiles, upsert_profiles
 from adpulse.operators.taggers import (
     TAGGERS, apply_taggers, event_atoms, resolve_atoms, with_located_cell,
 )
+from adpulse.plans.sql_fragments import (
+    CACHE_NAMES_SQL, KEYED_EVENTS_SQL, LATEST_NAMES_SQL, located_sql, non_blank_sql,
+    utf16_length_sql,
+)
 from adpulse.sources.tables import ad_events, read_table
 
 # Date label used when a profile job is run without one.
@@ -167,10 +171,6 @@ def event_tags_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- reference SQL
-from adpulse.plans.sql_fragments import (  # noqa: E402
-    CACHE_NAMES_SQL, KEYED_EVENTS_SQL, LATEST_NAMES_SQL, located_sql, non_blank_sql,
-    utf16_length_sql,
-)
 
 _KEYED = f"({KEYED_EVENTS_SQL})"
 

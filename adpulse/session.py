@@ -1,21 +1,26 @@
 """Session-level settings the jobs rely on."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
+    """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 
-    Jobs that stage intermediate tables or checkpoint lineage write below it.
-    It must be a folder every executor can reach (HDFS, S3, a shared mount).
+    Jobs that stage intermediate tables or checkpoint lineage write below it,
+    so it must be a folder every executor reaches (HDFS, object storage, a
+    shared mount).  Only on a local master, where every executor shares the
+    machine, is a fresh local folder taken when the setting is absent.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        path = tempfile.mkdtemp(prefix="adpulse-scratch-")
+        spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return path.rstrip("/")
 
 
