@@ -18,7 +18,8 @@ JAVA_DOUBLE_PATTERN = (
     r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)\z"
 )
 
-_EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters String.trim removes from both ends: U+0000 to U+0020.
+_EDGE_CONTROLS = "".join(chr(i) for i in range(0x21))
 
 
 def _checked_int(c: Column) -> Column:
@@ -37,7 +38,7 @@ def lenient_int(c: Column) -> Column:
 
 def java_double_text(c: Column) -> Column:
     """The text Double.parseDouble reads: ``c`` without edge control chars."""
-    return F.regexp_replace(c, _EDGE_CONTROLS, "")
+    return F.btrim(c, F.lit(_EDGE_CONTROLS))
 
 
 def java_double_valid(c: Column) -> Column:
@@ -46,16 +47,10 @@ def java_double_valid(c: Column) -> Column:
 
 
 def lenient_double(c: Column) -> Column:
-    """``c`` as a double, or 0.0 when it is not a valid Java double (or NULL)."""
+    """``c`` as a double, or 0.0 when it is not a valid Java double (or NULL).
+
+    Once the text passes the Java grammar, Spark's cast reads every form of
+    it (suffixes, NaN, signed Infinity) the way Java does.
+    """
     t = java_double_text(c)
-    unsigned = F.regexp_replace(t, r"\A[+-]", "")
-    special = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(unsigned == "Infinity",
-              F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
-    numeric = F.regexp_replace(t, r"[fFdD]\z", "").try_cast("double")
-    return F.coalesce(
-        F.when(t.rlike(JAVA_DOUBLE_PATTERN), F.coalesce(special, numeric)),
-        F.lit(0.0),
-    )
+    return F.coalesce(F.when(t.rlike(JAVA_DOUBLE_PATTERN), t.try_cast("double")), F.lit(0.0))
