@@ -34,9 +34,10 @@ MISSING_APP_TAG_NAME = "null"
 _ATOM = "struct<kind:string,a:string>"
 
 
-def _atom(kind: str, value: Column, when: Column = None) -> Column:
+def _atom(kind: str, value: Column, when: Column = None) -> tuple:
+    """``(kind, atom)``: the atom struct, NULL where ``when`` is false."""
     s = F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("a"))
-    return s if when is None else F.when(when, s)
+    return kind, (s if when is None else F.when(when, s))
 
 
 def _n(name: str) -> Column:
@@ -84,7 +85,7 @@ def keyword_atoms() -> Column:
         F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1),
         lambda p: utf16_length(p).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH),
     )
-    return F.transform(pieces, lambda p: _atom("kw", p))
+    return F.transform(pieces, lambda p: _atom("kw", p)[1])
 
 
 def cell_atoms() -> list:
@@ -97,8 +98,12 @@ def with_located_cell(events: DataFrame) -> DataFrame:
     return with_cell(with_coordinates(events), where=in_box())
 
 
-def event_atoms(taggers=TAGGERS) -> Column:
-    """The array of atoms one event emits for the chosen taggers."""
+LOOKUP_KINDS = ("app", "kw", "cell")
+
+
+def event_atoms(taggers=TAGGERS, kinds=None) -> Column:
+    """The array of atoms one event emits for the chosen taggers, keeping
+    only atoms of ``kinds`` (all kinds when None)."""
     singles = []
     for name in taggers:
         singles += {
@@ -106,58 +111,71 @@ def event_atoms(taggers=TAGGERS) -> Column:
             "device": device_atoms, "region": region_atoms, "business_area": cell_atoms,
             "keyword": lambda: [],
         }[name]()
-    arrays = [F.array(*singles).cast("array<" + _ATOM + ">")] if singles else []
-    if "keyword" in taggers:
+    chosen = [atom for kind, atom in singles if kinds is None or kind in kinds]
+    arrays = [F.array(*chosen).cast("array<" + _ATOM + ">")] if chosen else []
+    if "keyword" in taggers and (kinds is None or "kw" in kinds):
         arrays.append(keyword_atoms())
+    if not arrays:
+        return F.array().cast("array<" + _ATOM + ">")
     combined = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     return F.filter(combined, lambda x: x.isNotNull())
 
 
-def _needs_coordinates(taggers) -> bool:
-    return "business_area" in taggers
+def _needs_coordinates(taggers, kinds=None) -> bool:
+    return "business_area" in taggers and (kinds is None or "cell" in kinds)
 
 
-def atom_counts(keyed_events: DataFrame, taggers=TAGGERS) -> DataFrame:
-    """``(user_key, kind, a, n)``: how often each user emitted each atom."""
-    ev = with_located_cell(keyed_events) if _needs_coordinates(taggers) else keyed_events
+def atom_counts(keyed_events: DataFrame, taggers=TAGGERS, kinds=None) -> DataFrame:
+    """``(user_key, kind, a, n)``: how often each user emitted each atom of
+    ``kinds``, counted map-side before the shuffle."""
+    ev = with_located_cell(keyed_events) if _needs_coordinates(taggers, kinds) else keyed_events
     return (
-        ev.select("user_key", F.explode(event_atoms(taggers)).alias("atom"))
+        ev.select("user_key", F.explode(event_atoms(taggers, kinds)).alias("atom"))
         .groupBy("user_key", F.col("atom.kind").alias("kind"), F.col("atom.a").alias("a"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def resolve_atoms(atoms: DataFrame, apps: DataFrame = None, stop_words: DataFrame = None,
-                  cache: DataFrame = None, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
-    """Turns atoms into ``(*key_cols, tag, weight)`` rows (not yet merged).
-
-    ``app`` atoms take the newest dictionary name of their app ID (APPnull
-    without one), ``kw`` atoms are dropped when they equal a stop word, and
-    ``cell`` atoms emit one tag per name of their cell's cache entry.
-    """
-    keys = list(key_cols)
-    out = [atoms.where(F.col("kind") == "tag").select(*keys, F.col("a").alias("tag"), F.col(count_col).alias("weight"))]
+def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: DataFrame = None) -> DataFrame:
+    """One table answering every lookup atom, keyed by ``(kind, a)``: the
+    newest dictionary name of each app ID, a marker for each stop word, and
+    one row per name occurrence of each cache entry."""
+    parts = []
     if apps is not None:
-        names = latest_names(apps).select(F.col("appid").alias("a"), F.col("appname").alias("_name"))
-        app = atoms.where(F.col("kind") == "app").join(names, "a", "left")
-        out.append(app.select(
-            *keys,
-            F.concat(F.lit("APP"), F.coalesce(F.col("_name"), F.lit(MISSING_APP_TAG_NAME))).alias("tag"),
-            F.col(count_col).alias("weight"),
-        ))
+        parts.append(latest_names(apps).select(
+            F.lit("app").alias("kind"), F.col("appid").alias("a"), F.col("appname").alias("value")))
     if stop_words is not None:
-        words = stop_words.select(F.col("word").alias("a")).distinct()
-        kw = atoms.where(F.col("kind") == "kw").join(words, "a", "left_anti")
-        out.append(kw.select(*keys, F.concat(F.lit("K"), F.col("a")).alias("tag"), F.col(count_col).alias("weight")))
+        parts.append(stop_words.select(
+            F.lit("kw").alias("kind"), F.col("word").alias("a"), F.lit(None).cast("string").alias("value")
+        ).distinct())
     if cache is not None:
-        names = (cache_area_lists(cache)
-                 .select(F.col("geohash").alias("a"), F.explode("names").alias("tag")))
-        cells = atoms.where(F.col("kind") == "cell").join(names, "a", "inner")
-        out.append(cells.select(*keys, "tag", F.col(count_col).alias("weight")))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+        parts.append(cache_area_lists(cache).select(
+            F.lit("cell").alias("kind"), F.col("geohash").alias("a"), F.explode("names").alias("value")))
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table.withColumn("_hit", F.lit(True))
+
+
+def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
+    """Turns lookup atoms into ``(*key_cols, tag, weight)`` rows with one
+    left join: ``app`` atoms take the dictionary name (APPnull without one),
+    ``kw`` atoms survive only when they match no stop word, and ``cell``
+    atoms emit one tag per name of their cell's cache entry."""
+    joined = atoms.join(lookups, ["kind", "a"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    tag = (
+        F.when(F.col("kind") == "app",
+               F.concat(F.lit("APP"), F.coalesce(F.col("value"), F.lit(MISSING_APP_TAG_NAME))))
+        .when((F.col("kind") == "kw") & ~hit, F.concat(F.lit("K"), F.col("a")))
+        .when(F.col("kind") == "cell", F.col("value"))
+    )
+    return joined.select(*key_cols, tag.alias("tag"), F.col(count_col).alias("weight")).where(
+        F.col("tag").isNotNull())
+
+
+def final_tags(atoms: DataFrame, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
+    return atoms.select(*key_cols, F.col("a").alias("tag"), F.col(count_col).alias("weight"))
 
 
 def merge_weights(tags: DataFrame, keys=("user_key", "tag")) -> DataFrame:
@@ -171,16 +189,19 @@ def apply_taggers(keyed_events: DataFrame, taggers=TAGGERS, apps: DataFrame = No
 
     Taggers that need a lookup table require it: ``app`` the parsed app
     dictionary, ``keyword`` the stop words, ``business_area`` the area cache.
+    Finished tags and lookup atoms are two separately aggregated passes; only
+    the second meets the (combined) lookup table.
     """
     needs = {"app": apps, "keyword": stop_words, "business_area": cache}
     for name, table in needs.items():
         if name in taggers and table is None:
             raise ValueError("tagger {0} needs its lookup table".format(name))
-    atoms = atom_counts(keyed_events, taggers)
-    tags = resolve_atoms(
-        atoms,
-        apps if "app" in taggers else None,
-        stop_words if "keyword" in taggers else None,
-        cache if "business_area" in taggers else None,
-    )
+    tags = final_tags(atom_counts(keyed_events, taggers, kinds=("tag",)))
+    if any(name in taggers for name in needs):
+        lookups = lookup_table(
+            apps if "app" in taggers else None,
+            stop_words if "keyword" in taggers else None,
+            cache if "business_area" in taggers else None,
+        )
+        tags = tags.unionByName(resolve_atoms(atom_counts(keyed_events, taggers, kinds=LOOKUP_KINDS), lookups))
     return merge_weights(tags)
