@@ -59,9 +59,11 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 256) -> DataFrame:
     """``(id_value, component)``: each node and the smallest node of its
-    component.  Rounds stop when a round leaves the edge set unchanged."""
+    component.  Rounds stop when a round leaves the edge set unchanged; the
+    algorithm needs O(log^2 n) rounds, and ``max_rounds`` only guards against
+    a runaway job (it raises, it never returns a partial answer)."""
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()

@@ -68,6 +68,7 @@ def test_one_tagged_event(spark):
 
 
 def test_lenient_numbers(spark):
+    # Made-up malformed numbers, as found in dirty logs.
     df = spark.createDataFrame([("+1", " 1.5 "), (" 1", "1d"), ("1.5", "inf"), ("2147483648", "Infinity"),
                                 (None, None), ("-7", "-NaN")], "i string, d string")
     got = df.select(lenient_int(F.col("i")).alias("i"), lenient_double(F.col("d")).alias("d")).collect()
@@ -137,6 +138,7 @@ def test_text_helpers(spark):
 
 
 def test_poi_lists(spark):
+    # Made-up geocoding answers; "{bad" is deliberately truncated JSON.
     body = ('{"status":"1","regeocode":{"pois":[{"businessarea":"A","type":"a;;a;"},7,'
             '{"businessarea":[]},{}]}}')
     resp = spark.createDataFrame([(1, "g", body), (2, "g", '{"status":"0"}'), (3, "g", "{bad")],
@@ -149,6 +151,7 @@ def test_poi_lists(spark):
 
 
 def test_short_and_long_log_lines(spark):
+    # Made-up log lines: short, long, all-empty and with a quoted comma.
     lines = spark.createDataFrame(
         [(1, ",".join(["x"] * 84)), (2, ",".join(["1"] * 85)), (3, ",".join(["1"] * 86)), (4, "," * 84),
          (5, '"a,b",' + ",".join(["1"] * 84))], "line_no long, line string")
@@ -158,3 +161,12 @@ def test_short_and_long_log_lines(spark):
     assert typed.sessionid == "" and typed.adorderid == 0 and typed.winprice == 0.0
     shifted = type_log_fields(kept_log_fields(lines.where("line_no = 5"))).first()
     assert shifted.sessionid == '"a' and shifted.advertisersid == 0
+
+
+def test_cluster_settings_scale_with_input():
+    from adpulse.session import cluster_settings
+    small = cluster_settings(10 * 1024 ** 3, 4, 10)
+    large = cluster_settings(100 * 1024 ** 4, 8, 1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(large["spark.sql.shuffle.partitions"]) > 400000 // 1
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
