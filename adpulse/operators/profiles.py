@@ -26,9 +26,18 @@ def encode_profiles(weights: DataFrame, dt: str) -> DataFrame:
     )
 
 
-def upsert_profiles(store: DataFrame, profiles: DataFrame) -> DataFrame:
+def upsert_profiles(store: DataFrame, profiles: DataFrame, dt: str = None) -> DataFrame:
     """The store after replacing each (user_key, dt) of ``profiles``; every
-    other row survives and new users are added."""
+    other row survives and new users are added.
+
+    With ``dt`` (the one date ``profiles`` carry), rows of other dates pass
+    through untouched and only that date's slice meets the anti-join.
+    """
     cols = ["user_key", "dt", "tags", "encoded"]
-    keep = store.select(*cols).join(profiles.select("user_key", "dt"), ["user_key", "dt"], "left_anti")
-    return keep.unionByName(profiles.select(*cols))
+    store = store.select(*cols)
+    keys = profiles.select("user_key", "dt")
+    if dt is None:
+        return store.join(keys, ["user_key", "dt"], "left_anti").unionByName(profiles.select(*cols))
+    same_day = store.where(F.col("dt") == dt).join(keys, ["user_key", "dt"], "left_anti")
+    other_days = store.where(~F.col("dt").eqNullSafe(dt))
+    return other_days.unionByName(same_day).unionByName(profiles.select(*cols))

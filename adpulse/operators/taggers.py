@@ -184,13 +184,15 @@ def merge_weights(tags: DataFrame, keys=("user_key", "tag")) -> DataFrame:
 
 
 def apply_taggers(keyed_events: DataFrame, taggers=TAGGERS, apps: DataFrame = None,
-                  stop_words: DataFrame = None, cache: DataFrame = None) -> DataFrame:
+                  stop_words: DataFrame = None, cache: DataFrame = None, by_user: bool = False) -> DataFrame:
     """Runs the chosen taggers and returns merged ``(user_key, tag, weight)``.
 
     Taggers that need a lookup table require it: ``app`` the parsed app
     dictionary, ``keyword`` the stop words, ``business_area`` the area cache.
     Finished tags and lookup atoms are two separately aggregated passes; only
-    the second meets the (combined) lookup table.
+    the second meets the (combined) lookup table.  With ``by_user`` the
+    merged rows come out hash-partitioned by ``user_key`` alone, so a later
+    per-user step (profile encoding) needs no second shuffle.
     """
     needs = {"app": apps, "keyword": stop_words, "business_area": cache}
     for name, table in needs.items():
@@ -204,4 +206,6 @@ def apply_taggers(keyed_events: DataFrame, taggers=TAGGERS, apps: DataFrame = No
             cache if "business_area" in taggers else None,
         )
         tags = tags.unionByName(resolve_atoms(atom_counts(keyed_events, taggers, kinds=LOOKUP_KINDS), lookups))
+    if by_user:
+        tags = tags.repartition("user_key")
     return merge_weights(tags)

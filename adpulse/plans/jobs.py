@@ -104,13 +104,14 @@ def run_user_profiles(spark: SparkSession, events_path: str, stop_words_path: st
         apps=parse_app_dictionary(spark.read.parquet(dictionary_lines_path)) if "app" in taggers else None,
         stop_words=spark.read.parquet(stop_words_path) if "keyword" in taggers else None,
         cache=spark.read.parquet(cache_path) if "business_area" in taggers else None,
+        by_user=True,
     )
     upsert_profile_store(spark, encode_profiles(weights, dt), store_path, dt)
 
 
 def run_ad_slot_profiles(spark: SparkSession, events_path: str, dt: str, store_path: str) -> None:
     """Ad-slot-only profiles for ``dt``, upserted into the dated store."""
-    weights = apply_taggers(with_user_key(read_events(spark, events_path)), ("ad_slot",))
+    weights = apply_taggers(with_user_key(read_events(spark, events_path)), ("ad_slot",), by_user=True)
     upsert_profile_store(spark, encode_profiles(weights, dt), store_path, dt)
 
 

@@ -64,9 +64,9 @@ def city_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- taggers
 
-def tags_of(spark: SparkSession, data_dir: str, taggers) -> DataFrame:
+def tags_of(spark: SparkSession, data_dir: str, taggers, by_user: bool = False) -> DataFrame:
     tables = lookups(spark, data_dir)
-    return apply_taggers(keyed_events(spark, data_dir), taggers, **tables)
+    return apply_taggers(keyed_events(spark, data_dir), taggers, by_user=by_user, **tables)
 
 
 def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +112,19 @@ def keyword_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiles
 
 def profiles_of(weights: DataFrame, store: DataFrame, dt: str) -> DataFrame:
-    return upsert_profiles(store, encode_profiles(weights, dt))
+    return upsert_profiles(store, encode_profiles(weights, dt), dt)
 
 
 def user_profiles(spark: SparkSession, data_dir: str, dt: str = DEFAULT_PROFILE_DATE) -> DataFrame:
     """The profile store after upserting every user's full profile for ``dt``."""
-    return profiles_of(user_tag_weights(spark, data_dir), read_table(spark, data_dir, "profile_store"), dt)
+    return profiles_of(tags_of(spark, data_dir, TAGGERS, by_user=True),
+                       read_table(spark, data_dir, "profile_store"), dt)
 
 
 def ad_slot_profiles(spark: SparkSession, data_dir: str, dt: str = DEFAULT_PROFILE_DATE) -> DataFrame:
     """The profile store after upserting ad-slot-only profiles for ``dt``."""
-    return profiles_of(ad_slot_tags(spark, data_dir), read_table(spark, data_dir, "profile_store"), dt)
+    return profiles_of(tags_of(spark, data_dir, ("ad_slot",), by_user=True),
+                       read_table(spark, data_dir, "profile_store"), dt)
 
 
 def tag_user_counts(spark: SparkSession, data_dir: str, dt: str = "2026-10-31") -> DataFrame:
