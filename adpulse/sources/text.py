@@ -44,3 +44,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             "line",
         )
     )
+
+
+def read_app_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The tab-separated app dictionary file(s) at ``path`` as
+    ``(line_no, line)``; parse with
+    :func:`adpulse.operators.dictionary.parse_app_dictionary`.  Numbers run
+    on across files in path order, so later files count as newer."""
+    lines = read_lines(spark, path)
+    offsets = (lines.groupBy("file_name").agg(F.max("line_no").alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                   Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    return lines.join(offsets.select("file_name", "_offset"), "file_name").select(
+        (F.col("line_no") + F.col("_offset")).alias("line_no"), "line")
+
+
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """One stop word per line, untrimmed; repeated lines collapse."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("word")).distinct()
+
+
+def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Reverse-geocoding answers stored one JSON document per line, as
+    ``(response_id, geohash, body)``; the ID is the line's position and the
+    requested cell is unknown (NULL)."""
+    lines = read_lines(spark, path)
+    return lines.select(
+        F.xxhash64("file_name", "line_no").alias("response_id"),
+        F.lit(None).cast("string").alias("geohash"), F.col("line").alias("body"))

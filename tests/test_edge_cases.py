@@ -170,3 +170,45 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(large["spark.sql.shuffle.partitions"]) > 400000 // 1
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_text_readers(spark, scratch):
+    import os
+    from adpulse.sources.text import read_app_dictionary_lines, read_geocode_responses, read_stop_words
+    from adpulse.operators.dictionary import latest_names
+    # Made-up dictionary, stop-word and answer files.
+    d = os.path.join(scratch, "dict")
+    os.makedirs(d)
+    with open(os.path.join(d, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("0\tOld\t2\t3\tapp1\n0\tshort\n")
+    with open(os.path.join(d, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("0\tNew\t2\t3\tapp1\n")
+    lines = read_app_dictionary_lines(spark, d)
+    assert sorted(r.line_no for r in lines.collect()) == [1, 2, 3]
+    assert latest_names(parse_app_dictionary(lines)).first().appname == "New"
+    sw = os.path.join(scratch, "stop.txt")
+    with open(sw, "w", encoding="utf-8") as fh:
+        fh.write("spam\nspam\nSpam \n")
+    assert sorted(r.word for r in read_stop_words(spark, sw).collect()) == ["Spam ", "spam"]
+    js = os.path.join(scratch, "answers.json")
+    with open(js, "w", encoding="utf-8") as fh:
+        fh.write('{"status":"1","regeocode":{"pois":[{"businessarea":"A"}]}}\n{bad\n')
+    resp = read_geocode_responses(spark, js)
+    assert resp.count() == 2 and usable_responses(resp).count() == 1
+
+
+def test_flag_label_and_lookup_operators(spark):
+    from adpulse.functions.labels import with_dimension_labels
+    from adpulse.operators.funnel import with_funnel_flags
+    from adpulse.operators.geo import located_events
+    from adpulse.operators.taggers import lookup_business_areas, remove_stop_words
+    ev = events(spark, [dict(requestmode=1, processnode=3, devicetype=2, client=9, networkmannername="未知",
+                             iseffective=1, isbilling=1, iswin=1, winprice=1500.0, long="116.4074", lat="39.9042")])
+    row = with_dimension_labels(with_funnel_flags(ev, "core")).first()
+    assert (row.ad_requests, row.wins, row.spend) == (1, 1, 1500.0)
+    assert (row.device_type, row.os, row.network) == ("平板", "其他", "其他")
+    cache = spark.createDataFrame([("wx4g0b", "North, South,,North")], "geohash string, areas string")
+    assert lookup_business_areas(located_events(ev), cache).first().areas == ["North", " South", "North"]
+    words = spark.createDataFrame([("spam",), ("Spam",), ("ok",)], "word string")
+    stop = spark.createDataFrame([("spam",)], "word string")
+    assert sorted(r.word for r in remove_stop_words(words, stop).collect()) == ["Spam", "ok"]
