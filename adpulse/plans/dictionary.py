@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.dictionary import dictionary_rejects, latest_names, parse_app_dictionary
-from adpulse.plans.sql_fragments import DICTIONARY_SQL, LATEST_NAMES_SQL
+from adpulse.plans.sql_fragments import DICTIONARY_SQL
 from adpulse.sources.tables import ad_events, read_table
 
 

@@ -20,6 +20,7 @@ from adpulse.operators.funnel import (
     MEASURES, finish_money, funnel_partials, funnel_report, measure_conditions,
     sum_partial_reports,
 )
+from adpulse.plans.sql_fragments import DICTIONARY_SQL
 from adpulse.sources.tables import ad_events, read_table
 
 CITY_KEYS = ["provincename", "cityname"]
@@ -306,15 +307,6 @@ REPORT_PREVIEW_SQL = f"""
 SELECT * FROM ({LOCATION_REPORT_SQL})
 ORDER BY provincename ASC NULLS FIRST, cityname ASC NULLS FIRST LIMIT 20"""
 
-# Usable dictionary lines: split at tabs after dropping trailing tabs.
-DICTIONARY_SQL = """
-SELECT fields[5] AS appid, fields[2] AS appname, line_no AS seq FROM (
-  SELECT line_no,
-    CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '\\t+$', '') = '' THEN []::VARCHAR[]
-         ELSE string_split(regexp_replace(line, '\\t+$', ''), chr(9)) END AS fields
-  FROM app_dictionary_lines)
-WHERE len(fields) >= 5"""
-
 APP_REPORT_SQL = f"""
 SELECT d.appname, * EXCLUDE (appname, cost) FROM (
   SELECT d.appname, {FUNNEL_CORE_RULES}

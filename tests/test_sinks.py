@@ -9,7 +9,6 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.plans import jobs, profiles, reports
 from adpulse.sources.jdbc import append_jdbc, insert_jdbc_positional, read_jdbc
 from adpulse.sources.stores import read_profile_store, upsert_profile_store
