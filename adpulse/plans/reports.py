@@ -146,6 +146,19 @@ def funnel_by_request_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_report(events, [request_day(F.col("requestdate")).alias("request_day")], "sql")
 
 
+def request_hour(requestdate) -> object:
+    """``yyyy-MM-dd HH`` of a request date that starts that way, else NULL."""
+    return F.when(requestdate.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}"),
+                  F.substring(requestdate, 1, 13))
+
+
+def funnel_by_request_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly funnel (SQL rules) over the whole log, however late rows came;
+    unreadable dates form the NULL hour."""
+    events = _events(spark, data_dir)
+    return funnel_report(events, [request_hour(F.col("requestdate")).alias("request_hour")], "sql")
+
+
 def rule_set_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities where the two rule sets disagree on ad requests or wins, from
     one pass over the log."""
@@ -291,6 +304,11 @@ SELECT CASE WHEN regexp_matches(requestdate, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'
             THEN substr(requestdate, 1, 10) END AS request_day, {FUNNEL_SQL_RULES}
 FROM ad_events GROUP BY ALL"""
 
+FUNNEL_BY_REQUEST_HOUR_SQL = f"""
+SELECT CASE WHEN regexp_matches(requestdate, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}')
+            THEN substr(requestdate, 1, 13) END AS request_hour, {FUNNEL_SQL_RULES}
+FROM ad_events GROUP BY ALL"""
+
 RULE_SET_RECONCILIATION_SQL = """
 SELECT * FROM (
   SELECT provincename, cityname,

@@ -172,3 +172,22 @@ def test_ingest_writes_typed_parquet_from_text(spark, sf_dir, scratch):
     con.execute("CREATE OR REPLACE VIEW log_lines AS SELECT DISTINCT * FROM read_parquet('"
                 f"{sf_dir}/log_lines.parquet')")
     assert_same(spark.read.parquet(dst), con, INGEST_LOG_TEXT_SQL)
+
+
+def test_service_resolver_fills_uncached_cells(spark, sf_dir, scratch):
+    from adpulse.plans.geo import uncached_area_cells
+
+    def fetch(longitude, latitude):
+        # A made-up geocoding service answering one area per point.
+        return ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":'
+                '[{"name":"near %.1f"}]}}}' % longitude)
+
+    cache = os.path.join(scratch, "cache")
+    spark.read.parquet(f"{sf_dir}/area_cache.parquet").write.parquet(cache)
+    cells = {r.geohash: r.longitude for r in uncached_area_cells(spark, sf_dir).collect()}
+    refreshed = jobs.run_refresh_area_cache(spark, f"{sf_dir}/ad_events.parquet", cache, None,
+                                            jobs.service_resolver(fetch))
+    got = {r.geohash: r.areas for r in refreshed.collect()}
+    assert cells and all(got[g] == "near %.1f" % lon for g, lon in cells.items())
+    assert len(got) == spark.read.parquet(f"{sf_dir}/area_cache.parquet").select("geohash").union(
+        uncached_area_cells(spark, sf_dir).select("geohash")).distinct().count()
