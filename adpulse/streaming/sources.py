@@ -1,6 +1,6 @@
 """Stream sources and the changelog sink shared by the streaming jobs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -30,10 +30,12 @@ def changelog_writer(sink_path: str):
 
 def latest_rows(spark: SparkSession, sink_path: str, keys: list, schema: str) -> DataFrame:
     """The current value of every key: its row from the latest batch that
-    published it.  Keys may be NULL; they are matched null-safely."""
+    published it.  A grouped ``max_by`` over the batch ID, so the changelog
+    is reduced map-side instead of sorted; NULL keys group together."""
     log = spark.read.schema(schema + ", {0} long".format(BATCH_COLUMN)).parquet(sink_path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
+    return latest.select(*keys, *["_row." + c for c in values])
 
 
 def run_to_end(query) -> None:
