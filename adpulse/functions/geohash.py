@@ -47,21 +47,20 @@ def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash",
         t + "x": _corrected(F.col(lon), F.col(t + "x0"), -180.0, 360.0, lon_bits),
         t + "y": _corrected(F.col(lat), F.col(t + "y0"), -90.0, 180.0, lat_bits),
     })
-    x, y = F.col(t + "x"), F.col(t + "y")
-    z = F.lit(0).cast("long")
-    # Positions counted from the most significant bit: even ones carry
-    # longitude bits, odd ones latitude bits, high bits first.
+    # The interleave and the characters are written as one SQL expression
+    # each: the same built-in bit functions, built in one call.
+    x, y = "`{0}x`".format(t), "`{0}y`".format(t)
+    terms = []
     for pos in range(total):
         src, k = (x, lon_bits - 1 - pos // 2) if pos % 2 == 0 else (y, lat_bits - 1 - pos // 2)
-        z = z.bitwiseOR(F.shiftleft(F.shiftright(src, k).bitwiseAND(1), total - 1 - pos))
-    staged = staged.withColumn(t + "z", z)
-    zc = F.col(t + "z")
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET),
-                    (F.shiftright(zc, 5 * (precision - 1 - i)).bitwiseAND(31) + 1).cast("int"), 1)
-        for i in range(precision)
-    ]
-    text = F.concat(*chars)
+        terms.append("shiftleft(shiftright({0}, {1}) & 1, {2})".format(src, k, total - 1 - pos))
+    staged = staged.withColumn(t + "z", F.expr(" | ".join(terms)))
+    z = "`{0}z`".format(t)
+    chars = ", ".join(
+        "substring('{0}', cast((shiftright({1}, {2}) & 31) + 1 AS INT), 1)".format(
+            GEOHASH_ALPHABET, z, 5 * (precision - 1 - i))
+        for i in range(precision))
+    text = F.expr("concat({0})".format(chars))
     if where is not None:
         text = F.when(where, text)
     return staged.withColumn(out, text).drop(t + "x0", t + "y0", t + "x", t + "y", t + "z")
