@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.operators.upserts import upsert_rows
+
 
 def encode_profiles(weights: DataFrame, dt: str) -> DataFrame:
     """One row per user: ``tags`` sorted by tag (code point order) and
@@ -31,13 +33,12 @@ def upsert_profiles(store: DataFrame, profiles: DataFrame, dt: str = None) -> Da
     other row survives and new users are added.
 
     With ``dt`` (the one date ``profiles`` carry), rows of other dates pass
-    through untouched and only that date's slice meets the anti-join.
+    through untouched and only that date's slice is regrouped.
     """
     cols = ["user_key", "dt", "tags", "encoded"]
     store = store.select(*cols)
-    keys = profiles.select("user_key", "dt")
+    profiles = profiles.select(*cols)
     if dt is None:
-        return store.join(keys, ["user_key", "dt"], "left_anti").unionByName(profiles.select(*cols))
-    same_day = store.where(F.col("dt") == dt).join(keys, ["user_key", "dt"], "left_anti")
-    other_days = store.where(~F.col("dt").eqNullSafe(dt))
-    return other_days.unionByName(same_day).unionByName(profiles.select(*cols))
+        return upsert_rows(store, profiles, ["user_key", "dt"])
+    same_day = upsert_rows(store.where(F.col("dt") == dt), profiles, ["user_key", "dt"])
+    return store.where(~F.col("dt").eqNullSafe(dt)).unionByName(same_day)

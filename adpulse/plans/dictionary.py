@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.operators.upserts import upsert_rows
 from adpulse.operators.dictionary import dictionary_rejects, latest_names, parse_app_dictionary
 from adpulse.plans.sql_fragments import DICTIONARY_SQL
 from adpulse.sources.tables import ad_events, read_table
@@ -16,8 +17,7 @@ def merge_published_names(apps: DataFrame, published: DataFrame) -> DataFrame:
     """The name store after the upsert: the newest dictionary line per app
     ID replaces its stored row; IDs absent from the dictionary keep theirs."""
     newest = latest_names(apps).select("appid", "appname", "seq")
-    kept = published.select("appid", "appname", "seq").join(newest.select("appid"), "appid", "left_anti")
-    return kept.unionByName(newest)
+    return upsert_rows(published.select("appid", "appname", "seq"), newest, ["appid"])
 
 
 def publish_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from adpulse.functions.text import non_blank
 from adpulse.operators.funnel import finish_money, funnel_partials, sum_partial_reports
 from adpulse.operators.geo import cache_area_lists, located_events
 from adpulse.operators.identity import with_user_key
+from adpulse.operators.upserts import upsert_rows
 from adpulse.plans.poi import RESPONSE_BUSINESS_AREAS_SQL, response_business_areas_of
 from adpulse.plans.reports import FUNNEL_CORE_RULES
 from adpulse.plans.sql_fragments import CACHE_NAMES_SQL, LOCATED_EVENTS_SQL, USER_KEY_SQL, non_blank_sql
@@ -60,7 +61,7 @@ def refreshed_cache(cache: DataFrame, answers: DataFrame) -> DataFrame:
     joined by commas (empty text when there are none, so they are asked
     again next time); every other entry is kept as it was."""
     new = answers.select("geohash", F.coalesce(F.array_join("areas", ","), F.lit("")).alias("areas"))
-    return cache.select("geohash", "areas").join(new.select("geohash"), "geohash", "left_anti").unionByName(new)
+    return upsert_rows(cache.select("geohash", "areas"), new, ["geohash"])
 
 
 def refresh_area_cache_of(located: DataFrame, cache: DataFrame, resolver) -> DataFrame:
