@@ -99,6 +99,8 @@ def with_located_cell(events: DataFrame) -> DataFrame:
 
 
 LOOKUP_KINDS = ("app", "kw", "cell")
+# Taggers that emit at least some finished tags (no lookup needed).
+FINISHED_TAGGERS = ("ad_slot", "app", "channel", "device", "region")
 
 
 def event_atoms(taggers=TAGGERS, kinds=None) -> Column:
@@ -198,14 +200,17 @@ def apply_taggers(keyed_events: DataFrame, taggers=TAGGERS, apps: DataFrame = No
     for name, table in needs.items():
         if name in taggers and table is None:
             raise ValueError("tagger {0} needs its lookup table".format(name))
-    tags = final_tags(atom_counts(keyed_events, taggers, kinds=("tag",)))
+    tags = None
+    if any(name in FINISHED_TAGGERS for name in taggers):
+        tags = final_tags(atom_counts(keyed_events, taggers, kinds=("tag",)))
     if any(name in taggers for name in needs):
         lookups = lookup_table(
             apps if "app" in taggers else None,
             stop_words if "keyword" in taggers else None,
             cache if "business_area" in taggers else None,
         )
-        tags = tags.unionByName(resolve_atoms(atom_counts(keyed_events, taggers, kinds=LOOKUP_KINDS), lookups))
+        resolved = resolve_atoms(atom_counts(keyed_events, taggers, kinds=LOOKUP_KINDS), lookups)
+        tags = resolved if tags is None else tags.unionByName(resolved)
     if by_user:
         tags = tags.repartition("user_key")
     return merge_weights(tags)

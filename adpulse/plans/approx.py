@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.plans.profiles import keyed_events, keyword_tags
+from adpulse.session import shared_dir
 from adpulse.sources.tables import ad_events
 
 # Relative standard deviation of the distinct-count sketches: 1%, so the
@@ -55,7 +56,10 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     exact count, which is within any error bound.  The share threshold
     caps the answer at 49 tags.
     """
-    counts = keyword_tags(spark, data_dir).groupBy("tag").agg(F.sum("weight").alias("weight"))
+    shared_dir(spark)
+    # Materialised once (one row per distinct keyword): both the total and
+    # the filter read it, and the tagging must not run twice.
+    counts = keyword_tags(spark, data_dir).groupBy("tag").agg(F.sum("weight").alias("weight")).checkpoint()
     total = counts.agg(F.sum("weight").alias("_total")).withColumn("_one", F.lit(1))
     ranked = (counts.withColumn("_one", F.lit(1)).join(total, "_one")
               .where(F.col("weight") > F.col("_total") * TOP_KEYWORD_SHARE))
