@@ -6,6 +6,7 @@ queries run one over a table folder to the end (``availableNow``) in fresh
 folders below the shared scratch folder and return the final result.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +72,15 @@ def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, ca
     """``foreachBatch`` function: tags the batch's events with the batch
     taggers and writes their merged weights as the batch's partial."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        weights = apply_taggers(with_user_key(batch), taggers, apps=apps, stop_words=stop_words, cache=cache)
-        path = "{0}/{1}={2}".format(sink, BATCH_COLUMN, batch_id)
-        weights.write.mode("overwrite").parquet(path)
+        # The taggers read the batch in two passes; keep it for both (a
+        # batch is bounded by the trigger's file limit).
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            weights = apply_taggers(with_user_key(batch), taggers, apps=apps, stop_words=stop_words, cache=cache)
+            path = "{0}/{1}={2}".format(sink, BATCH_COLUMN, batch_id)
+            weights.write.mode("overwrite").parquet(path)
+        finally:
+            batch.unpersist()
         if after is not None:
             after(batch.sparkSession, path, batch_id)
     return write
