@@ -212,3 +212,27 @@ def test_flag_label_and_lookup_operators(spark):
     words = spark.createDataFrame([("spam",), ("Spam",), ("ok",)], "word string")
     stop = spark.createDataFrame([("spam",)], "word string")
     assert sorted(r.word for r in remove_stop_words(words, stop).collect()) == ["Spam", "ok"]
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, scratch):
+    import os
+    from adpulse.sources.text import read_lines
+    folder = os.path.join(scratch, "many")
+    os.makedirs(folder)
+    # Made-up lines; the second file is split into many small input blocks.
+    with open(os.path.join(folder, "a.log"), "w", encoding="utf-8") as fh:
+        fh.write("".join("a{0},x\n".format(i) for i in range(1, 6)))
+    with open(os.path.join(folder, "b.log"), "w", encoding="utf-8") as fh:
+        fh.write("".join("b{0},{1}\n".format(i, "y" * (i % 7)) for i in range(1, 3001)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2048")
+    try:
+        lines = read_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = {("a.log", i): "a{0},x".format(i) for i in range(1, 6)}
+    want.update({("b.log", i): "b{0},{1}".format(i, "y" * (i % 7)) for i in range(1, 3001)})
+    assert got == want
