@@ -159,19 +159,30 @@ def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: Da
     return table.withColumn("_hit", F.lit(True))
 
 
-def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
+def _resolved_tag(include_finished: bool) -> Column:
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    tag = F.when(F.col("kind") == "tag", F.col("a")) if include_finished else None
+    cases = [
+        (F.col("kind") == "app",
+         F.concat(F.lit("APP"), F.coalesce(F.col("value"), F.lit(MISSING_APP_TAG_NAME)))),
+        ((F.col("kind") == "kw") & ~hit, F.concat(F.lit("K"), F.col("a"))),
+        (F.col("kind") == "cell", F.col("value")),
+    ]
+    for cond, value in cases:
+        tag = F.when(cond, value) if tag is None else tag.when(cond, value)
+    return tag
+
+
+def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",), count_col: str = "n",
+                  include_finished: bool = False) -> DataFrame:
     """Turns lookup atoms into ``(*key_cols, tag, weight)`` rows with one
     left join: ``app`` atoms take the dictionary name (APPnull without one),
     ``kw`` atoms survive only when they match no stop word, and ``cell``
-    atoms emit one tag per name of their cell's cache entry."""
+    atoms emit one tag per name of their cell's cache entry.  With
+    ``include_finished`` finished ``tag`` atoms pass through the same join
+    unchanged (used on bounded micro-batches)."""
     joined = atoms.join(lookups, ["kind", "a"], "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    tag = (
-        F.when(F.col("kind") == "app",
-               F.concat(F.lit("APP"), F.coalesce(F.col("value"), F.lit(MISSING_APP_TAG_NAME))))
-        .when((F.col("kind") == "kw") & ~hit, F.concat(F.lit("K"), F.col("a")))
-        .when(F.col("kind") == "cell", F.col("value"))
-    )
+    tag = _resolved_tag(include_finished)
     return joined.select(*key_cols, tag.alias("tag"), F.col(count_col).alias("weight")).where(
         F.col("tag").isNotNull())
 

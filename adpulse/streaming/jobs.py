@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.operators.funnel import COUNT_MEASURES, finish_money, funnel_partials
 from adpulse.operators.identity import with_user_key
-from adpulse.operators.profiles import encode_profiles
 from adpulse.operators.taggers import TAGGERS, apply_taggers, merge_weights
 from adpulse.plans.ingest import kept_log_fields, type_log_fields
 from adpulse.plans.profiles import DEFAULT_PROFILE_DATE
 from adpulse.plans.reports import CITY_KEYS
 from adpulse.schema import LOG_SCHEMA
 from adpulse.session import fresh_dir
-from adpulse.sources.stores import read_profile_store, upsert_profile_store
+from adpulse.sources.stores import read_profile_store
 from adpulse.sources.tables import read_table, table_path
+from adpulse.streaming.profiles import start_profile_upserts
 from adpulse.streaming.sources import (
     BATCH_COLUMN, changelog_writer, latest_rows, run_to_end, stream_parquet,
 )
@@ -68,7 +68,7 @@ def current_location_report(spark: SparkSession, sink: str) -> DataFrame:
 # ------------------------------------------------------ tag weight partials
 
 def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
-                           taggers=TAGGERS, after=None):
+                           taggers=TAGGERS):
     """``foreachBatch`` function: tags the batch's events with the batch
     taggers and writes their merged weights as the batch's partial."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -81,18 +81,15 @@ def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, ca
             weights.write.mode("overwrite").parquet(path)
         finally:
             batch.unpersist()
-        if after is not None:
-            after(batch.sparkSession, path, batch_id)
     return write
 
 
 def start_user_tag_weights(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
-                           checkpoint: str, sink: str, available_now: bool = True, interval: str = "1 minute",
-                           after=None):
+                           checkpoint: str, sink: str, available_now: bool = True, interval: str = "1 minute"):
     """Tags every micro-batch and stores its partial weights; the current
     weights are the sums over all partials (:func:`current_weights`)."""
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(partial_weights_writer(sink, apps, stop_words, cache, after=after)))
+              .foreachBatch(partial_weights_writer(sink, apps, stop_words, cache)))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -104,16 +101,6 @@ def current_weights(spark: SparkSession, sink: str, users: DataFrame = None) ->
     return merge_weights(partials.drop(BATCH_COLUMN))
 
 
-def profile_upserter(sink: str, store_path: str, dt: str):
-    """After a batch's partial is written: rebuild the profiles of that
-    batch's users from all partials so far and upsert them for ``dt``."""
-    def upsert(spark: SparkSession, partial_path: str, batch_id: int) -> None:
-        users = spark.read.parquet(partial_path).select("user_key").distinct()
-        profiles = encode_profiles(current_weights(spark, sink, users), dt)
-        upsert_profile_store(spark, profiles, store_path, dt)
-    return upsert
-
-
 # ---------------------------------------------------- watermarked log funnel
 
 def hourly_funnel_stream(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -175,15 +162,14 @@ def stream_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_profile_upserts(spark: SparkSession, data_dir: str, dt: str = DEFAULT_PROFILE_DATE) -> DataFrame:
     """Copies the stored profiles into a new dated store, streams the log
-    into it batch by batch, and returns the final store."""
+    into it batch by batch with per-user state, and returns the final store."""
     root = fresh_dir(spark, "stream-profiles")
     store = root + "/store"
     read_table(spark, data_dir, "profile_store").select("user_key", "tags", "encoded", "dt") \
         .write.partitionBy("dt").parquet(store)
     apps, stop_words, cache = _lookups(spark, data_dir)
-    run_to_end(start_user_tag_weights(_event_stream(spark, data_dir), apps, stop_words, cache,
-                                      root + "/checkpoint", root + "/partials",
-                                      after=profile_upserter(root + "/partials", store, dt)))
+    run_to_end(start_profile_upserts(_event_stream(spark, data_dir), apps, stop_words, cache,
+                                     store, dt, root + "/checkpoint"))
     return read_profile_store(spark, store).select("user_key", "dt", "tags", "encoded")
 
 

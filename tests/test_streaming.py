@@ -84,14 +84,14 @@ def test_watermarked_hours_are_closed_hours(spark, sf_dir):
 
 def test_profile_upserts_survive_restart(spark, sf_dir, scratch):
     from adpulse.sources.stores import read_profile_store
-    cp, partials, store = (os.path.join(scratch, n) for n in ("cp", "partials", "store"))
+    from adpulse.streaming.profiles import start_profile_upserts
+    cp, store = os.path.join(scratch, "cp"), os.path.join(scratch, "store")
     spark.read.parquet(f"{sf_dir}/profile_store.parquet").select("user_key", "tags", "encoded", "dt") \
         .write.partitionBy("dt").parquet(store)
     apps = parse_app_dictionary(spark.read.parquet(f"{sf_dir}/app_dictionary_lines.parquet"))
     stop = spark.read.parquet(f"{sf_dir}/stop_words.parquet")
     cache = spark.read.parquet(f"{sf_dir}/area_cache.parquet")
-    upsert = S.profile_upserter(partials, store, "2026-11-03")
     _run_in_two_waves(spark, sf_dir, scratch,
-                      lambda s: S.start_user_tag_weights(s, apps, stop, cache, cp, partials, after=upsert))
+                      lambda s: start_profile_upserts(s, apps, stop, cache, store, "2026-11-03", cp))
     final = read_profile_store(spark, store).select("user_key", "dt", "tags", "encoded")
     assert_same(final, duck(sf_dir), profiles.USER_PROFILES_SQL)
