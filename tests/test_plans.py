@@ -73,3 +73,11 @@ def test_no_python_in_batch_plans(spark, sf_dir, query):
 def test_tagging_scans_the_log_twice(spark, sf_dir):
     text = _formatted(profiles.user_tag_weights(spark, sf_dir))
     assert len(re.findall(r"Scan parquet .*\n.*\n.*\nLocation: .*ad_events\.parquet", text)) == 2
+
+
+def test_executed_reports_run_in_generated_code(spark, sf_dir):
+    df = reports.location_report(spark, sf_dir)
+    df.collect()
+    text = _formatted(df)
+    assert "isFinalPlan=true" in text
+    assert len(set(re.findall(r"codegen id : (\d+)", text))) >= 2
