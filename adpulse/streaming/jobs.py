@@ -23,7 +23,7 @@ from adpulse.sources.stores import read_profile_store
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.profiles import start_profile_upserts
 from adpulse.streaming.sources import (
-    BATCH_COLUMN, changelog_writer, latest_rows, run_to_end, stream_parquet,
+    BATCH_COLUMN, changelog_writer, changes_since, latest_rows, run_to_end, snapshot, stream_parquet,
 )
 
 CITY_COUNT_SCHEMA = "provincename string, cityname string, ct bigint"
@@ -57,12 +57,21 @@ def start_location_report(events: DataFrame, checkpoint: str, sink: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def current_city_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, CITY_KEYS, CITY_COUNT_SCHEMA)
+def current_city_counts(spark: SparkSession, sink: str, snapshots: str = None) -> DataFrame:
+    return latest_rows(spark, sink, CITY_KEYS, CITY_COUNT_SCHEMA, snapshots)
 
 
-def current_location_report(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, CITY_KEYS, REPORT_SCHEMA)
+def current_location_report(spark: SparkSession, sink: str, snapshots: str = None) -> DataFrame:
+    return latest_rows(spark, sink, CITY_KEYS, REPORT_SCHEMA, snapshots)
+
+
+def compact_city_counts(spark: SparkSession, sink: str, snapshots: str) -> int:
+    """Snapshots the running city counts so later reads skip old batches."""
+    return snapshot(current_city_counts(spark, sink, snapshots), sink, snapshots, CITY_COUNT_SCHEMA)
+
+
+def compact_location_report(spark: SparkSession, sink: str, snapshots: str) -> int:
+    return snapshot(current_location_report(spark, sink, snapshots), sink, snapshots, REPORT_SCHEMA)
 
 
 # ------------------------------------------------------ tag weight partials
@@ -93,14 +102,20 @@ def start_user_tag_weights(events: DataFrame, apps: DataFrame, stop_words: DataF
     return _trigger(writer, available_now, interval).start()
 
 
-def current_weights(spark: SparkSession, sink: str, users: DataFrame = None) -> DataFrame:
-    """Merged weights over all partials, optionally only for ``users``."""
-    partials = spark.read.schema(WEIGHT_SCHEMA + ", {0} long".format(BATCH_COLUMN)).parquet(sink)
+def current_weights(spark: SparkSession, sink: str, users: DataFrame = None, snapshots: str = None) -> DataFrame:
+    """Merged weights over all partials (starting from the newest snapshot
+    when there is one), optionally only for ``users``."""
+    partials = changes_since(spark, sink, WEIGHT_SCHEMA, snapshots)
     if users is not None:
         partials = partials.join(users, "user_key", "left_semi")
     return merge_weights(partials.drop(BATCH_COLUMN))
 
 
+def compact_weights(spark: SparkSession, sink: str, snapshots: str) -> int:
+    """Snapshots the merged weights so later reads skip old partials."""
+    return snapshot(current_weights(spark, sink, snapshots=snapshots), sink, snapshots, WEIGHT_SCHEMA)
+
+
 # ---------------------------------------------------- watermarked log funnel
 
 def hourly_funnel_stream(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:

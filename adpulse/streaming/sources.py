@@ -1,5 +1,6 @@
 """Stream sources and the changelog sink shared by the streaming jobs."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +29,62 @@ def changelog_writer(sink_path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, sink_path: str, keys: list, schema: str) -> DataFrame:
+SNAPSHOT_COLUMN = "upto"
+
+
+def _log(spark: SparkSession, sink_path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema + ", {0} long".format(BATCH_COLUMN)).parquet(sink_path)
+
+
+def latest_snapshot(spark: SparkSession, snapshot_root: str):
+    """The batch ID the newest snapshot covers, or None without snapshots."""
+    if not snapshot_root:
+        return None
+    try:
+        ids = spark.read.parquet(snapshot_root).select(SNAPSHOT_COLUMN).distinct()
+        row = ids.agg(F.max(SNAPSHOT_COLUMN).alias("m")).first()
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return None if row is None else row.m
+
+
+def changes_since(spark: SparkSession, sink_path: str, schema: str, snapshot_root: str = None) -> DataFrame:
+    """Changelog rows, with everything up to the newest snapshot replaced by
+    that snapshot (as one batch); the batch-ID filter prunes partitions."""
+    log = _log(spark, sink_path, schema)
+    upto = latest_snapshot(spark, snapshot_root)
+    if upto is None:
+        return log
+    snap = spark.read.schema(schema).parquet("{0}/{1}={2}".format(snapshot_root, SNAPSHOT_COLUMN, upto))
+    return snap.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")).unionByName(
+        log.where(F.col(BATCH_COLUMN) > upto))
+
+
+def latest_rows(spark: SparkSession, sink_path: str, keys: list, schema: str,
+                snapshot_root: str = None) -> DataFrame:
     """The current value of every key: its row from the latest batch that
     published it.  A grouped ``max_by`` over the batch ID, so the changelog
     is reduced map-side instead of sorted; NULL keys group together."""
-    log = spark.read.schema(schema + ", {0} long".format(BATCH_COLUMN)).parquet(sink_path)
+    log = changes_since(spark, sink_path, schema, snapshot_root)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
     return latest.select(*keys, *["_row." + c for c in values])
 
 
+def snapshot(current: DataFrame, sink_path: str, snapshot_root: str, schema: str) -> int:
+    """Writes ``current`` (the reduced view of the changelog) as the
+    snapshot covering every batch so far; later reads start from it.  Old
+    batch folders stay in place.  Returns the batch ID covered."""
+    spark = current.sparkSession
+    upto = _log(spark, sink_path, schema).agg(F.max(BATCH_COLUMN).alias("m")).first().m
+    if upto is None:
+        return -1
+    current.write.mode("overwrite").parquet("{0}/{1}={2}".format(snapshot_root, SNAPSHOT_COLUMN, upto))
+    return upto
+
+
 def run_to_end(query) -> None:
     """Waits for an ``availableNow`` query and re-raises its failure."""
     query.awaitTermination()

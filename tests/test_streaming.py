@@ -95,3 +95,26 @@ def test_profile_upserts_survive_restart(spark, sf_dir, scratch):
                       lambda s: start_profile_upserts(s, apps, stop, cache, store, "2026-11-03", cp))
     final = read_profile_store(spark, store).select("user_key", "dt", "tags", "encoded")
     assert_same(final, duck(sf_dir), profiles.USER_PROFILES_SQL)
+
+
+def test_snapshots_bound_what_reads_scan(spark, sf_dir, scratch):
+    cp, sink, snaps = (os.path.join(scratch, n) for n in ("cp", "sink", "snaps"))
+    apps = parse_app_dictionary(spark.read.parquet(f"{sf_dir}/app_dictionary_lines.parquet"))
+    stop = spark.read.parquet(f"{sf_dir}/stop_words.parquet")
+    cache = spark.read.parquet(f"{sf_dir}/area_cache.parquet")
+    calls = []
+
+    def start(source):
+        if calls:
+            # Compact between the two waves; reads then start from the snapshot.
+            S.compact_weights(spark, sink, snaps)
+            S.compact_city_counts(spark, sink + "-cities", snaps + "-cities")
+        calls.append(1)
+        run_to_end(S.start_city_event_counts(source, cp + "-cities", sink + "-cities"))
+        return S.start_user_tag_weights(source, apps, stop, cache, cp, sink)
+
+    _run_in_two_waves(spark, sf_dir, scratch, start)
+    assert os.listdir(snaps)
+    assert_same(S.current_weights(spark, sink, snapshots=snaps), duck(sf_dir), profiles.USER_TAG_WEIGHTS_SQL)
+    assert_same(S.current_city_counts(spark, sink + "-cities", snaps + "-cities"), duck(sf_dir),
+                reports.CITY_EVENT_COUNTS_SQL)
