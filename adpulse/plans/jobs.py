@@ -16,7 +16,7 @@ from adpulse.operators.profiles import encode_profiles
 from adpulse.operators.taggers import TAGGERS, apply_taggers
 from adpulse.plans.dictionary import merge_published_names
 from adpulse.plans.geo import refresh_area_cache_of, stored_answers
-from adpulse.plans.poi import response_business_areas_of
+from adpulse.operators.geocode import classify_responses, extract_business_areas
 from adpulse.plans.profiles import event_tags, lookups
 from adpulse.plans.reports import (
     channel_report_of, city_counts, location_report_of, network_report_of,
@@ -150,10 +150,9 @@ def service_resolver(fetch):
 
     def resolve(requests):
         answers = (requests.select("geohash", "longitude", "latitude")
-                   .mapInPandas(call, "geohash string, body string")
-                   .withColumn("response_id", F.monotonically_increasing_id()))
-        areas = response_business_areas_of(answers).select("geohash", "areas")
-        return requests.select("geohash").join(areas, "geohash", "left")
+                   .mapInPandas(call, "geohash string, body string"))
+        read = extract_business_areas(classify_responses(answers))
+        return read.select("geohash", F.when(F.col("outcome") == "usable", F.col("areas")).alias("areas"))
 
     return resolve
 
