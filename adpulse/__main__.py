@@ -32,6 +32,8 @@ def _add_jdbc(p, table):
     p.add_argument("--jdbc-user")
     p.add_argument("--jdbc-password")
     p.add_argument("--jdbc-driver")
+    p.add_argument("--table-headings", action="store_true",
+                   help="write the measures under the relational tables' headings")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -80,6 +82,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv=None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName("adpulse-" + args.command).getOrCreate()
+    from adpulse.operators.funnel import MEASURE_HEADINGS
     from adpulse.plans import jobs
     from adpulse.plans.ingest import ingest_log
 
@@ -89,9 +92,11 @@ def main(argv=None) -> int:
     elif cmd == "city-counts":
         jobs.run_city_counts(spark, args.events, args.jdbc_url, args.table, _jdbc(args))
     elif cmd == "location-report":
-        jobs.run_location_report(spark, args.events, args.jdbc_url, args.table, _jdbc(args))
+        jobs.run_location_report(spark, args.events, args.jdbc_url, args.table, _jdbc(args),
+                                 MEASURE_HEADINGS if args.table_headings else None)
     elif cmd == "network-report":
-        jobs.run_network_report(spark, args.events, args.jdbc_url, args.table, _jdbc(args))
+        jobs.run_network_report(spark, args.events, args.jdbc_url, args.table, _jdbc(args),
+                                MEASURE_HEADINGS if args.table_headings else None)
     elif cmd == "channel-report":
         jobs.run_channel_report(spark, args.events, args.dictionary, args.jdbc_url, args.table, _jdbc(args))
     elif cmd == "city-counts-json":

@@ -22,6 +22,15 @@ MEASURES = COUNT_MEASURES + MONEY_MEASURES
 # Money is stored in thousandths of a currency unit.
 MONEY_SCALE = 1000.0
 
+# Column headings of the nine measures in relational report tables, in
+# output order: raw requests, valid requests, ad requests, bids, wins,
+# impressions, clicks, spend and cost.
+MEASURE_HEADINGS = {
+    "raw_requests": "原始请求数", "valid_requests": "有效请求数", "ad_requests": "广告请求数",
+    "bids": "参与竞价数", "wins": "竞价成功数", "impressions": "展示数", "clicks": "点击数",
+    "spend": "DSP广告消费", "cost": "DSP广告成本",
+}
+
 
 def _n(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0))
@@ -96,3 +105,10 @@ def with_funnel_flags(events: DataFrame, rules: str = "sql") -> DataFrame:
     flags["spend"] = F.when(won, F.coalesce(F.col("winprice"), F.lit(0.0))).otherwise(0.0)
     flags["cost"] = F.when(won, F.coalesce(F.col("adpayment"), F.lit(0.0))).otherwise(0.0)
     return events.withColumns(flags)
+
+
+def with_headings(report: DataFrame, headings: dict = None) -> DataFrame:
+    """Renames the measure columns to ``headings`` (by default the relational
+    tables' headings); key columns keep their names."""
+    headings = MEASURE_HEADINGS if headings is None else headings
+    return report.withColumnsRenamed({m: h for m, h in headings.items() if m in report.columns})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.dictionary import dictionary_rejects, parse_app_dictionary
+from adpulse.operators.funnel import with_headings
 from adpulse.operators.geo import located_events
 from adpulse.operators.identity import with_user_key
 from adpulse.operators.profiles import encode_profiles
@@ -39,17 +40,19 @@ def run_city_counts(spark: SparkSession, events_path: str, url: str, table: str
 
 
 def run_location_report(spark: SparkSession, events_path: str, url: str, table: str = "LocationRpt",
-                        properties: dict = None) -> DataFrame:
-    """SQL-rule location funnel, appended by column name to ``table``."""
+                        properties: dict = None, headings: dict = None) -> DataFrame:
+    """SQL-rule location funnel, appended by column name to ``table``;
+    ``headings`` renames the measures first (see ``MEASURE_HEADINGS``)."""
     report = location_report_of(read_events(spark, events_path), "sql")
-    append_jdbc(report, url, table, properties)
+    append_jdbc(with_headings(report, headings) if headings else report, url, table, properties)
     return report
 
 
 def run_network_report(spark: SparkSession, events_path: str, url: str, table: str = "NetWork",
-                       properties: dict = None) -> DataFrame:
+                       properties: dict = None, headings: dict = None) -> DataFrame:
+    """SQL-rule network funnel (未知 shown as 其他), appended by column name."""
     report = network_report_of(read_events(spark, events_path), "sql", relabel=True)
-    append_jdbc(report, url, table, properties)
+    append_jdbc(with_headings(report, headings) if headings else report, url, table, properties)
     return report
 
 

@@ -191,3 +191,13 @@ def test_service_resolver_fills_uncached_cells(spark, sf_dir, scratch):
     assert cells and all(got[g] == "near %.1f" % lon for g, lon in cells.items())
     assert len(got) == spark.read.parquet(f"{sf_dir}/area_cache.parquet").select("geohash").union(
         uncached_area_cells(spark, sf_dir).select("geohash")).distinct().count()
+
+
+def test_reports_append_under_table_headings(spark, sf_dir):
+    from adpulse.operators.funnel import MEASURE_HEADINGS
+    url = _derby_url()
+    jobs.run_location_report(spark, f"{sf_dir}/ad_events.parquet", url, "LocationRpt", DERBY, MEASURE_HEADINGS)
+    stored = read_jdbc(spark, url, "LocationRpt", DERBY)
+    assert stored.columns == ["provincename", "cityname"] + list(MEASURE_HEADINGS.values())
+    back = stored.withColumnsRenamed({h: m for m, h in MEASURE_HEADINGS.items()})
+    assert_same(back, duck(sf_dir), reports.LOCATION_REPORT_SQL)
