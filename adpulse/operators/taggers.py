@@ -3,14 +3,15 @@
 A tagger maps one event to zero or more tags of weight 1; a user's weight
 for a tag is the number of times the tag was emitted over the user's events.
 
-All taggers share one pass over the log.  Each event becomes an array of
-*atoms*: finished tags (ad slot, channel, device, region and app tags whose
-name is in the log), and three kinds that still need a lookup: ``app`` (an
-app ID whose log name is missing), ``kw`` (a keyword piece to check against
-the stop words) and ``cell`` (a grid cell to look up in the area cache).
-Atoms are exploded once and counted per (user, atom) with a partial
-aggregate before the shuffle, so hot users and hot apps only send one
-partial row per task; the lookups then join the aggregated atoms, never the
+Each event becomes an array of *atoms*: finished tags (ad slot, channel,
+device, region and app tags whose name is in the log), and three kinds that
+still need a lookup: ``app`` (an app ID whose log name is missing), ``kw`` (a
+keyword piece to check against the stop words) and ``cell`` (a grid cell to
+look up in the area cache).  The taggers run as two passes over the log, one
+for finished tags and one for lookup atoms; each pass explodes its atoms
+once and counts them per (user, atom) with a partial aggregate before the
+shuffle, so hot users and hot apps only send one partial row per task.  The
+lookup atoms then meet one combined lookup table in a single join, never the
 raw events.
 """
 
@@ -31,6 +32,10 @@ KEYWORD_MIN_LENGTH = 3
 KEYWORD_MAX_LENGTH = 8
 MISSING_APP_TAG_NAME = "null"
 
+LOOKUP_KINDS = ("app", "kw", "cell")
+# Taggers that emit at least some finished tags (no lookup needed).
+FINISHED_TAGGERS = ("ad_slot", "app", "channel", "device", "region")
+
 _ATOM = "struct<kind:string,a:string>"
 
 
@@ -98,11 +103,6 @@ def with_located_cell(events: DataFrame) -> DataFrame:
     return with_cell(with_coordinates(events), where=in_box())
 
 
-LOOKUP_KINDS = ("app", "kw", "cell")
-# Taggers that emit at least some finished tags (no lookup needed).
-FINISHED_TAGGERS = ("ad_slot", "app", "channel", "device", "region")
-
-
 def event_atoms(taggers=TAGGERS, kinds=None) -> Column:
     """The array of atoms one event emits for the chosen taggers, keeping
     only atoms of ``kinds`` (all kinds when None)."""
