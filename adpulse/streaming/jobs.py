@@ -138,12 +138,25 @@ def hourly_funnel_stream(lines: DataFrame, lateness: str = "2 hours") -> DataFra
 
 
 def start_hourly_funnel(lines: DataFrame, checkpoint: str, sink: str, lateness: str = "2 hours",
-                        available_now: bool = True, interval: str = "1 minute"):
-    writer = (hourly_funnel_stream(lines, lateness).writeStream.outputMode("append")
+                        available_now: bool = True, interval: str = "1 minute", output_mode: str = "append"):
+    """``append`` publishes each hour once, when the watermark closes it;
+    ``update`` publishes the running values of open hours every batch (read
+    them with :func:`current_hours`).  Either way rows arriving after their
+    hour closed are dropped."""
+    writer = (hourly_funnel_stream(lines, lateness).writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(changelog_writer(sink)))
     return _trigger(writer, available_now, interval).start()
 
 
+HOUR_SCHEMA = ("hour_start timestamp, hour_end timestamp, " + ", ".join(m + " bigint" for m in COUNT_MEASURES)
+               + ", spend double, cost double")
+
+
+def current_hours(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest published values of every hour."""
+    return latest_rows(spark, sink, ["hour_start", "hour_end"], HOUR_SCHEMA)
+
+
 # ------------------------------------------------------ registered queries
 
 def _event_stream(spark, data_dir, max_files=None):

@@ -118,3 +118,21 @@ def test_snapshots_bound_what_reads_scan(spark, sf_dir, scratch):
     assert_same(S.current_weights(spark, sink, snapshots=snaps), duck(sf_dir), profiles.USER_TAG_WEIGHTS_SQL)
     assert_same(S.current_city_counts(spark, sink + "-cities", snaps + "-cities"), duck(sf_dir),
                 reports.CITY_EVENT_COUNTS_SQL)
+
+
+def test_hourly_stream_without_late_drops_matches_batch(spark, sf_dir, scratch):
+    from adpulse.plans.ingest import INGEST_LOG_TEXT_SQL
+    from adpulse.plans.reports import FUNNEL_SQL_RULES
+    src = os.path.join(scratch, "lines")
+    spark.read.parquet(f"{sf_dir}/log_lines.parquet").repartition(4).write.parquet(src)
+    lines = spark.readStream.schema(S.LOG_LINES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    sink = os.path.join(scratch, "hours")
+    run_to_end(S.start_hourly_funnel(lines, os.path.join(scratch, "cp"), sink, lateness="100000 hours",
+                                     output_mode="update"))
+    got = S.current_hours(spark, sink).select(
+        F.date_format("hour_start", "yyyy-MM-dd HH").alias("hour"),
+        *[c for c in ("raw_requests", "valid_requests", "ad_requests", "bids", "wins", "impressions", "clicks",
+                      "spend", "cost")])
+    sql = f"""SELECT substr(requestdate, 1, 13) AS hour, {FUNNEL_SQL_RULES} FROM ({INGEST_LOG_TEXT_SQL})
+              WHERE try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1"""
+    assert_same(got, duck(sf_dir), sql)
