@@ -37,6 +37,7 @@ def _add_jdbc(p, table):
 
 
 def parser() -> argparse.ArgumentParser:
+    """The argument parser of the command line."""
     ap = argparse.ArgumentParser(prog="adpulse", description=__doc__.splitlines()[0])
     sub = ap.add_subparsers(dest="command", required=True)
     p = sub.add_parser("ingest", help="raw log text to the typed Parquet table")
@@ -80,6 +81,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> int:
+    """Runs one command; returns the exit status."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName("adpulse-" + args.command).getOrCreate()
     from adpulse.operators.funnel import MEASURE_HEADINGS

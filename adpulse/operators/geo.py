@@ -22,6 +22,7 @@ def with_coordinates(events: DataFrame) -> DataFrame:
 
 
 def in_box(box: dict = BOUNDING_BOX):
+    """True for rows whose parsed coordinates lie inside ``box`` (bounds included)."""
     lon, lat = F.col("longitude"), F.col("latitude")
     return (lon >= box["min_long"]) & (lon <= box["max_long"]) & \
         (lat >= box["min_lat"]) & (lat <= box["max_lat"])

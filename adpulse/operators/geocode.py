@@ -42,6 +42,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
+    """Only the answers classed usable, with their ``regeocode`` map."""
     return classify_responses(responses).where(F.col("outcome") == "usable")
 
 

@@ -50,6 +50,7 @@ def _n(name: str) -> Column:
 
 
 def ad_slot_atoms() -> list:
+    """Slot-type tag (LC, two-digit padded, none when negative) and slot-name tag (LN, when not blank)."""
     slot = _n("adspacetype")
     return [
         _atom("tag", F.concat(F.lit("LC"), F.format_string("%02d", slot)), slot >= 0),
@@ -58,6 +59,7 @@ def ad_slot_atoms() -> list:
 
 
 def app_atoms() -> list:
+    """APP tag from the log name, or an ``app`` lookup atom when the name is NULL or one space."""
     missing = missing_app_name(F.col("appname"))
     return [
         _atom("tag", F.concat(F.lit("APP"), F.col("appname")), ~missing),
@@ -66,10 +68,12 @@ def app_atoms() -> list:
 
 
 def channel_atoms() -> list:
+    """CN tag of the ad platform provider (NULL counts as 0)."""
     return [_atom("tag", F.concat(F.lit("CN"), _n("adplatformproviderid").cast("string")))]
 
 
 def device_atoms() -> list:
+    """Operating-system, network and carrier tags: always three per event."""
     return [
         _atom("tag", code_label(_n("client"), CLIENT_TAGS, CLIENT_TAG_OTHER)),
         _atom("tag", code_label(_n("networkmannerid"), NETWORK_TAGS, NETWORK_TAG_OTHER)),
@@ -78,6 +82,7 @@ def device_atoms() -> list:
 
 
 def region_atoms() -> list:
+    """ZP tag of the province and ZC tag of the city, verbatim (NULL as "null")."""
     return [
         _atom("tag", F.concat(F.lit("ZP"), F.coalesce(F.col("provincename"), F.lit("null")))),
         _atom("tag", F.concat(F.lit("ZC"), F.coalesce(F.col("cityname"), F.lit("null")))),
@@ -188,6 +193,7 @@ def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",),
 
 
 def final_tags(atoms: DataFrame, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
+    """Finished-tag atoms as ``(*key_cols, tag, weight)`` rows."""
     return atoms.select(*key_cols, F.col("a").alias("tag"), F.col(count_col).alias("weight"))
 
 

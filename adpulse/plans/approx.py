@@ -23,11 +23,13 @@ QUANTILES = [0.5, 0.9, 0.99]
 
 
 def approx_city_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct user keys per (provincename, cityname), within 5%."""
     return keyed_events(spark, data_dir).groupBy("provincename", "cityname").agg(
         F.approx_count_distinct("user_key", DISTINCT_RSD).cast("double").alias("devices"))
 
 
 def approx_app_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct user keys per stored app ID, within 5%."""
     return keyed_events(spark, data_dir).groupBy("appid").agg(
         F.approx_count_distinct("user_key", DISTINCT_RSD).cast("double").alias("devices"))
 

@@ -21,6 +21,7 @@ def merge_published_names(apps: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def publish_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published name store after upserting the dictionary of ``data_dir``."""
     return merge_published_names(parse_app_dictionary(_lines(spark, data_dir)),
                                  read_table(spark, data_dir, "published_apps"))
 

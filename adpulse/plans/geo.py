@@ -42,6 +42,7 @@ def uncached_cells_of(located: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def uncached_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of located events that need a geocoding request, one point per cell."""
     return uncached_cells_of(_located(spark, data_dir), read_table(spark, data_dir, "area_cache"))
 
 
@@ -72,6 +73,7 @@ def refresh_area_cache_of(located: DataFrame, cache: DataFrame, resolver) -> Dat
 
 
 def refresh_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area cache after answering its uncached cells from the stored answers."""
     responses = read_table(spark, data_dir, "geocode_responses")
     return refresh_area_cache_of(_located(spark, data_dir), read_table(spark, data_dir, "area_cache"),
                                  lambda requests: stored_answers(requests, responses))

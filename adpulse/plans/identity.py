@@ -24,4 +24,5 @@ def merge_by_component(weights: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def merged_component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag weights summed per identity group and tag."""
     return merge_by_component(user_tag_weights(spark, data_dir), device_id_components(spark, data_dir))

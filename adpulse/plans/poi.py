@@ -32,6 +32,7 @@ def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_business_areas_of(responses: DataFrame) -> DataFrame:
+    """``(response_id, geohash, areas)`` for each usable answer."""
     return extract_business_areas(usable_responses(responses)).select("response_id", "geohash", "areas")
 
 

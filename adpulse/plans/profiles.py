@@ -29,6 +29,7 @@ def lookups(spark: SparkSession, data_dir: str) -> dict:
 
 
 def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of ``data_dir`` that have a user key, with ``user_key``."""
     return with_user_key(ad_events(spark, data_dir))
 
 
@@ -65,35 +66,43 @@ def city_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- taggers
 
 def tags_of(spark: SparkSession, data_dir: str, taggers, by_user: bool = False) -> DataFrame:
+    """Merged weights of the chosen taggers over the events of ``data_dir``."""
     tables = lookups(spark, data_dir)
     return apply_taggers(keyed_events(spark, data_dir), taggers, by_user=by_user, **tables)
 
 
 def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot-type and slot-name tags per user."""
     return tags_of(spark, data_dir, ("ad_slot",))
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App tags per user, named from the log or the dictionary."""
     return tags_of(spark, data_dir, ("app",))
 
 
 def channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-platform-provider tags per user."""
     return tags_of(spark, data_dir, ("channel",))
 
 
 def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating-system, network and carrier tags per user."""
     return tags_of(spark, data_dir, ("device",))
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword tags per user, without stop words and odd lengths."""
     return tags_of(spark, data_dir, ("keyword",))
 
 
 def region_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province and city tags per user."""
     return tags_of(spark, data_dir, ("region",))
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area tags per user from the cached areas of their cells."""
     return tags_of(spark, data_dir, ("business_area",))
 
 
@@ -112,6 +121,7 @@ def keyword_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiles
 
 def profiles_of(weights: DataFrame, store: DataFrame, dt: str) -> DataFrame:
+    """The store after upserting the profiles built from ``weights`` for ``dt``."""
     return upsert_profiles(store, encode_profiles(weights, dt), dt)
 
 
@@ -172,6 +182,7 @@ def event_tags(keyed: DataFrame, apps: DataFrame, stop_words: DataFrame, cache:
 
 
 def event_tags_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-event tag lists of the identified events of ``data_dir``."""
     return event_tags(keyed_events(spark, data_dir), **lookups(spark, data_dir))
 
 

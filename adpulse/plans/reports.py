@@ -45,12 +45,14 @@ def city_counts(events: DataFrame) -> DataFrame:
 
 
 def city_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per (provincename, cityname) of ``data_dir``."""
     return city_counts(_events(spark, data_dir))
 
 
 # ------------------------------------------------------------- by-key reports
 
 def location_report_of(events: DataFrame, rules: str = "sql") -> DataFrame:
+    """Funnel per province and city under ``rules``."""
     return funnel_report(events, CITY_KEYS, rules)
 
 
@@ -65,6 +67,7 @@ def location_report_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_report_of(events: DataFrame, rules: str = "core") -> DataFrame:
+    """Funnel per stored carrier name under ``rules``."""
     return funnel_report(events, ["ispname"], rules)
 
 
@@ -91,10 +94,12 @@ def network_report_of(events: DataFrame, rules: str = "sql", relabel: bool = Tru
 
 
 def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL-rule funnel per stored network name, 未知 shown as 其他 after grouping."""
     return network_report_of(_events(spark, data_dir), "sql", relabel=True)
 
 
 def network_report_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core-rule funnel per stored network name, without relabelling."""
     return network_report_of(_events(spark, data_dir), "core", relabel=False)
 
 
@@ -113,21 +118,25 @@ def labelled_report(events: DataFrame, code: str, labels: dict, out: str,
 
 
 def device_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core-rule funnel per device-type label; other codes merge into 其他."""
     return labelled_report(_events(spark, data_dir), "devicetype", DEVICE_TYPE_LABELS,
                            "device_type", "core", merge_labels=True)
 
 
 def device_type_report_unmerged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL-rule funnel per stored device-type code, labelled after grouping."""
     return labelled_report(_events(spark, data_dir), "devicetype", DEVICE_TYPE_LABELS,
                            "device_type", "sql", merge_labels=False)
 
 
 def os_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core-rule funnel per operating-system label; other codes merge into 其他."""
     return labelled_report(_events(spark, data_dir), "client", OS_LABELS, "os", "core",
                            merge_labels=True)
 
 
 def os_report_unmerged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL-rule funnel per stored client code, labelled after grouping."""
     return labelled_report(_events(spark, data_dir), "client", OS_LABELS, "os", "sql",
                            merge_labels=False)
 
@@ -182,6 +191,7 @@ def preview(report: DataFrame, keys: list, n: int = 20) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of the location report in key order."""
     return preview(location_report(spark, data_dir), CITY_KEYS, 20)
 
 
@@ -201,6 +211,7 @@ def app_report_of(events: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def app_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core-rule funnel (without cost) per dictionary app name."""
     return app_report_of(_events(spark, data_dir), _dictionary(spark, data_dir))
 
 
@@ -222,6 +233,7 @@ def channel_report_of(events: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core-rule funnel per app name from the log, with dictionary fallback."""
     return channel_report_of(_events(spark, data_dir), _dictionary(spark, data_dir))
 
 

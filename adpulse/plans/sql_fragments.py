@@ -12,6 +12,7 @@ JAVA_SPACE_CLASS = (
 
 
 def non_blank_sql(c: str) -> str:
+    """DuckDB test that ``c`` holds a character that is not Java white space."""
     return f"coalesce(regexp_matches({c}, '[^{JAVA_SPACE_CLASS}]'), false)"
 
 
@@ -40,6 +41,7 @@ def _cell_index_sql(v: str, lo: float, span: float, bits: int) -> str:
 
 
 def geohash_sql(lat: str, lon: str, precision: int = 6) -> str:
+    """DuckDB expressions of the interleaved geohash integer and its text."""
     total = 5 * precision
     lon_bits, lat_bits = (total + 1) // 2, total // 2
     x = _cell_index_sql(lon, -180.0, 360.0, lon_bits)
@@ -85,4 +87,5 @@ LATEST_NAMES_SQL = f"SELECT appid, arg_max(appname, seq) AS appname FROM ({DICTI
 
 # UTF-16 length: code points plus one for each character beyond U+FFFF.
 def utf16_length_sql(c: str) -> str:
+    """DuckDB length of ``c`` in UTF-16 code units."""
     return f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"

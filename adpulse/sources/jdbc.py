@@ -20,4 +20,5 @@ def insert_jdbc_positional(spark: SparkSession, df: DataFrame, url: str, table:
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict = None) -> DataFrame:
+    """A relational table as a DataFrame."""
     return spark.read.jdbc(url, table, properties=dict(properties or {}))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` of ``data_dir`` is stored."""
     return "{0}/{1}.parquet".format(data_dir.rstrip("/"), name)
 
 
@@ -25,4 +26,5 @@ def read_events(spark: SparkSession, path: str, view: str = None) -> DataFrame:
 
 
 def ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed event log of ``data_dir``."""
     return read_table(spark, data_dir, "ad_events")

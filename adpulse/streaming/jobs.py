@@ -58,10 +58,12 @@ def start_location_report(events: DataFrame, checkpoint: str, sink: str,
 
 
 def current_city_counts(spark: SparkSession, sink: str, snapshots: str = None) -> DataFrame:
+    """The running city counts published so far."""
     return latest_rows(spark, sink, CITY_KEYS, CITY_COUNT_SCHEMA, snapshots)
 
 
 def current_location_report(spark: SparkSession, sink: str, snapshots: str = None) -> DataFrame:
+    """The running location funnel published so far."""
     return latest_rows(spark, sink, CITY_KEYS, REPORT_SCHEMA, snapshots)
 
 
@@ -71,6 +73,7 @@ def compact_city_counts(spark: SparkSession, sink: str, snapshots: str) -> int:
 
 
 def compact_location_report(spark: SparkSession, sink: str, snapshots: str) -> int:
+    """Snapshots the running location funnel so later reads skip old batches."""
     return snapshot(current_location_report(spark, sink, snapshots), sink, snapshots, REPORT_SCHEMA)
 
 
@@ -164,12 +167,14 @@ def _event_stream(spark, data_dir, max_files=None):
 
 
 def stream_city_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the log of ``data_dir`` through the running city counts; returns the final counts."""
     root = fresh_dir(spark, "stream-city-counts")
     run_to_end(start_city_event_counts(_event_stream(spark, data_dir), root + "/checkpoint", root + "/changes"))
     return current_city_counts(spark, root + "/changes")
 
 
 def stream_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the log through the running location funnel; returns the final report."""
     root = fresh_dir(spark, "stream-location-report")
     run_to_end(start_location_report(_event_stream(spark, data_dir), root + "/checkpoint", root + "/changes"))
     return current_location_report(spark, root + "/changes")
@@ -181,6 +186,7 @@ def _lookups(spark, data_dir):
 
 
 def stream_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the log through the taggers batch by batch; returns the merged weights."""
     root = fresh_dir(spark, "stream-tag-weights")
     apps, stop_words, cache = _lookups(spark, data_dir)
     run_to_end(start_user_tag_weights(_event_stream(spark, data_dir), apps, stop_words, cache,
