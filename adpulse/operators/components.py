@@ -67,10 +67,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + \
-            current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        # Both are sets of distinct edges: equal sizes plus no new edge means
+        # the round changed nothing (one anti-join instead of two).
+        same = nxt.count() == current.count() and \
+            nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0
         current = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("components did not converge in {0} rounds".format(max_rounds))
