@@ -32,6 +32,10 @@ KEYWORD_MIN_LENGTH = 3
 KEYWORD_MAX_LENGTH = 8
 MISSING_APP_TAG_NAME = "null"
 
+# Log columns the taggers read, besides the device-ID columns of the key.
+TAGGER_COLUMNS = ["adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid", "client",
+                  "networkmannerid", "ispid", "provincename", "cityname", "keywords", "long", "lat"]
+
 LOOKUP_KINDS = ("app", "kw", "cell")
 # Taggers that emit at least some finished tags (no lookup needed).
 FINISHED_TAGGERS = ("ad_slot", "app", "channel", "device", "region")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.operators.funnel import COUNT_MEASURES, finish_money, funnel_partials
 from adpulse.operators.identity import with_user_key
-from adpulse.operators.taggers import TAGGERS, apply_taggers, merge_weights
+from adpulse.operators.taggers import TAGGER_COLUMNS, TAGGERS, apply_taggers, merge_weights
 from adpulse.plans.ingest import kept_log_fields, type_log_fields
 from adpulse.plans.profiles import DEFAULT_PROFILE_DATE
 from adpulse.plans.reports import CITY_KEYS
-from adpulse.schema import LOG_SCHEMA
+from adpulse.schema import LOG_SCHEMA, USER_KEY_COLUMNS
 from adpulse.session import fresh_dir
 from adpulse.sources.stores import read_profile_store
 from adpulse.sources.tables import read_table, table_path
@@ -84,9 +84,10 @@ def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, ca
     """``foreachBatch`` function: tags the batch's events with the batch
     taggers and writes their merged weights as the batch's partial."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The taggers read the batch in two passes; keep it for both (a
-        # batch is bounded by the trigger's file limit).
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The taggers read the batch in two passes; keep only the columns
+        # they read, once, for both (a batch is bounded by the trigger's
+        # file limit).
+        batch = batch.select(*USER_KEY_COLUMNS, *TAGGER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             weights = apply_taggers(with_user_key(batch), taggers, apps=apps, stop_words=stop_words, cache=cache)
             path = "{0}/{1}={2}".format(sink, BATCH_COLUMN, batch_id)
