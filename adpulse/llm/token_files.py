@@ -11,9 +11,11 @@ A store is a Parquet data set with one row per shard: Spark's writer commits
 files whole, whatever the file system, and a task that is lost is run again.
 """
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from adpulse.sources.tables import read_table
 
 SHARD_TOKENS = 1 << 20
 RANK_BITS = 512
+PLAIN_WORD = re.compile("([a-zA-Z]+)([.,]?)")
 
 
 class WaveletMatrix:
@@ -44,12 +47,13 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, width: int) -> "WaveletMatrix":
         blocks = len(ids) // RANK_BITS + 1
         planes = np.zeros((width, blocks * RANK_BITS // 8), np.uint8)
-        rest = ids.astype(np.uint16 if width <= 16 else np.uint32)
+        kind = np.uint16 if width <= 16 else np.uint32
+        rest = ids.astype(kind)
         for level in range(width):
-            ones = (rest >> (width - 1 - level) & 1).astype(bool)
+            ones = (rest & kind(1 << (width - 1 - level))) != 0
             packed = np.packbits(ones)
             planes[level, :len(packed)] = packed
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = rest.take(np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)]))
         counts = np.bitwise_count(planes).reshape(width, blocks, -1).sum(axis=2, dtype=np.uint32)
         ranks = np.concatenate([np.zeros((width, 1), np.uint32), counts.cumsum(axis=1, dtype=np.uint32)], axis=1)
         return cls(len(ids), width, planes.tobytes(), ranks.astype("<u4").tobytes())
@@ -104,9 +108,9 @@ class WaveletMatrix:
         below = np.zeros(self.size, kind)
         for level in reversed(range(self.width)):
             ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
-            above, zeros = np.empty(self.size, kind), self.zeros[level]
-            above[~ones] = below[:zeros]
-            above[ones] = below[zeros:] | kind(1 << (self.width - 1 - level))
+            below[self.zeros[level]:] |= kind(1 << (self.width - 1 - level))
+            above = np.empty(self.size, kind)
+            above[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])] = below
             below = above
         return below
 
@@ -116,6 +120,8 @@ class WordEncoder:
 
     No token of such a tokenizer reaches over white space, so texts are cut at
     spaces and newlines, and the library is asked once for each different word.
+    Where the tokenizer lower-cases and sets signs apart from letters, words of
+    plain letters skip its slow normalisation.
     """
 
     def __init__(self, content: bytes):
@@ -123,8 +129,20 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.width = max(1, (self.library.get_vocab_size() - 1).bit_length())
-        self.words = Remembered(
-            lambda word: np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        self.words = Remembered(self._encode_word)
+        normal, pieces = self.library.normalizer, self.library.pre_tokenizer
+        self.simple = bool(normal and pieces) and normal.normalize_str(ascii_letters) == ascii_letters.lower() and \
+            [p for p, _ in pieces.pre_tokenize_str(f"{ascii_lowercase}.{ascii_lowercase},")] == [ascii_lowercase, ".", ascii_lowercase, ","]
+
+    def _encode_word(self, word: str) -> bytes:
+        if self.simple and (plain := PLAIN_WORD.fullmatch(word)):
+            letters, sign = plain.groups()
+            if sign or not letters.islower():
+                return self.words[letters.lower()] + self.words[sign]
+            ids = [token.id for token in self.library.model.tokenize(letters)]
+        else:
+            ids = self.library.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))), "<u4")

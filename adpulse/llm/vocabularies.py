@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Entries of a task's word memory; when it is full it starts afresh.
-MEMORY_WORDS = 1_000_000
+#: Entries that a task's word memory holds at most.
+MEMORY_WORDS = 1_600_000
 
 
 def vocabulary_path(name: str) -> str:
@@ -28,15 +28,21 @@ def ship(spark: SparkSession, path: str) -> Broadcast:
 class Remembered(dict):
     """Results of ``work`` by word, worked out at first use.
 
-    Words repeat so often that most lookups never leave the dictionary.
+    Words repeat so often that most lookups never leave the dictionary.  When
+    it is half full its entries become the older ones, which are dropped the
+    next time unless they were used again.
     """
 
     def __init__(self, work: Callable, most: int = MEMORY_WORDS):
         super().__init__()
-        self.work, self.most = work, most
+        self.work, self.most, self.older = work, most, {}
 
     def __missing__(self, word):
-        if len(self) >= self.most:
+        found = self.older.get(word)
+        if found is None:
+            found = self.work(word)
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        self[word] = found = self.work(word)
+        self[word] = found
         return found
