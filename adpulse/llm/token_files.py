@@ -129,7 +129,7 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.width = max(1, (self.library.get_vocab_size() - 1).bit_length())
-        self.words = Remembered(self._encode_word)
+        self.words = Remembered(self._encode_word, most=1_600_000)
         normal, pieces = self.library.normalizer, self.library.pre_tokenizer
         self.simple = bool(normal and pieces) and normal.normalize_str(ascii_letters) == ascii_letters.lower() and \
             [p for p, _ in pieces.pre_tokenize_str(f"{ascii_lowercase}.{ascii_lowercase},")] == [ascii_lowercase, ".", ascii_lowercase, ","]
