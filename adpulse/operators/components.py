@@ -36,12 +36,36 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+# Neighbours from which on a node's edges are spread over several tasks, and
+# over how many.
+HUB_EDGES = 50_000
+HUB_SPREAD = 64
+
+
+def _with_smallest(edges: DataFrame, smallest: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """``edges`` with ``m`` from ``smallest`` (``u``, ``m``, ``n`` edges).
+
+    The edges of a node with very many neighbours would meet in one task.
+    Such nodes are few, at most one per ``hub_edges`` edges, so they are
+    repeated for every spread number, which all edges carry.
+    """
+    part = F.pmod(F.hash("v"), F.lit(HUB_SPREAD))
+    smallest = smallest.checkpoint()
+    hubs = smallest.where(F.col("n") >= hub_edges)
+    if hubs.isEmpty():
+        return edges.join(smallest.drop("n"), "u")
+    spread = hubs.select(
+        "u", "m", F.explode(F.sequence(F.lit(0), F.lit(HUB_SPREAD - 1))).alias("_part"))
+    busy = edges.withColumn("_part", part).join(spread, ["u", "_part"]).select("u", "v", "m")
+    return busy.unionByName(edges.join(smallest.where(F.col("n") < hub_edges).drop("n"), "u").select("u", "v", "m"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links every neighbour larger than a node to the node's smallest
     neighbour (or the node itself)."""
     sym = _symmetric(edges)
-    mins = sym.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(mins, "u")
+    mins = sym.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"), F.count("*").alias("n"))
+    return (_with_smallest(sym.where(F.col("v") > F.col("u")), mins)
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
@@ -49,8 +73,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
     sym = _symmetric(edges)
     lower = sym.where(F.col("v") < F.col("u"))
-    mins = lower.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = lower.join(mins, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    mins = lower.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    leaves = _with_smallest(lower, mins).where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = mins.select("u", F.col("m").alias("v"))
     return leaves.unionByName(centres).distinct()
 

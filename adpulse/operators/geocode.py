@@ -20,6 +20,20 @@ def _object(text: Column) -> Column:
     return F.from_json(text, _OBJECT)
 
 
+def _whole_object(text: Column) -> Column:
+    """The same, if ``text`` is one JSON object and nothing else."""
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LIST, {"allowSingleQuotes": "false"})
+    return F.when((F.size(parts) == 1) & F.ltrim(text).startswith("{"), _object(text))
+
+
+def _is(kind: str, text: Column, path: str) -> Column:
+    """Whether the value at ``path`` has the JSON type ``kind``.  A map of raw
+    values can't tell an object from a string that holds JSON text.  Unknown,
+    as in objects that repeat a key, counts as yes."""
+    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(True))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``outcome`` and ``regeocode`` (the answer's object as a map).
 
@@ -30,8 +44,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     top = F.col("_top")
     status = top.getItem("status").try_cast("double")
     rg = F.col("regeocode")
-    with_parts = responses.withColumn("_top", _object(F.col("body"))) \
-        .withColumn("regeocode", _object(top.getItem("regeocode")))
+    with_parts = responses.withColumn("_top", _whole_object(F.col("body"))) \
+        .withColumn("regeocode", F.when(_is("OBJECT", F.col("body"), "$.regeocode"), _object(top.getItem("regeocode"))))
     return with_parts.withColumn(
         "outcome",
         F.when(top.isNull(), F.lit("unparsable"))
@@ -47,22 +61,28 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 
 def _objects(list_text: Column) -> Column:
-    """Elements of a JSON list that are objects, each as a map."""
-    elems = F.transform(F.coalesce(F.from_json(list_text, _LIST), F.array().cast(_LIST)), lambda e: _object(e))
-    return F.filter(elems, lambda m: m.isNotNull())
+    """Elements of a JSON list that are objects, each as ``text`` and ``map``."""
+    texts = F.coalesce(F.from_json(list_text, _LIST), F.array().cast(_LIST))
+    kinds = F.try_parse_json(list_text).try_cast("array<variant>")
+    elems = F.transform(texts, lambda text, at: F.struct(
+        text.alias("text"),
+        F.when(F.coalesce(F.schema_of_variant(F.get(kinds, at)).startswith("OBJECT"), F.lit(True)), _object(text)).alias("map")))
+    return F.filter(elems, lambda e: e["map"].isNotNull())
 
 
 def extract_business_areas(usable: DataFrame) -> DataFrame:
     """Adds ``areas``: names of the ``addressComponent.businessAreas``
     objects whose name is non-blank text, in list order, repeats kept."""
     component = _object(F.col("regeocode").getItem("addressComponent"))
-    names = F.transform(_objects(component.getItem("businessAreas")), lambda m: m.getItem("name"))
+    names = F.transform(_objects(component.getItem("businessAreas")),
+                        lambda e: F.when(_is("STRING", e["text"], "$.name"), e["map"].getItem("name")))
     return usable.withColumn("areas", F.filter(names, lambda n: non_blank(n)))
 
 
 def poi_objects(usable: DataFrame) -> DataFrame:
     """One row per POI object of ``regeocode.pois`` as ``poi`` (a map)."""
-    return usable.select("response_id", F.explode(_objects(F.col("regeocode").getItem("pois"))).alias("poi"))
+    return usable.select("response_id", F.explode(_objects(F.col("regeocode").getItem("pois"))).alias("poi")) \
+        .select("response_id", "poi.map").withColumnRenamed("map", "poi")
 
 
 def explode_poi_areas(usable: DataFrame) -> DataFrame:

@@ -40,5 +40,7 @@ def upsert_profiles(store: DataFrame, profiles: DataFrame, dt: str = None) -> Da
     profiles = profiles.select(*cols)
     if dt is None:
         return upsert_rows(store, profiles, ["user_key", "dt"])
-    same_day = upsert_rows(store.where(F.col("dt") == dt), profiles, ["user_key", "dt"])
+    # One date on both sides: the user alone is the key, as in the shuffle that
+    # built the profiles.
+    same_day = upsert_rows(store.where(F.col("dt") == dt), profiles, ["user_key"])
     return store.where(~F.col("dt").eqNullSafe(dt)).unionByName(same_day)

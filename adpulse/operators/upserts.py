@@ -1,23 +1,17 @@
-"""Keyed upserts expressed as one grouped pass.
+"""Keyed upserts expressed as one full outer join.
 
-``updates`` is read once: stored and new rows are unioned with a priority
-and each key keeps its highest-priority row.  (An anti-join against the
-update keys followed by a union would evaluate the updates twice.)  Keys of
-a store are unique, so each group holds at most two rows.
+Both sides are read once.  Updates that are already dealt out by key, such as
+freshly built profiles, aren't shuffled again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PRIORITY = "_upsert_priority"
-
 
 def upsert_rows(base: DataFrame, updates: DataFrame, keys: list) -> DataFrame:
     """``base`` with every row whose key appears in ``updates`` replaced by
-    the update's row; new keys are added.  Columns follow ``base``."""
-    cols = base.columns
-    values = [c for c in cols if c not in keys]
-    both = base.select(*cols, F.lit(0).alias(_PRIORITY)).unionByName(
-        updates.select(*cols, F.lit(1).alias(_PRIORITY)))
-    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*values), _PRIORITY).alias("_row"))
-    return newest.select(*keys, *["_row." + c for c in values]).select(*cols)
+    the update's row; new keys are added.  Columns follow ``base``.  Keys are
+    unique on either side and never NULL."""
+    old = base.select(*keys, F.struct(*base.columns).alias("_old"))
+    new = updates.select(*keys, F.struct(*base.columns).alias("_new"))
+    return old.join(new, keys, "full_outer").select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")

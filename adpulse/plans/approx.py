@@ -1,7 +1,7 @@
 """Approximate audience and price statistics with bounded error.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-
-Khanna summaries (Spark's ``approx_count_distinct`` and
+Distinct counts use HyperLogLog sketches, which are exact for small groups,
+and quantiles use Greenwald-Khanna summaries (Spark's ``hll_sketch_agg`` and
 ``percentile_approx``).  Both are mergeable partial aggregates: each task
 builds a fixed-size sketch per group and only sketches cross the shuffle,
 so memory per group stays constant however hot the group is.
@@ -14,24 +14,28 @@ from adpulse.plans.profiles import keyed_events, keyword_tags
 from adpulse.session import shared_dir
 from adpulse.sources.tables import ad_events
 
-# Relative standard deviation of the distinct-count sketches: 1%, so the
-# stated 5% bound is five standard deviations.
-DISTINCT_RSD = 0.01
+# Sketches of 2**14 registers have a relative standard deviation of about 0.8%,
+# so the stated 5% bound is over six standard deviations.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most rows / 10000.
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
+def _distinct(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+
 def approx_city_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct user keys per (provincename, cityname), within 5%."""
     return keyed_events(spark, data_dir).groupBy("provincename", "cityname").agg(
-        F.approx_count_distinct("user_key", DISTINCT_RSD).cast("double").alias("devices"))
+        _distinct("user_key").alias("devices"))
 
 
 def approx_app_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct user keys per stored app ID, within 5%."""
     return keyed_events(spark, data_dir).groupBy("appid").agg(
-        F.approx_count_distinct("user_key", DISTINCT_RSD).cast("double").alias("devices"))
+        _distinct("user_key").alias("devices"))
 
 
 def approx_winprice_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,10 +140,10 @@ def run_refresh_area_cache(spark: SparkSession, events_path: str, cache_path: st
     return spark.read.parquet(cache_path)
 
 
-def service_resolver(fetch):
+def service_resolver(fetch, parallel_calls: int = 64):
     """A resolver calling an outside geocoding service: ``fetch(longitude,
-    latitude)`` returns the answer's JSON text.  Requests are spread over the
-    cluster with ``mapInPandas``; the answers are parsed like stored ones."""
+    latitude)`` returns the answer's JSON text.  Requests are dealt out
+    to ``parallel_calls`` tasks; the answers are parsed like stored ones."""
 
     def call(batches):
         for pdf in batches:
@@ -152,7 +152,7 @@ def service_resolver(fetch):
             yield pdf[["geohash", "body"]]
 
     def resolve(requests):
-        answers = (requests.select("geohash", "longitude", "latitude")
+        answers = (requests.select("geohash", "longitude", "latitude").repartition(parallel_calls)
                    .mapInPandas(call, "geohash string, body string"))
         read = extract_business_areas(classify_responses(answers))
         return read.select("geohash", F.when(F.col("outcome") == "usable", F.col("areas")).alias("areas"))

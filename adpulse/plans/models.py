@@ -66,14 +66,20 @@ def _split(df: DataFrame, held_out_percent: int = 20):
     return df.where(bucket >= held_out_percent), df.where(bucket < held_out_percent)
 
 
-def click_model(events: DataFrame):
-    """Fits hashed-feature logistic regression on the training sessions."""
+# Slots for hashed feature values; sparse vectors, so that unused slots cost
+# nothing and different values rarely share one.
+CLICK_FEATURE_SLOTS = 1 << 18
+
+
+def click_model(events: DataFrame, slots: int = CLICK_FEATURE_SLOTS, max_iterations: int = 50):
+    """Fits hashed-feature logistic regression on the training sessions, in at
+    most ``max_iterations`` steps."""
     data = impressions_with_clicks(events).checkpoint()
     train, held_out = _split(data)
     pipeline = Pipeline(stages=[
         FeatureHasher(inputCols=CLICK_FEATURES, categoricalCols=CATEGORICAL, outputCol="features",
-                      numFeatures=1 << 8),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.3),
+                      numFeatures=slots),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iterations, regParam=0.3),
     ])
     return pipeline.fit(train), data, held_out
 

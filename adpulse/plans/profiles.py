@@ -141,9 +141,11 @@ def tag_user_counts(spark: SparkSession, data_dir: str, dt: str = "2026-10-31")
     """Audience size and total weight per tag on one stored date."""
     store = read_table(spark, data_dir, "profile_store").where(F.col("dt") == dt)
     return (
-        store.select(F.explode("tags").alias("t"))
+        store.select("tags", F.posexplode("tags").alias("at", "t"))
+        # A list that repeats a tag counts once, at the tag's first place.
+        .select("t", (F.array_position("tags.tag", F.col("t.tag")) == F.col("at") + 1).alias("first"))
         .groupBy(F.col("t.tag").alias("tag"))
-        .agg(F.count(F.lit(1)).alias("users"), F.sum("t.weight").cast("long").alias("total_weight"))
+        .agg(F.count_if("first").alias("users"), F.sum("t.weight").cast("long").alias("total_weight"))
     )
 
 

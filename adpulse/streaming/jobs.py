@@ -6,6 +6,8 @@ queries run one over a table folder to the end (``availableNow``) in fresh
 folders below the shared scratch folder and return the final result.
 """
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,24 +59,24 @@ def start_location_report(events: DataFrame, checkpoint: str, sink: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def current_city_counts(spark: SparkSession, sink: str, snapshots: str = None) -> DataFrame:
+def current_city_counts(spark: SparkSession, sink: str, snapshots: str = None, last_batch: int = None) -> DataFrame:
     """The running city counts published so far."""
-    return latest_rows(spark, sink, CITY_KEYS, CITY_COUNT_SCHEMA, snapshots)
+    return latest_rows(spark, sink, CITY_KEYS, CITY_COUNT_SCHEMA, snapshots, last_batch)
 
 
-def current_location_report(spark: SparkSession, sink: str, snapshots: str = None) -> DataFrame:
+def current_location_report(spark: SparkSession, sink: str, snapshots: str = None, last_batch: int = None) -> DataFrame:
     """The running location funnel published so far."""
-    return latest_rows(spark, sink, CITY_KEYS, REPORT_SCHEMA, snapshots)
+    return latest_rows(spark, sink, CITY_KEYS, REPORT_SCHEMA, snapshots, last_batch)
 
 
 def compact_city_counts(spark: SparkSession, sink: str, snapshots: str) -> int:
     """Snapshots the running city counts so later reads skip old batches."""
-    return snapshot(current_city_counts(spark, sink, snapshots), sink, snapshots, CITY_COUNT_SCHEMA)
+    return snapshot(spark, sink, snapshots, lambda last: current_city_counts(spark, sink, snapshots, last))
 
 
 def compact_location_report(spark: SparkSession, sink: str, snapshots: str) -> int:
     """Snapshots the running location funnel so later reads skip old batches."""
-    return snapshot(current_location_report(spark, sink, snapshots), sink, snapshots, REPORT_SCHEMA)
+    return snapshot(spark, sink, snapshots, lambda last: current_location_report(spark, sink, snapshots, last))
 
 
 # ------------------------------------------------------ tag weight partials
@@ -106,10 +108,11 @@ def start_user_tag_weights(events: DataFrame, apps: DataFrame, stop_words: DataF
     return _trigger(writer, available_now, interval).start()
 
 
-def current_weights(spark: SparkSession, sink: str, users: DataFrame = None, snapshots: str = None) -> DataFrame:
+def current_weights(spark: SparkSession, sink: str, users: DataFrame = None, snapshots: str = None,
+                    last_batch: int = None) -> DataFrame:
     """Merged weights over all partials (starting from the newest snapshot
     when there is one), optionally only for ``users``."""
-    partials = changes_since(spark, sink, WEIGHT_SCHEMA, snapshots)
+    partials = changes_since(spark, sink, WEIGHT_SCHEMA, snapshots, last_batch)
     if users is not None:
         partials = partials.join(users, "user_key", "left_semi")
     return merge_weights(partials.drop(BATCH_COLUMN))
@@ -117,7 +120,8 @@ def current_weights(spark: SparkSession, sink: str, users: DataFrame = None, sna
 
 def compact_weights(spark: SparkSession, sink: str, snapshots: str) -> int:
     """Snapshots the merged weights so later reads skip old partials."""
-    return snapshot(current_weights(spark, sink, snapshots=snapshots), sink, snapshots, WEIGHT_SCHEMA)
+    return snapshot(spark, sink, snapshots,
+                    lambda last: current_weights(spark, sink, snapshots=snapshots, last_batch=last))
 
 
 # ---------------------------------------------------- watermarked log funnel
@@ -212,15 +216,23 @@ LOG_LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at t
 
 
 def stream_hourly_funnel_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the stored log lines in arrival order, one file per day of
-    arrival, through the watermarked hourly funnel; returns the closed hours."""
+    """Replays the stored log lines day by day of arrival through the
+    watermarked hourly funnel.  Returns every hour with its latest values;
+    ``open`` marks hours that later lines could still change."""
     root = fresh_dir(spark, "stream-hourly-funnel")
-    lines = read_table(spark, data_dir, "log_lines")
-    days = sorted(r.d for r in lines.select(F.to_date("received_at").alias("d")).distinct().collect()
-                  if r.d is not None)
-    for day in days:
-        lines.where(F.to_date("received_at") == F.lit(day)).coalesce(1).write.mode("append") \
-            .parquet(root + "/arrivals")
-    source = spark.readStream.schema(LOG_LINES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(root + "/arrivals")
-    run_to_end(start_hourly_funnel(source, root + "/checkpoint", root + "/hours"))
-    return spark.read.parquet(root + "/hours").drop(BATCH_COLUMN)
+    arrivals = read_table(spark, data_dir, "log_lines")
+    first, last = arrivals.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+    closed = datetime.min.replace(tzinfo=timezone.utc)
+    for day in range((last - first).days + 1 if first else 0):
+        start = first + timedelta(days=day)
+        arrivals.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + timedelta(days=1)))) \
+            .write.mode("append").parquet(root + "/arrivals")
+        source = spark.readStream.schema(LOG_LINES_SCHEMA).parquet(root + "/arrivals")
+        query = start_hourly_funnel(source, root + "/checkpoint", root + "/hours", output_mode="update")
+        run_to_end(query)
+        marks = [p["eventTime"]["watermark"] for p in query.recentProgress if "watermark" in p["eventTime"]]
+        closed = max([closed, *(datetime.fromisoformat(m) for m in marks)])
+    if not first:
+        return spark.createDataFrame([], HOUR_SCHEMA + ", open boolean")
+    still_open = F.unix_timestamp("hour_end") > F.lit(int(closed.timestamp()) if closed.year > 1 else 0)
+    return current_hours(spark, root + "/hours").withColumn("open", still_open)

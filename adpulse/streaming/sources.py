@@ -50,10 +50,14 @@ def latest_snapshot(spark: SparkSession, snapshot_root: str):
     return None if row is None else row.m
 
 
-def changes_since(spark: SparkSession, sink_path: str, schema: str, snapshot_root: str = None) -> DataFrame:
+def changes_since(spark: SparkSession, sink_path: str, schema: str, snapshot_root: str = None,
+                  last_batch: int = None) -> DataFrame:
     """Changelog rows, with everything up to the newest snapshot replaced by
-    that snapshot (as one batch); the batch-ID filter prunes partitions."""
+    that snapshot (as one batch); the batch-ID filter prunes partitions.
+    ``last_batch`` leaves out later batches."""
     log = _log(spark, sink_path, schema)
+    if last_batch is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= last_batch)
     upto = latest_snapshot(spark, snapshot_root)
     if upto is None:
         return log
@@ -63,26 +67,35 @@ def changes_since(spark: SparkSession, sink_path: str, schema: str, snapshot_roo
 
 
 def latest_rows(spark: SparkSession, sink_path: str, keys: list, schema: str,
-                snapshot_root: str = None) -> DataFrame:
+                snapshot_root: str = None, last_batch: int = None) -> DataFrame:
     """The current value of every key: its row from the latest batch that
     published it.  A grouped ``max_by`` over the batch ID, so the changelog
     is reduced map-side instead of sorted; NULL keys group together."""
-    log = changes_since(spark, sink_path, schema, snapshot_root)
+    log = changes_since(spark, sink_path, schema, snapshot_root, last_batch)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
     return latest.select(*keys, *["_row." + c for c in values])
 
 
-def snapshot(current: DataFrame, sink_path: str, snapshot_root: str, schema: str) -> int:
-    """Writes ``current`` (the reduced view of the changelog) as the
-    snapshot covering every batch so far; later reads start from it.  Old
-    batch folders stay in place.  Returns the batch ID covered."""
-    spark = current.sparkSession
-    upto = _log(spark, sink_path, schema).agg(F.max(BATCH_COLUMN).alias("m")).first().m
-    if upto is None:
+def newest_finished_batch(spark: SparkSession, sink_path: str):
+    """The newest batch whose folder Spark has marked as complete, or None."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("{0}/{1}=*/_SUCCESS".format(sink_path, BATCH_COLUMN))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
+def snapshot(spark: SparkSession, sink_path: str, snapshot_root: str, view) -> int:
+    """Writes a snapshot of the changelog; later reads start from it.
+
+    The newest finished batch is fixed first, and ``view(last_batch)`` gives the
+    reduced view up to it, so batches published meanwhile stay in the changelog.
+    Old batch folders stay in place.  Returns the batch ID covered, -1 if none.
+    """
+    last = newest_finished_batch(spark, sink_path)
+    if last is None:
         return -1
-    current.write.mode("overwrite").parquet("{0}/{1}={2}".format(snapshot_root, SNAPSHOT_COLUMN, upto))
-    return upto
+    view(last).write.mode("overwrite").parquet("{0}/{1}={2}".format(snapshot_root, SNAPSHOT_COLUMN, last))
+    return last
 
 
 def run_to_end(query) -> None:

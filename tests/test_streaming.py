@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.plans import profiles, reports
-from adpulse.schema import LOG_SCHEMA
+from adpulse.schema import LOG_COLUMNS, LOG_SCHEMA
 from adpulse.streaming import jobs as S
-from adpulse.streaming.sources import run_to_end
+from adpulse.streaming.sources import run_to_end, snapshot
 from tests.oracle import assert_same, duck, rows_of
 
 
@@ -72,6 +72,39 @@ def test_registered_stream_queries_match_batch(spark, sf_dir):
     assert_same(S.stream_profile_upserts(spark, sf_dir), con, profiles.USER_PROFILES_SQL)
 
 
+def test_a_batch_published_during_compaction_survives(spark, scratch):
+    sink, snaps = os.path.join(scratch, "sink"), os.path.join(scratch, "snaps")
+
+    def publish(batch_id):
+        spark.createDataFrame([("u", "t", 1)], S.WEIGHT_SCHEMA).write.parquet(f"{sink}/batch_id={batch_id}")
+
+    def view(last):
+        publish(1)
+        return S.current_weights(spark, sink, snapshots=snaps, last_batch=last)
+
+    publish(0)
+    assert snapshot(spark, sink, snaps, view) == 0
+    assert [r.weight for r in S.current_weights(spark, sink, snapshots=snaps).collect()] == [2]
+    assert S.compact_weights(spark, sink, snaps) == 1
+    publish(2)
+    assert [r.weight for r in S.current_weights(spark, sink, snapshots=snaps).collect()] == [3]
+
+
+def test_late_lines_are_dropped_and_open_hours_returned(spark, scratch):
+    # Lines made up for the test: two at 10:00 and 20:00, then one for 10:30
+    # that arrives a day later, when its hour has been closed.
+    def line(when):
+        values = {"requestmode": "1", "processnode": "1", "requestdate": when}
+        return ",".join(values.get(name, "0") for name, _ in LOG_COLUMNS)
+
+    rows = [("f", 1, line("2026-11-01 10:00:00"), "2026-11-01 10:00:00"), ("f", 2, line("2026-11-01 20:00:00"), "2026-11-01 20:00:00"),
+            ("f", 3, line("2026-11-02 09:00:00"), "2026-11-02 09:00:00"), ("f", 4, line("2026-11-01 10:30:00"), "2026-11-03 10:00:00")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string, received_at string") \
+        .withColumn("received_at", F.col("received_at").cast("timestamp")).write.parquet(f"{scratch}/log_lines.parquet")
+    hours = S.stream_hourly_funnel_watermarked(spark, scratch).orderBy("hour_start").collect()
+    assert [(r.hour_start.hour, r.raw_requests, r.open) for r in hours] == [(10, 1, False), (20, 1, False), (9, 1, True)]
+
+
 def test_watermarked_hours_are_closed_hours(spark, sf_dir):
     hours = S.stream_hourly_funnel_watermarked(spark, sf_dir)
     rows = rows_of(hours)
