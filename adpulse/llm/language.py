@@ -140,7 +140,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", language: str
     for row in rows.where(chosen).toLocalIterator():
         slots, times = np.unique(ngram_slots(row["text"]), return_counts=True)
         values = times / times.sum() * idf[slots] * scale
-        samples.append((np.append(slots, 1 << SLOT_BITS), np.append(values, 1.0), languages.index(row["lang"])))
+        samples.append((np.append(slots, 1 << SLOT_BITS).astype(np.int32), np.append(values, 1.0).astype(np.float32),
+                        languages.index(row["lang"])))
     np.random.default_rng(0).shuffle(samples)
     held, used = samples[::5], [s for i, s in enumerate(samples) if i % 5]
     weights, bias = fit_ftrl(used or held, len(languages))
