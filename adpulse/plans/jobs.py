@@ -2,8 +2,8 @@
 
 Each takes explicit input and output locations, so the same job runs on a
 laptop folder, HDFS or object storage.  Inputs are the typed event log
-(Parquet) and the lookup tables; outputs are relational tables (JDBC),
-exported folders and the keyed stores.
+(Parquet) and the lookups, as text files or Parquet tables; outputs are
+relational tables (JDBC), exported folders and the keyed stores.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,22 @@ from adpulse.operators.identity import with_user_key
 from adpulse.operators.profiles import encode_profiles
 from adpulse.operators.taggers import TAGGERS, apply_taggers
 from adpulse.plans.dictionary import merge_published_names
-from adpulse.plans.geo import refresh_area_cache_of, stored_answers
 from adpulse.operators.geocode import classify_responses, extract_business_areas
-from adpulse.plans.profiles import event_tags, lookups
+from adpulse.plans.geo import REFRESH_AREA_CACHE_SQL, refresh_area_cache_of, stored_answers
+from adpulse.plans.ingest import INGEST_LOG_TEXT_SQL, kept_log_fields, short_log_lines, type_log_fields
+from adpulse.plans.profiles import DEFAULT_PROFILE_DATE, USER_PROFILES_SQL, event_tags, lookups
 from adpulse.plans.reports import (
     channel_report_of, city_counts, location_report_of, network_report_of,
 )
 from adpulse.sources.files import read_partitioned_json, write_json_lines, write_partitioned_json
 from adpulse.sources.jdbc import append_jdbc, insert_jdbc_positional
-from adpulse.sources.stores import read_or_empty, replace_table, upsert_profile_store
+from adpulse.sources.stores import (
+    append_new_rows, read_or_empty, read_profile_store, replace_table, upsert_profile_store,
+)
 from adpulse.sources.tables import read_events, read_table
+from adpulse.sources.text import (
+    read_app_dictionary_lines, read_geocode_responses, read_lines, read_lookup, read_stop_words,
+)
 from adpulse.session import fresh_dir
 
 CITY_COUNTS_JSON_SCHEMA = "ct bigint, provincename string, cityname string"
@@ -60,7 +66,7 @@ def run_channel_report(spark: SparkSession, events_path: str, dictionary_lines_p
                        table: str, properties: dict = None) -> DataFrame:
     """Channel (app-name) funnel inserted by position into an existing
     ten-column table."""
-    apps = parse_app_dictionary(spark.read.parquet(dictionary_lines_path))
+    apps = parse_app_dictionary(read_lookup(spark, dictionary_lines_path, read_app_dictionary_lines))
     report = channel_report_of(read_events(spark, events_path), apps)
     insert_jdbc_positional(spark, report, url, table, properties)
     return report
@@ -104,8 +110,9 @@ def run_user_profiles(spark: SparkSession, events_path: str, stop_words_path: st
     events = with_user_key(read_events(spark, events_path))
     weights = apply_taggers(
         events, taggers,
-        apps=parse_app_dictionary(spark.read.parquet(dictionary_lines_path)) if "app" in taggers else None,
-        stop_words=spark.read.parquet(stop_words_path) if "keyword" in taggers else None,
+        apps=(parse_app_dictionary(read_lookup(spark, dictionary_lines_path, read_app_dictionary_lines))
+              if "app" in taggers else None),
+        stop_words=read_lookup(spark, stop_words_path, read_stop_words) if "keyword" in taggers else None,
         cache=spark.read.parquet(cache_path) if "business_area" in taggers else None,
         by_user=True,
     )
@@ -160,6 +167,53 @@ def service_resolver(fetch, parallel_calls: int = 64):
     return resolve
 
 
+def build_daily_profiles(spark: SparkSession, log_lines: DataFrame, dictionary_lines: DataFrame,
+                         stop_words: DataFrame, responses: DataFrame, dt: str, cache_path: str,
+                         store_path: str, quarantine_path: str) -> None:
+    """One day's profile build, from raw lines to the stored profiles of ``dt``.
+
+    Log lines with too few fields and unusable dictionary lines are set aside
+    in tables below ``quarantine_path``.  The area cache is refreshed for the
+    day's events before they are tagged.  A line delivered twice counts once,
+    and a repeated run changes nothing.
+    """
+    append_new_rows(spark, short_log_lines(log_lines), quarantine_path + "/log_lines", ["file_name", "line_no"])
+    append_new_rows(spark, dictionary_rejects(dictionary_lines), quarantine_path + "/dictionary_lines",
+                    ["line_no", "line"])
+    # The cache refresh and both tagger passes read the events, so they are typed once.
+    events_path = fresh_dir(spark, "daily-events")
+    once = log_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    type_log_fields(kept_log_fields(once)).write.parquet(events_path)
+    cache = run_refresh_area_cache(spark, events_path, cache_path, responses)
+    weights = apply_taggers(with_user_key(read_events(spark, events_path)), apps=parse_app_dictionary(dictionary_lines),
+                            stop_words=stop_words, cache=cache, by_user=True)
+    upsert_profile_store(spark, encode_profiles(weights, dt), store_path, dt)
+
+
+def run_daily_profiles(spark: SparkSession, log_path: str, dictionary_path: str, stop_words_path: str,
+                       responses_path: str, dt: str, cache_path: str, store_path: str,
+                       quarantine_path: str) -> None:
+    """:func:`build_daily_profiles` over text files: the day's logs, the app
+    dictionary, the stop words and the geocoding answers (or their tables)."""
+    build_daily_profiles(
+        spark, read_lookup(spark, log_path, read_lines),
+        read_lookup(spark, dictionary_path, read_app_dictionary_lines),
+        read_lookup(spark, stop_words_path, read_stop_words),
+        read_lookup(spark, responses_path, read_geocode_responses), dt, cache_path, store_path, quarantine_path)
+
+
+def daily_profile_run(spark: SparkSession, data_dir: str, dt: str = DEFAULT_PROFILE_DATE) -> DataFrame:
+    """Runs the daily build over the stored log lines of ``data_dir`` on copies
+    of its area cache and profile store; returns the whole profile store."""
+    root = fresh_dir(spark, "daily-profiles")
+    read_table(spark, data_dir, "area_cache").write.parquet(root + "/cache")
+    read_table(spark, data_dir, "profile_store").write.partitionBy("dt").parquet(root + "/store")
+    tables = [read_table(spark, data_dir, name)
+              for name in ("log_lines", "app_dictionary_lines", "stop_words", "geocode_responses")]
+    build_daily_profiles(spark, *tables, dt, root + "/cache", root + "/store", root + "/rejects")
+    return read_profile_store(spark, root + "/store").select("user_key", "dt", "tags", "encoded")
+
+
 def city_counts_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the per-city counts of ``data_dir``'s log as partitioned JSON
     in a new folder below the shared scratch folder; returns it read back."""
@@ -180,3 +234,10 @@ def event_tag_export(spark: SparkSession, data_dir: str) -> DataFrame:
 CITY_COUNTS_JSON_EXPORT_SQL = """
 SELECT NULLIF(provincename, '') AS provincename, NULLIF(cityname, '') AS cityname, count(*) AS ct
 FROM ad_events GROUP BY ad_events.provincename, ad_events.cityname"""
+
+# The tables' own statements, over the day's events and the refreshed cache.
+DAILY_PROFILE_RUN_SQL = f"""
+WITH log_lines AS (SELECT DISTINCT file_name, line_no, line FROM main.log_lines),
+ad_events AS ({INGEST_LOG_TEXT_SQL}),
+refreshed AS ({REFRESH_AREA_CACHE_SQL})
+SELECT * FROM (WITH area_cache AS (SELECT * FROM refreshed) SELECT * FROM ({USER_PROFILES_SQL}))"""

@@ -72,3 +72,11 @@ def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         F.xxhash64("file_name", "line_no").alias("response_id"),
         F.lit(None).cast("string").alias("geohash"), F.col("line").alias("body"))
+
+
+def read_lookup(spark: SparkSession, path: str, text_reader) -> DataFrame:
+    """A lookup input: the Parquet table when ``path`` ends in ``.parquet``,
+    else text files read with ``text_reader`` (one of the readers above)."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return text_reader(spark, path)
