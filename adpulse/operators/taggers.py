@@ -168,7 +168,9 @@ def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: Da
     return table.withColumn("_hit", F.lit(True))
 
 
-def _resolved_tag(include_finished: bool) -> Column:
+def resolved_tag(include_finished: bool = False) -> Column:
+    """The tag of a lookup atom after its left join with the lookup table, NULL
+    where it gives none; finished atoms only count with ``include_finished``."""
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     tag = F.when(F.col("kind") == "tag", F.col("a")) if include_finished else None
     cases = [
@@ -191,7 +193,7 @@ def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",),
     ``include_finished`` finished ``tag`` atoms pass through the same join
     unchanged (used on bounded micro-batches)."""
     joined = atoms.join(lookups, ["kind", "a"], "left")
-    tag = _resolved_tag(include_finished)
+    tag = resolved_tag(include_finished)
     return joined.select(*key_cols, tag.alias("tag"), F.col(count_col).alias("weight")).where(
         F.col("tag").isNotNull())
 

@@ -7,7 +7,7 @@ from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.operators.identity import with_user_key
 from adpulse.operators.profiles import encode_profiles, upsert_profiles
 from adpulse.operators.taggers import (
-    TAGGERS, apply_taggers, event_atoms, final_tags, lookup_table, resolve_atoms, with_located_cell,
+    LOOKUP_KINDS, TAGGERS, apply_taggers, event_atoms, lookup_table, resolved_tag, with_located_cell,
 )
 from adpulse.plans.sql_fragments import (
     CACHE_NAMES_SQL, KEYED_EVENTS_SQL, LATEST_NAMES_SQL, located_sql, non_blank_sql,
@@ -167,20 +167,22 @@ def profile_date_diff(spark: SparkSession, data_dir: str, from_dt: str = "2026-1
 
 def event_tags(keyed: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame) -> DataFrame:
     """``(user_key, tags)`` per event: every tag of the seven taggers for
-    that single event, repeats kept, sorted by code point.  Events are
-    numbered once, their atoms resolved with the taggers' lookup join, and
-    the tags regrouped per event number."""
-    numbered = with_located_cell(keyed).withColumn("_event", F.monotonically_increasing_id())
-    atoms = (
-        numbered.select("_event", "user_key", F.explode(event_atoms(TAGGERS)).alias("atom"))
-        .select("_event", "user_key", F.col("atom.kind").alias("kind"), F.col("atom.a").alias("a"),
-                F.lit(1).alias("n"))
-    )
-    keys = ("_event", "user_key")
-    lookups = lookup_table(apps, stop_words, cache)
-    tags = final_tags(atoms.where(F.col("kind") == "tag"), keys).unionByName(
-        resolve_atoms(atoms.where(F.col("kind") != "tag"), lookups, keys))
-    return tags.groupBy(*keys).agg(F.sort_array(F.collect_list("tag")).alias("tags")).select("user_key", "tags")
+    that single event, repeats kept, sorted by code point.
+
+    Finished tags stay together in one array, which travels with the event's
+    first lookup atom.  Only lookup atoms become rows of their own, and one
+    grouping by event number brings them back.
+    """
+    numbered = with_located_cell(keyed).select(
+        "user_key", F.monotonically_increasing_id().alias("_event"),
+        F.transform(event_atoms(TAGGERS, ("tag",)), lambda atom: atom["a"]).alias("finished"),
+        event_atoms(TAGGERS, LOOKUP_KINDS).alias("atoms"))
+    atoms = numbered.select("_event", "user_key", "finished", F.posexplode_outer("atoms").alias("at", "atom")).select(
+        "_event", "user_key", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("finished")).alias("finished"),
+        F.col("atom.kind").alias("kind"), F.col("atom.a").alias("a"))
+    found = atoms.join(lookup_table(apps, stop_words, cache), ["kind", "a"], "left")
+    tags = F.concat(F.first("finished", ignorenulls=True), F.collect_list(resolved_tag()))
+    return found.groupBy("_event", "user_key").agg(F.sort_array(tags).alias("tags")).select("user_key", "tags")
 
 
 def event_tags_of(spark: SparkSession, data_dir: str) -> DataFrame:
