@@ -4,10 +4,12 @@
     python -m adpulse ingest SRC DST
     python -m adpulse location-report EVENTS --jdbc-url URL [--table LocationRpt]
     python -m adpulse profiles EVENTS STOP_WORDS DT STORE --dictionary D --cache C
+    python -m adpulse daily-profiles LOGS DICTIONARY STOP_WORDS ANSWERS DT CACHE STORE QUARANTINE
     python -m adpulse query reports.location_report DATA_DIR OUT
 
 The session comes from the launcher (master, resources and
-``spark.checkpoint.dir`` are its settings).
+``spark.checkpoint.dir`` are its settings).  Dictionary, stop words and answers
+are text files, or tables where the path ends in ``.parquet``.
 """
 
 import argparse
@@ -73,6 +75,19 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("events")
     p.add_argument("cache")
     p.add_argument("responses")
+    p = sub.add_parser("dictionary-rejects", help="set unusable dictionary lines aside in a table")
+    p.add_argument("dictionary")
+    p.add_argument("out")
+    p = sub.add_parser("poi-counts", help="count points of interest per business area or type")
+    p.add_argument("answers")
+    p.add_argument("out")
+    p.add_argument("--by", choices=("area", "type"), default="area")
+    p = sub.add_parser("load", help="add new log lines to the event store by request day")
+    for name in ("logs", "store", "quarantine"):
+        p.add_argument(name)
+    p = sub.add_parser("daily-profiles", help="one day's profile build from raw text")
+    for name in ("logs", "dictionary", "stop_words", "answers", "dt", "cache", "store", "quarantine"):
+        p.add_argument(name)
     p = sub.add_parser("query", help="run a plan function (module.function) over a table folder")
     p.add_argument("function", help="for example reports.location_report")
     p.add_argument("data_dir")
@@ -87,6 +102,7 @@ def main(argv=None) -> int:
     from adpulse.operators.funnel import MEASURE_HEADINGS
     from adpulse.plans import jobs
     from adpulse.plans.ingest import ingest_log
+    from adpulse.sources.text import read_app_dictionary_lines, read_geocode_responses, read_lookup
 
     cmd = args.command
     if cmd == "ingest":
@@ -108,9 +124,18 @@ def main(argv=None) -> int:
     elif cmd == "ad-slot-profiles":
         jobs.run_ad_slot_profiles(spark, args.events, args.dt, args.store)
     elif cmd == "publish-dictionary":
-        jobs.run_publish_app_dictionary(spark, spark.read.parquet(args.dictionary), args.store)
+        jobs.run_publish_app_dictionary(spark, read_lookup(spark, args.dictionary, read_app_dictionary_lines), args.store)
+    elif cmd == "dictionary-rejects":
+        jobs.run_dictionary_rejects(spark, read_lookup(spark, args.dictionary, read_app_dictionary_lines), args.out)
+    elif cmd == "poi-counts":
+        jobs.run_poi_counts(spark, args.answers, args.out, args.by)
+    elif cmd == "load":
+        jobs.run_log_load(spark, args.logs, args.store, args.quarantine).show(truncate=False)
+    elif cmd == "daily-profiles":
+        jobs.run_daily_profiles(spark, args.logs, args.dictionary, args.stop_words, args.answers, args.dt,
+                                args.cache, args.store, args.quarantine)
     elif cmd == "refresh-area-cache":
-        jobs.run_refresh_area_cache(spark, args.events, args.cache, spark.read.parquet(args.responses))
+        jobs.run_refresh_area_cache(spark, args.events, args.cache, read_lookup(spark, args.responses, read_geocode_responses))
     elif cmd == "query":
         module, _, name = args.function.rpartition(".")
         fn = getattr(importlib.import_module("adpulse.plans." + module), name)

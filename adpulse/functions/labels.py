@@ -33,14 +33,3 @@ def code_label(code: Column, mapping: dict, otherwise: str) -> Column:
         expr = (F.when(code == key, F.lit(label)) if expr is None
                 else expr.when(code == key, F.lit(label)))
     return expr.otherwise(F.lit(otherwise))
-
-
-def with_dimension_labels(events):
-    """Adds the report labels ``device_type``, ``os`` and ``network`` (未知
-    shown as 其他) to each event row."""
-    name = F.col("networkmannername")
-    return events.withColumns({
-        "device_type": code_label(F.col("devicetype"), DEVICE_TYPE_LABELS, OTHER),
-        "os": code_label(F.col("client"), OS_LABELS, OTHER),
-        "network": F.when(name == F.lit(UNKNOWN), F.lit(OTHER)).otherwise(name),
-    })

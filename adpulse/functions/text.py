@@ -22,11 +22,6 @@ def utf16_length(c: Column) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
-def split_keep_all(c: Column, sep: str) -> Column:
-    """Split at every literal ``sep``, keeping empty pieces (an empty string
-    gives one empty piece)."""
-    return F.split(c, _quote(sep), -1)
-
 
 def split_drop_trailing(c: Column, sep: str) -> Column:
     """Split like Java's one-argument ``String.split``: trailing empty pieces

@@ -53,28 +53,7 @@ def latest_names(apps: DataFrame) -> DataFrame:
     )
 
 
-def join_app_dictionary(events: DataFrame, apps: DataFrame) -> DataFrame:
-    """Inner equi-join on ``appid``: unknown apps vanish and an ID listed on
-    k lines pairs with each of them.  The dictionary's name replaces the
-    log's own ``appname``."""
-    return events.drop("appname").join(apps.select("appid", "appname"), "appid", "inner")
-
 
 def missing_app_name(name_col) -> object:
     """True where the log's app name counts as missing: NULL or one space."""
     return name_col.isNull() | (name_col == F.lit(" "))
-
-
-def fill_app_names(events: DataFrame, apps: DataFrame, default, out: str = "resolved_name") -> DataFrame:
-    """Adds ``out``: the log's ``appname``, or, when it is missing, the newest
-    dictionary name of its ``appid`` (exact match), else ``default``."""
-    names = latest_names(apps).select("appid", F.col("appname").alias("_dict_name"))
-    return (
-        events.join(names, "appid", "left")
-        .withColumn(
-            out,
-            F.when(missing_app_name(F.col("appname")), F.coalesce(F.col("_dict_name"), F.lit(default)))
-            .otherwise(F.col("appname")),
-        )
-        .drop("_dict_name")
-    )

@@ -96,16 +96,6 @@ def sum_partial_reports(partials: DataFrame, keys: list) -> DataFrame:
     )
 
 
-def with_funnel_flags(events: DataFrame, rules: str = "sql") -> DataFrame:
-    """Adds one 0/1 column per count measure and the row's raw ``spend`` and
-    ``cost`` (0 unless a billable win), as the per-row form of the funnel."""
-    cond = measure_conditions(rules)
-    won = cond.pop("_won")
-    flags = {m: F.when(cond[m], 1).otherwise(0) for m in COUNT_MEASURES}
-    flags["spend"] = F.when(won, F.coalesce(F.col("winprice"), F.lit(0.0))).otherwise(0.0)
-    flags["cost"] = F.when(won, F.coalesce(F.col("adpayment"), F.lit(0.0))).otherwise(0.0)
-    return events.withColumns(flags)
-
 
 def with_headings(report: DataFrame, headings: dict = None) -> DataFrame:
     """Renames the measure columns to ``headings`` (by default the relational

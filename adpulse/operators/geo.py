@@ -50,8 +50,3 @@ def cache_area_lists(cache: DataFrame) -> DataFrame:
         "geohash",
         F.filter(F.split(F.col("areas"), ",", -1), lambda p: non_blank(p)).alias("names"),
     )
-
-
-def cache_is_usable(cache: DataFrame) -> DataFrame:
-    """Cache rows whose entry is not blank."""
-    return cache.where(non_blank(F.col("areas")))

@@ -237,19 +237,3 @@ def apply_taggers(keyed_events: DataFrame, taggers=TAGGERS, apps: DataFrame = No
     if by_user:
         tags = tags.repartition("user_key")
     return merge_weights(tags)
-
-
-def remove_stop_words(words: DataFrame, stop_words: DataFrame, column: str = "word") -> DataFrame:
-    """Rows of ``words`` whose ``column`` equals no stop word (exact,
-    case-sensitive)."""
-    stop = stop_words.select(F.col("word").alias(column)).distinct()
-    return words.join(stop, column, "left_anti")
-
-
-def lookup_business_areas(located: DataFrame, cache: DataFrame) -> DataFrame:
-    """Adds ``areas``, the names of each event's cell in the area cache
-    (repeats kept); events without an entry or with a blank one get an empty
-    list."""
-    names = cache_area_lists(cache)
-    return (located.join(names, "geohash", "left")
-            .withColumn("areas", F.coalesce(F.col("names"), F.array().cast("array<string>"))).drop("names"))

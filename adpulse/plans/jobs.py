@@ -19,6 +19,8 @@ from adpulse.plans.dictionary import merge_published_names
 from adpulse.operators.geocode import classify_responses, extract_business_areas
 from adpulse.plans.geo import REFRESH_AREA_CACHE_SQL, refresh_area_cache_of, stored_answers
 from adpulse.plans.ingest import INGEST_LOG_TEXT_SQL, kept_log_fields, short_log_lines, type_log_fields
+from adpulse.plans.loads import load_log_lines, load_report
+from adpulse.plans.poi import poi_area_counts_of, poi_type_counts_of
 from adpulse.plans.profiles import DEFAULT_PROFILE_DATE, USER_PROFILES_SQL, event_tags, lookups
 from adpulse.plans.reports import (
     channel_report_of, city_counts, location_report_of, network_report_of,
@@ -102,6 +104,20 @@ def run_dictionary_rejects(spark: SparkSession, dictionary_lines: DataFrame, qua
     return spark.read.parquet(quarantine_path)
 
 
+def run_poi_counts(spark: SparkSession, responses_path: str, out: str, by: str = "area") -> None:
+    """Writes the POIs per business area, or per type with ``by="type"``, of
+    geocoding answers stored one per line (or in their table)."""
+    counts = {"area": poi_area_counts_of, "type": poi_type_counts_of}[by]
+    counts(read_lookup(spark, responses_path, read_geocode_responses)).write.mode("errorifexists").parquet(out)
+
+
+def run_log_load(spark: SparkSession, log_path: str, store_path: str, quarantine_path: str) -> DataFrame:
+    """Adds the lines of the log files at ``log_path`` that the event store
+    lacks; returns the load report."""
+    load_log_lines(spark, read_lookup(spark, log_path, read_lines), store_path, quarantine_path)
+    return load_report(spark, store_path, quarantine_path)
+
+
 def run_user_profiles(spark: SparkSession, events_path: str, stop_words_path: str, dt: str,
                       store_path: str, dictionary_lines_path: str, cache_path: str,
                       taggers=TAGGERS) -> None:

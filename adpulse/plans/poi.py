@@ -17,20 +17,30 @@ def _responses(spark, data_dir):
     return read_table(spark, data_dir, "geocode_responses")
 
 
-def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def poi_area_counts_of(responses: DataFrame) -> DataFrame:
     """POIs per business area; ``[]`` values are dropped, NULL kept."""
-    areas = explode_poi_areas(usable_responses(_responses(spark, data_dir)))
+    areas = explode_poi_areas(usable_responses(responses))
     return (areas.where(~F.col("business_area").eqNullSafe(EMPTY_LIST_TEXT))
             .groupBy("business_area").agg(F.count(F.lit(1)).alias("ct")))
 
 
-def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def poi_type_counts_of(responses: DataFrame) -> DataFrame:
     """Occurrences of each POI type piece; ``[]`` pieces are dropped."""
-    types = explode_poi_types(usable_responses(_responses(spark, data_dir)))
+    types = explode_poi_types(usable_responses(responses))
     return types.where(F.col("poi_type") != EMPTY_LIST_TEXT).groupBy("poi_type").agg(
         F.count(F.lit(1)).alias("ct"))
 
 
+def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POIs per business area over the stored answers of ``data_dir``."""
+    return poi_area_counts_of(_responses(spark, data_dir))
+
+
+def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each POI type over the stored answers of ``data_dir``."""
+    return poi_type_counts_of(_responses(spark, data_dir))
+
+
 def response_business_areas_of(responses: DataFrame) -> DataFrame:
     """``(response_id, geohash, areas)`` for each usable answer."""
     return extract_business_areas(usable_responses(responses)).select("response_id", "geohash", "areas")

@@ -66,12 +66,11 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
 
 def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
     """Reverse-geocoding answers stored one JSON document per line, as
-    ``(response_id, geohash, body)``; the ID is the line's position and the
-    requested cell is unknown (NULL)."""
-    lines = read_lines(spark, path)
-    return lines.select(
-        F.xxhash64("file_name", "line_no").alias("response_id"),
-        F.lit(None).cast("string").alias("geohash"), F.col("line").alias("body"))
+    ``(response_id, geohash, body)``.  The ID follows the order of the lines;
+    the requested cell is unknown (NULL)."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.monotonically_increasing_id().alias("response_id"),
+        F.lit(None).cast("string").alias("geohash"), F.col("value").alias("body"))
 
 
 def read_lookup(spark: SparkSession, path: str, text_reader) -> DataFrame:

@@ -8,7 +8,6 @@ folders below the shared scratch folder and return the final result.
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,16 +85,8 @@ def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, ca
     """``foreachBatch`` function: tags the batch's events with the batch
     taggers and writes their merged weights as the batch's partial."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The taggers read the batch in two passes; keep only the columns
-        # they read, once, for both (a batch is bounded by the trigger's
-        # file limit).
-        batch = batch.select(*USER_KEY_COLUMNS, *TAGGER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            weights = apply_taggers(with_user_key(batch), taggers, apps=apps, stop_words=stop_words, cache=cache)
-            path = "{0}/{1}={2}".format(sink, BATCH_COLUMN, batch_id)
-            weights.write.mode("overwrite").parquet(path)
-        finally:
-            batch.unpersist()
+        weights = apply_taggers(with_user_key(batch), taggers, apps=apps, stop_words=stop_words, cache=cache)
+        weights.write.mode("overwrite").parquet("{0}/{1}={2}".format(sink, BATCH_COLUMN, batch_id))
     return write
 
 
@@ -103,7 +94,9 @@ def start_user_tag_weights(events: DataFrame, apps: DataFrame, stop_words: DataF
                            checkpoint: str, sink: str, available_now: bool = True, interval: str = "1 minute"):
     """Tags every micro-batch and stores its partial weights; the current
     weights are the sums over all partials (:func:`current_weights`)."""
-    writer = (events.writeStream.option("checkpointLocation", checkpoint)
+    # Both tagger passes read the batch's files, so only their columns are read.
+    needed = events.select(*USER_KEY_COLUMNS, *TAGGER_COLUMNS)
+    writer = (needed.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(partial_weights_writer(sink, apps, stop_words, cache)))
     return _trigger(writer, available_now, interval).start()
 
@@ -167,8 +160,8 @@ def current_hours(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------ registered queries
 
-def _event_stream(spark, data_dir, max_files=None):
-    return stream_parquet(spark, table_path(data_dir, "ad_events"), LOG_SCHEMA, max_files)
+def _event_stream(spark, data_dir):
+    return stream_parquet(spark, table_path(data_dir, "ad_events"), LOG_SCHEMA)
 
 
 def stream_city_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

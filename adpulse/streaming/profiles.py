@@ -5,11 +5,10 @@ stream-static lookup join.  ``applyInPandasWithState`` keyed by user keeps
 every user's merged tag weights in the checkpointed state store; each
 micro-batch emits the full, sorted profile of the users it touched, and
 those rows replace the users' rows for the date in the profile store.  A
-batch's cost depends on its own users, not on the stream's history.
+batch tags only its own events; storing its profiles rewrites that date.
 """
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -62,11 +61,7 @@ def start_profile_upserts(events: DataFrame, apps: DataFrame, stop_words: DataFr
                           interval: str = "1 minute"):
     """Streams the log into the dated profile store, one upsert per batch."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            upsert_profile_store(batch.sparkSession, batch.withColumn("dt", F.lit(dt)), store_path, dt)
-        finally:
-            batch.unpersist()
+        upsert_profile_store(batch.sparkSession, batch.withColumn("dt", F.lit(dt)), store_path, dt)
 
     writer = (profile_stream(events, apps, stop_words, cache).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int = None) -> DataFrame:
+# Input files of one micro-batch at most, so that a long log arrives in parts.
+MAX_FILES_PER_BATCH = 1000
+
+
+def stream_parquet(spark: SparkSession, path: str, schema, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A file stream over the Parquet table at ``path``: a folder of part
     files, or a single file (then its folder is watched for that name)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.parquet(path).inputFiles()
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        folder = path.rstrip("/").rsplit("/", 1)[0]
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
     return reader.parquet(path)
 
 

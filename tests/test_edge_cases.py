@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import lenient_double, lenient_int
 from adpulse.functions.text import non_blank, split_drop_trailing, utf16_length
-from adpulse.operators.dictionary import dictionary_rejects, fill_app_names, join_app_dictionary, parse_app_dictionary
+from adpulse.operators.dictionary import dictionary_rejects, parse_app_dictionary
 from adpulse.operators.funnel import MEASURES, funnel_report
 from adpulse.operators.geo import filter_bounding_box
 from adpulse.operators.geocode import explode_poi_areas, explode_poi_types, usable_responses
 from adpulse.operators.identity import with_user_key
 from adpulse.operators.taggers import TAGGERS, apply_taggers
 from adpulse.plans.ingest import kept_log_fields, type_log_fields
+from adpulse.plans import reports
 from adpulse.plans.reports import channel_report_of, labelled_report, network_report_of
 from adpulse.functions.labels import DEVICE_TYPE_LABELS
 from adpulse.schema import LOG_COLUMNS, LOG_SCHEMA
@@ -95,8 +96,8 @@ def test_dictionary_fan_out_and_newest_name(spark):
                                   "line_no long, line string")
     apps = parse_app_dictionary(lines)
     ev = events(spark, [dict(appid="app1", appname=" ")])
-    assert sorted(r.appname for r in join_app_dictionary(ev, apps).collect()) == ["New", "Old"]
-    assert fill_app_names(ev, apps, "unknow").first().resolved_name == "New"
+    assert sorted(r.appname for r in reports.app_report_of(ev, apps).collect()) == ["New", "Old"]
+    assert [r.appname for r in reports.channel_report_of(ev, apps).collect()] == ["New"]
     assert [r.line_no for r in dictionary_rejects(lines).collect()] == [3]
 
 
@@ -197,21 +198,17 @@ def test_text_readers(spark, scratch):
     assert resp.count() == 2 and usable_responses(resp).count() == 1
 
 
-def test_flag_label_and_lookup_operators(spark):
-    from adpulse.functions.labels import with_dimension_labels
-    from adpulse.operators.funnel import with_funnel_flags
-    from adpulse.operators.geo import located_events
-    from adpulse.operators.taggers import lookup_business_areas, remove_stop_words
-    ev = events(spark, [dict(requestmode=1, processnode=3, devicetype=2, client=9, networkmannername="未知",
-                             iseffective=1, isbilling=1, iswin=1, winprice=1500.0, long="116.4074", lat="39.9042")])
-    row = with_dimension_labels(with_funnel_flags(ev, "core")).first()
-    assert (row.ad_requests, row.wins, row.spend) == (1, 1, 1500.0)
-    assert (row.device_type, row.os, row.network) == ("平板", "其他", "其他")
+def test_one_event_through_reports_and_taggers(spark):
+    ev = events(spark, [dict(requestmode=1, processnode=3, devicetype=2, client=9, networkmannername="未知", imei="u",
+                             iseffective=1, isbilling=1, iswin=1, winprice=1500.0, long="116.4074", lat="39.9042",
+                             keywords="spam|Spam|fine")])
+    row = reports.location_report_of(ev, "core").first()
+    assert (row.ad_requests, row.wins, row.spend) == (1, 1, 1.5)
+    assert reports.network_report_of(ev, "sql", relabel=True).first()[0] == "其他"
     cache = spark.createDataFrame([("wx4g0b", "North, South,,North")], "geohash string, areas string")
-    assert lookup_business_areas(located_events(ev), cache).first().areas == ["North", " South", "North"]
-    words = spark.createDataFrame([("spam",), ("Spam",), ("ok",)], "word string")
     stop = spark.createDataFrame([("spam",)], "word string")
-    assert sorted(r.word for r in remove_stop_words(words, stop).collect()) == ["Spam", "ok"]
+    tags = apply_taggers(with_user_key(ev), ("keyword", "business_area"), stop_words=stop, cache=cache)
+    assert {r.tag: r.weight for r in tags.collect()} == {"KSpam": 1, "Kfine": 1, "North": 2, " South": 1}
 
 
 def test_line_numbers_follow_file_order_across_splits(spark, scratch):
