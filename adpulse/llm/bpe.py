@@ -26,7 +26,6 @@ from functools import lru_cache
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.llm.batches import map_texts
 from adpulse.llm.vocabularies import Remembered, ship, vocabulary_path
