@@ -1,10 +1,11 @@
 """Licence notices, found with a positional index of rare words.
 
-The index holds the words of known notices with their positions.  For each text
-its rarest indexed words are looked up, by document frequency in the corpus.
-Every place where such a word stands tells where each notice that has the word
-would begin.  Where enough of the words agree on a beginning, and the notice's
-key phrase stands exactly where it should, the notice is there.
+Each known notice has a key phrase, which is indexed by its rarest word, by
+document frequency in the corpus, and that word's position in the notice.  Every
+place where such a word stands in a text tells where the notice would begin.
+Where the key phrase stands exactly where it should and enough of the notice's
+other words do too, the notice is there.  Every notice has its own entry, so a
+text may hold any number of them.
 
 A few phrases count wherever their words stand together.
 """
@@ -34,8 +35,6 @@ NOTICES = (
      "of this software and associated documentation files"),
     ("mpl-2.0", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
-#: Rarest words of a text that are looked up.
-RARE_WORDS = 16
 #: Words that make a notice certain (or all of a shorter one), and the share of
 #: that number that must agree.
 CERTAIN_WORDS = 6
@@ -51,21 +50,16 @@ def _literal(words) -> Column:
     return F.array(*[F.lit(w) for w in words])
 
 
-def _index() -> dict[str, list[tuple[int, int]]]:
-    """Each word's notices and its positions in them."""
-    postings: dict[str, list[tuple[int, int]]] = {}
-    for number, (_, _, wording) in enumerate(NOTICES):
-        for at, word in enumerate(wording.split()):
-            postings.setdefault(word, []).append((number, at))
-    return postings
+def _key_words() -> list[str]:
+    """The words of all key phrases, each once."""
+    return sorted({word for _, phrase, _ in NOTICES for word in phrase.split()})
 
 
 def word_weights(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """The inverse document frequency of every indexed word over all of ``docs``."""
-    words = _literal(_index())
-    present = docs.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(words_of(F.col(text)), words))).alias("word"))
+    """The inverse document frequency of every key phrase's words over all of ``docs``."""
+    present = docs.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(words_of(F.col(text)), _literal(_key_words())))).alias("word"))
     counts = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}
-    return {w: math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in _index()}
+    return {w: math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in _key_words()}
 
 
 def _spaces(text: Column) -> Column:
@@ -87,48 +81,37 @@ def _with_phrases(docs: DataFrame) -> DataFrame:
         .withColumn("base", F.array(*[F.when(F.array_contains("found", p), F.lit(label)) for p, label in PHRASES.items()]))
 
 
-def _agreement(wording: str, phrase: str) -> Column:
-    """How many of the text's rare words stand where one copy of the notice
-    would have them, as a share of ``CERTAIN_WORDS``.
+def _rarest(phrase: str, weights: dict[str, float]) -> str:
+    return max(phrase.split(), key=lambda w: (weights[w], w))
 
-    ``rare`` are the text's rare words and ``places`` is where they stand.
+
+def _agreement(wording: str, phrase: str, rare: str) -> Column:
+    """How many different words of the notice stand where its best copy in the
+    text would have them, as a share of ``CERTAIN_WORDS``.
+
+    ``rare`` is the word that the key phrase is looked up by in ``places``.
     """
-    positions: dict[str, list[int]] = {}
-    for at, word in enumerate(wording.split()):
-        positions.setdefault(word, []).append(at)
-    postings = F.create_map(*[x for w, ats in positions.items() for x in (F.lit(w), F.array(*map(F.lit, ats)))])
-    own, key = _literal(positions), phrase.split()
+    notice, key = wording.split(), phrase.split()
     key_at = f" {wording} ".split(f" {phrase} ")[0].count(" ")
-    starts = F.flatten(F.transform(
-        F.filter("places", lambda place: F.array_contains(own, place["word"])),
-        lambda place: F.transform(F.element_at(postings, place["word"]),
-                                  lambda at: F.struct((place["at"] - at).alias("start"), place["word"].alias("word")))))
-    verified = F.filter(F.array_distinct(starts), lambda s: (s["start"] + key_at >= 0) & (
-        F.slice("words", F.greatest(s["start"] + key_at + 1, F.lit(1)), len(key)) == _literal(key)))
-    # Sorted by beginning, words that agree form runs; the longest run counts.
-    runs = F.aggregate(
-        F.array_sort(verified), F.struct(F.lit(-1).alias("start"), F.lit(0).alias("run"), F.lit(0).alias("best")),
-        lambda now, s: F.struct(
-            s["start"].alias("start"), F.when(s["start"] == now["start"], now["run"] + 1).otherwise(1).alias("run"),
-            F.greatest(now["best"], F.when(s["start"] == now["start"], now["run"] + 1).otherwise(1)).alias("best")),
-        lambda end: end["best"])
-    return F.least(F.lit(1.0), runs / min(CERTAIN_WORDS, len(positions)))
+    begins = F.transform(F.filter("places", lambda place: place["word"] == rare), lambda place: place["at"] - key.index(rare))
+    verified = F.filter(begins, lambda at: (at >= 0) & (F.slice("words", F.greatest(at + 1, F.lit(1)), len(key)) == _literal(key)))
+    agreeing = F.transform(verified, lambda at: F.size(F.array_distinct(
+        F.filter(_literal(notice), lambda word, i: F.get("words", at - key_at + i) == word))))
+    return F.least(F.lit(1.0), F.coalesce(F.array_max(agreeing), F.lit(0)) / min(CERTAIN_WORDS, len(set(notice))))
 
 
 def _with_notices(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Adds ``notices``: label and score of each notice found in ``words``."""
-    ranked = sorted(_index(), key=lambda w: (-weights[w], w))
     keyed = F.lit(False)
     for _, phrase, _ in NOTICES:
         keyed = keyed | F.col("line").contains(f" {phrase} ")
-    # The literal is in order of rarity, and so is its intersection with a text.
-    rare = F.slice(F.array_intersect(_literal(ranked), F.col("words")), 1, RARE_WORDS)
+    rare = _literal(sorted({_rarest(phrase, weights) for _, phrase, _ in NOTICES}))
     places = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                      lambda place: F.array_contains("rare", place["word"]))
-    scores = F.array(*[F.struct(F.lit(label).alias("label"), _agreement(wording, phrase).alias("score"))
+                      lambda place: F.array_contains(rare, place["word"]))
+    scores = F.array(*[F.struct(F.lit(label).alias("label"), _agreement(wording, phrase, _rarest(phrase, weights)).alias("score"))
                        for label, phrase, wording in NOTICES])
-    return docs.withColumn("rare", F.when(keyed, rare)).withColumn("places", F.when(F.col("rare").isNotNull(), places)) \
-        .withColumn("notices", F.when(F.col("rare").isNotNull(), F.filter(scores, lambda n: n["score"] >= AGREEING_SHARE)))
+    return docs.withColumn("places", F.when(keyed, places)) \
+        .withColumn("notices", F.when(F.col("places").isNotNull(), F.filter(scores, lambda n: n["score"] >= AGREEING_SHARE)))
 
 
 def find_licences(docs: DataFrame, weights: dict[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:

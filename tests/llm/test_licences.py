@@ -54,6 +54,20 @@ def test_notices(found):
     assert rows[-2].labels == "cc-by,mit"
 
 
+def test_a_text_keeps_all_its_notices(spark):
+    # Third-party notices made up for the test: every known wording, then all of
+    # them in prose that uses their words too.
+    every = " ".join(f"{wording}. Part {i}:" for i, (_, _, wording) in enumerate(licences.NOTICES))
+    prose = " ".join(sorted({word for _, _, wording in licences.NOTICES for word in wording.split()}))
+    mit = next(wording for _, phrase, wording in licences.NOTICES if phrase == "permission is hereby granted")
+    texts = [every, f"{prose}. {every} {prose}", f"{mit}. Licensed under the Apache License, Version 2.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licences.find_licences(docs, licences.word_weights(docs)).collect())
+    known = {label for label, _, _ in licences.NOTICES}
+    assert [known - set(r.labels.split(",")) for r in rows[:2]] == [set(), set()]
+    assert rows[2].labels == "apache-2.0,mit"
+
+
 def test_empty_table(found):
     _, docs, _ = found
     assert licences.find_licences(docs.limit(0), licences.word_weights(docs.limit(0))).count() == 0
