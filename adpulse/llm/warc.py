@@ -24,7 +24,9 @@ RESPONSE = "record_id string, target_uri string, date string, http_headers strin
 DERIVED = ("record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, "
            "source_digest string, block_digest string, content_length long, header string, block string")
 
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)")
+#: What a page doesn't show.  The head needs no entry: its end tag may be left out,
+#: and all else it can hold has no text.
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|noframes|title(?!\s*/>))(?=[\s/>]).*?(?:</\1\s*>|\Z)")
 BREAK = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|"
                    r"section|table|td|th|tr|ul)\b[^>]*>")
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")

@@ -36,6 +36,14 @@ def responses(spark):
     return spark.createDataFrame(rows, warc.RESPONSE).withColumn("block", F.lit(0))
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>x</title><body><p>text", "<html><head><meta charset=utf-8><title>x</title><p>text</html>",
+    "<title>x</title><p>text", "<head><title>x</title><script>'</head>'</script><style>p{}</style></head><body>text",
+    "<head><noframes>old</noframes><link href=a></head><svg><title/></svg><title-bar>text</title-bar>"])
+def test_text_after_a_head_with_or_without_end_tag(page):
+    assert warc.plain_text(page) == "text"
+
+
 def test_records_refer_to_their_source(responses, scratch):
     records = warc.build_derivatives(responses)
     rows = {(r.refers_to, r.warc_type): r for r in records.collect()}
