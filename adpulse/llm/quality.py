@@ -9,8 +9,14 @@ measures
 - the share of tokens that are single bytes, since no piece fits, and
 - the entropy of the tokens, in bits per token.
 
-Each language has bands for these measures.  Texts outside them are rejected,
+Each script has bands for these measures.  Texts outside them are rejected,
 and so are very short texts and those that repeat themselves.
+
+Text that was decoded wrongly ends up as accented Latin letters, as rare
+characters or as unlikely rows of letters, which all take more tokens than words
+do.  Of some alphabets the vocabulary knows hardly more than single letters:
+Greek, Hebrew, Arabic and Georgian.  There, words can't be told from random
+letters of the same alphabet.
 """
 
 from collections import Counter
@@ -38,7 +44,8 @@ class Band(NamedTuple):
 
     Short texts can't use many tokens, so the least entropy is given for
     texts of 100 tokens and rises by ``entropy_step`` with each doubling, up
-    to texts of 1,000 tokens.  Shorter texts pass.
+    to texts of 1,000 tokens.  Shorter texts pass.  ``most_byte_entropy`` is for
+    the single bytes alone, where they are over half of the tokens.
     """
 
     least_fertility: float
@@ -46,11 +53,41 @@ class Band(NamedTuple):
     most_byte_share: float
     least_entropy: float
     entropy_step: float
-
-
-#: Bands by script.  Few pieces of a mostly Latin vocabulary fit other scripts,
-#: where characters often take up to four single bytes.
-BANDS = {"latin": Band(1.25, 8.0, 0.10, 5.2, 0.3), "other": Band(0.24, 4.0, 1.0, 3.0, 0.0)}
+    most_byte_entropy: float = np.inf
+
+
+#: Bands by script, set from program translations into 40 languages.  They leave
+#: room for languages whose special letters the vocabulary lacks.  No piece fits
+#: the scripts under ``other``, so their characters fall apart into up to four
+#: bytes.  One script has few different ones, and random characters have many.
+BANDS = {
+    "latin": Band(1.25, 8.0, 0.10, 5.2, 0.3),
+    "cyrillic": Band(1.12, 8.0, 0.35, 4.4, 0.3),
+    "greek": Band(0.70, 4.0, 0.35, 4.0, 0.1),
+    "armenian": Band(0.70, 4.0, 0.40, 4.0, 0.1),
+    "hebrew": Band(0.70, 4.0, 0.35, 3.5, 0.2),
+    "arabic": Band(0.62, 4.0, 0.35, 3.6, 0.2),
+    "devanagari": Band(0.65, 4.0, 0.35, 4.0, 0.1),
+    "bengali": Band(0.52, 4.0, 0.58, 4.0, 0.1),
+    "thai": Band(0.82, 4.0, 0.25, 4.4, 0.1),
+    "georgian": Band(0.75, 4.0, 0.30, 3.8, 0.1),
+    "hangul": Band(0.50, 4.0, 0.50, 4.5, 0.3),
+    "cjk": Band(0.60, 4.0, 0.50, 4.4, 0.4),
+    "other": Band(0.24, 4.0, 1.0, 3.0, 0.0, 4.7),
+}
+#: Where the characters of a script begin; each range ends where the next begins.
+RANGES = (
+    (0x0, "latin"), (0x250, "other"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armenian"), (0x590, "hebrew"),
+    (0x600, "arabic"), (0x700, "other"), (0x750, "arabic"), (0x780, "other"), (0x8A0, "arabic"), (0x900, "devanagari"),
+    (0x980, "bengali"), (0xA00, "other"), (0xE00, "thai"), (0xE80, "other"), (0x10A0, "georgian"), (0x1100, "hangul"),
+    (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x2E80, "cjk"), (0x3130, "hangul"),
+    (0x3190, "cjk"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "cjk"), (0xFB00, "other"),
+    (0xFB1D, "hebrew"), (0xFB50, "arabic"), (0xFE00, "other"), (0xFE70, "arabic"), (0xFF00, "cjk"), (0xFFF0, "other"),
+    (0x20000, "cjk"), (0x32000, "other"),
+)
+RANGE_STARTS = np.array([start for start, _ in RANGES], "<u4")
+SCRIPTS = sorted({script for _, script in RANGES})
+RANGE_SCRIPTS = np.array([SCRIPTS.index(script) for _, script in RANGES])
 
 
 class Measures(NamedTuple):
@@ -70,11 +107,13 @@ class Fit(NamedTuple):
     byte_share: float
     entropy: float
     n_tokens: int
+    byte_entropy: float  # 0 unless most tokens are single bytes
 
     def within(self, band: Band) -> bool:
         least = band.least_entropy + band.entropy_step * np.log2(min(self.n_tokens, 1000) / 100)
         return (band.least_fertility <= self.fertility <= band.most_fertility
-                and self.byte_share <= band.most_byte_share and (self.n_tokens < 100 or self.entropy >= least))
+                and self.byte_share <= band.most_byte_share and (self.n_tokens < 100 or self.entropy >= least)
+                and self.byte_entropy <= band.most_byte_entropy)
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
@@ -98,6 +137,12 @@ def measure(text: bytes, words: list[bytes]) -> Measures:
                     len(lines) - len(set(lines)), repeated_words(words))
 
 
+def entropy(counts: np.ndarray) -> float:
+    """In bits, of tokens that occur ``counts`` times."""
+    share = counts[counts > 0] / counts.sum()
+    return float(-(share * np.log2(share)).sum())
+
+
 class Vocabulary:
     """A SentencePiece vocabulary with byte fallback."""
 
@@ -109,8 +154,9 @@ class Vocabulary:
     def fit(self, words: list[bytes], word_chars: int) -> Fit:
         ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
         counts = np.bincount(ids)
-        share = counts[counts > 0] / len(ids)
-        return Fit(word_chars / len(ids), float(self.is_byte[ids].mean()), float(-(share * np.log2(share)).sum()), len(ids))
+        byte_share = float(self.is_byte[ids].mean())
+        byte_entropy = entropy(counts[self.is_byte[:len(counts)]]) if byte_share > 0.5 else 0.0
+        return Fit(word_chars / len(ids), byte_share, entropy(counts), len(ids), byte_entropy)
 
 
 @lru_cache(maxsize=2)
@@ -120,8 +166,13 @@ def loaded(content: bytes) -> Vocabulary:
 
 
 def script_of(text: bytes) -> str:
-    """``latin`` if at least half of the text's bytes are ASCII."""
-    return "latin" if 2 * len(text.translate(None, bytes(range(0x80, 0x100)))) >= len(text) else "other"
+    """``latin`` if at least half of the text's bytes are ASCII, otherwise the
+    script that most of the other characters belong to."""
+    beyond = text.translate(None, bytes(range(0x80)))
+    if 2 * len(beyond) <= len(text):
+        return "latin"
+    chars = np.frombuffer(beyond.decode().encode("utf-32-le"), "<u4")
+    return SCRIPTS[np.bincount(RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, chars, "right") - 1]).argmax()]
 
 
 def judge(text: bytes | None, vocabulary: Vocabulary, bands: dict[str, Band]) -> tuple[Measures, Fit | None, bool]:
