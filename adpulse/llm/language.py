@@ -117,15 +117,22 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 20, 200), key=loss))
 
 
+def sample_rows(rows: DataFrame, sizes: dict[str, int], sample_texts: int) -> DataFrame:
+    """About ``sample_texts`` of the ``sizes`` rows of each language.  The key is
+    hashed with the text, so copies of a text are chosen one by one."""
+    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_texts / n))]), F.col("lang"))
+    return rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang",
-                         sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
+                         sample_texts: int = SAMPLE_TEXTS, key: str = "doc_id") -> LanguageModel:
     """A model of the languages in ``labelled``.  Rows without a language or a
     letter teach nothing; without any others the model answers ``und``.
 
-    About ``sample_texts`` texts of each language, chosen by a hash of the text,
+    About ``sample_texts`` texts of each language, chosen by a hash of key and text,
     fit the classifier; every fifth of them is held back for the temperature.
     """
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang")) \
+    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang"), F.col(key).alias("key")) \
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["n"] for r in labelled.where(F.col(language).isNotNull())
              .groupBy(F.col(language).cast("string").alias("lang")).agg(F.count("*").alias("n")).collect()}
@@ -134,10 +141,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", language: str
     languages = sorted(sizes)
     total, counts = document_frequencies(rows.select("text"))
     idf = np.log((1 + total) / (1 + counts)) + 1
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_texts / n))]), F.col("lang"))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
     samples, scale = [], 10.0
-    for row in rows.where(chosen).toLocalIterator():
+    for row in sample_rows(rows, sizes, sample_texts).toLocalIterator():
         slots, times = np.unique(ngram_slots(row["text"]), return_counts=True)
         values = times / times.sum() * idf[slots] * scale
         samples.append((np.append(slots, 1 << SLOT_BITS).astype(np.int32), np.append(values, 1.0).astype(np.float32),

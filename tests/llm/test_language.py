@@ -31,6 +31,12 @@ def test_unseen_texts_and_calibration(texts):
     assert found.score.between(0, 1).all()
 
 
+def test_copies_are_sampled_one_by_one(spark):
+    for text in ("one text", "another text", "a third"):
+        rows = spark.range(3000).select(F.col("id").alias("key"), F.lit(text).alias("text"), F.lit("en").alias("lang"))
+        assert 200 < language.sample_rows(rows, {"en": 3000}, 300).count() < 400
+
+
 def test_odd_texts(spark, texts):
     model = language.train_language_model(texts.union(spark.createDataFrame([(1, None, "en"), (2, "a", None)], texts.schema)))
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 _ !"), (4, "x"), (5, "der und " * 20_000)], "doc_id long, text string")
