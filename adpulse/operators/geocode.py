@@ -21,9 +21,17 @@ def _object(text: Column) -> Column:
 
 
 def _whole_object(text: Column) -> Column:
-    """The same, if ``text`` is one JSON object and nothing else."""
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LIST, {"allowSingleQuotes": "false"})
-    return F.when((F.size(parts) == 1) & F.ltrim(text).startswith("{"), _object(text))
+    """The same, if ``text`` is one JSON object and nothing else.
+
+    The parser ignores what follows a finished value, so the text is read as part
+    of a list.  A text that closes the list itself gives lists of the same length
+    with and without a further element.
+    """
+    def length(*after):
+        listed = F.concat(F.lit("["), text, *[F.lit(a) for a in after], F.lit("]"))
+        return F.size(F.from_json(listed, _LIST, {"allowSingleQuotes": "false"}))
+
+    return F.when(F.ltrim(text).startswith("{") & (length() == 1) & (length(",0") == 2), _object(text))
 
 
 def _is(kind: str, text: Column, path: str) -> Column:
@@ -34,6 +42,16 @@ def _is(kind: str, text: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(True))
 
 
+# A JSON string whose content may itself look like an object.  Only text with a
+# match needs the slower test of value types.
+_QUOTED_OBJECT = r'"\s*[{\\]'
+
+
+def _is_object(text: Column, value: Column) -> Column:
+    """``value`` where ``text`` quotes something like an object, else true."""
+    return F.when(text.rlike(_QUOTED_OBJECT), value).otherwise(True)
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``outcome`` and ``regeocode`` (the answer's object as a map).
 
@@ -45,7 +63,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     status = top.getItem("status").try_cast("double")
     rg = F.col("regeocode")
     with_parts = responses.withColumn("_top", _whole_object(F.col("body"))) \
-        .withColumn("regeocode", F.when(_is("OBJECT", F.col("body"), "$.regeocode"), _object(top.getItem("regeocode"))))
+        .withColumn("regeocode", F.when(
+            _is_object(F.col("body"), _is("OBJECT", F.col("body"), "$.regeocode")), _object(top.getItem("regeocode"))))
     return with_parts.withColumn(
         "outcome",
         F.when(top.isNull(), F.lit("unparsable"))
@@ -55,9 +74,21 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ).drop("_top")
 
 
+def _exploded(rows: DataFrame, items: Column, name: str, keep=()) -> DataFrame:
+    """One row per non-NULL item, with the columns of ``keep``.
+
+    A filter on the generated column can't move below the generator, as one on
+    the parsed values could.  There it would parse every text again.
+    """
+    return rows.select(*keep, F.explode_outer(items).alias(name)).where(F.col(name).isNotNull())
+
+
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Only the answers classed usable, with their ``regeocode`` map."""
-    return classify_responses(responses).where(F.col("outcome") == "usable")
+    classified = classify_responses(responses)
+    usable = F.when(F.col("outcome") == "usable", F.array("regeocode"))
+    keep = [c for c in classified.columns if c not in ("outcome", "regeocode")]
+    return _exploded(classified.withColumn("_usable", usable), F.col("_usable"), "regeocode", keep)
 
 
 def _objects(list_text: Column) -> Column:
@@ -66,7 +97,8 @@ def _objects(list_text: Column) -> Column:
     kinds = F.try_parse_json(list_text).try_cast("array<variant>")
     elems = F.transform(texts, lambda text, at: F.struct(
         text.alias("text"),
-        F.when(F.coalesce(F.schema_of_variant(F.get(kinds, at)).startswith("OBJECT"), F.lit(True)), _object(text)).alias("map")))
+        F.when(_is_object(list_text, F.coalesce(F.schema_of_variant(F.get(kinds, at)).startswith("OBJECT"), F.lit(True))),
+               _object(text)).alias("map")))
     return F.filter(elems, lambda e: e["map"].isNotNull())
 
 
@@ -81,8 +113,8 @@ def extract_business_areas(usable: DataFrame) -> DataFrame:
 
 def poi_objects(usable: DataFrame) -> DataFrame:
     """One row per POI object of ``regeocode.pois`` as ``poi`` (a map)."""
-    return usable.select("response_id", F.explode(_objects(F.col("regeocode").getItem("pois"))).alias("poi")) \
-        .select("response_id", "poi.map").withColumnRenamed("map", "poi")
+    objects = F.transform(_objects(F.col("regeocode").getItem("pois")), lambda e: e["map"])
+    return _exploded(usable, objects, "poi", ["response_id"])
 
 
 def explode_poi_areas(usable: DataFrame) -> DataFrame:
@@ -94,5 +126,4 @@ def explode_poi_areas(usable: DataFrame) -> DataFrame:
 def explode_poi_types(usable: DataFrame) -> DataFrame:
     """``poi_type`` per piece of each POI's ``type``, split at ``;`` with
     trailing empty pieces dropped; POIs without a type give nothing."""
-    typed = poi_objects(usable).where(F.col("poi").getItem("type").isNotNull())
-    return typed.select(F.explode(split_drop_trailing(F.col("poi").getItem("type"), ";")).alias("poi_type"))
+    return _exploded(poi_objects(usable), split_drop_trailing(F.col("poi").getItem("type"), ";"), "poi_type")
