@@ -19,6 +19,12 @@ import sys
 from pyspark.sql import SparkSession
 
 
+def _function(path: str):
+    """The function that ``package.module.function`` names."""
+    module, _, name = path.rpartition(".")
+    return getattr(importlib.import_module(module), name)
+
+
 def _jdbc(args) -> dict:
     props = {}
     for key in ("user", "password", "driver"):
@@ -64,6 +70,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("store")
     p.add_argument("--dictionary", required=True)
     p.add_argument("--cache", required=True)
+    p.add_argument("--tagger", action="append", default=[], metavar="MODULE.FUNCTION",
+                   help="a further tagger: a function of the session that returns it; may be repeated")
     p = sub.add_parser("ad-slot-profiles", help="upsert ad-slot-only profiles for a date")
     p.add_argument("events")
     p.add_argument("dt")
@@ -100,6 +108,7 @@ def main(argv=None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName("adpulse-" + args.command).getOrCreate()
     from adpulse.operators.funnel import MEASURE_HEADINGS
+    from adpulse.operators.taggers import TAGGERS
     from adpulse.plans import jobs
     from adpulse.plans.ingest import ingest_log
     from adpulse.sources.text import read_app_dictionary_lines, read_geocode_responses, read_lookup
@@ -120,7 +129,9 @@ def main(argv=None) -> int:
     elif cmd == "city-counts-json":
         jobs.export_city_counts_json(spark, spark.read.parquet(args.events), args.out)
     elif cmd == "profiles":
-        jobs.run_user_profiles(spark, args.events, args.stop_words, args.dt, args.store, args.dictionary, args.cache)
+        added = [_function(name)(spark) for name in args.tagger]
+        jobs.run_user_profiles(spark, args.events, args.stop_words, args.dt, args.store, args.dictionary, args.cache,
+                               taggers=(*TAGGERS, *added))
     elif cmd == "ad-slot-profiles":
         jobs.run_ad_slot_profiles(spark, args.events, args.dt, args.store)
     elif cmd == "publish-dictionary":
@@ -135,11 +146,10 @@ def main(argv=None) -> int:
         jobs.run_daily_profiles(spark, args.logs, args.dictionary, args.stop_words, args.answers, args.dt,
                                 args.cache, args.store, args.quarantine)
     elif cmd == "refresh-area-cache":
-        jobs.run_refresh_area_cache(spark, args.events, args.cache, read_lookup(spark, args.responses, read_geocode_responses))
+        jobs.run_refresh_area_cache(spark, args.events, args.cache,
+                                    jobs.located_answers(read_lookup(spark, args.responses, read_geocode_responses)))
     elif cmd == "query":
-        module, _, name = args.function.rpartition(".")
-        fn = getattr(importlib.import_module("adpulse.plans." + module), name)
-        fn(spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
+        _function("adpulse.plans." + args.function)(spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

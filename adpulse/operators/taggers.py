@@ -1,20 +1,26 @@
-"""The seven taggers that turn events into weighted user tags.
+"""Taggers turn events into weighted user tags.
 
 A tagger maps one event to zero or more tags of weight 1; a user's weight
 for a tag is the number of times the tag was emitted over the user's events.
+Seven taggers are built in and go by their names in ``TAGGERS``.  Any other one
+is a :class:`Tagger`, with or without a lookup table of its own, and runs beside
+them wherever a list of taggers is taken.
 
 Each event becomes an array of *atoms*: finished tags (ad slot, channel,
-device, region and app tags whose name is in the log), and three kinds that
-still need a lookup: ``app`` (an app ID whose log name is missing), ``kw`` (a
-keyword piece to check against the stop words) and ``cell`` (a grid cell to
-look up in the area cache).  The taggers run as two passes over the log, one
-for finished tags and one for lookup atoms; each pass explodes its atoms
-once and counts them per (user, atom) with a partial aggregate before the
-shuffle, so hot users and hot apps only send one partial row per task.  The
-lookup atoms then meet one combined lookup table in a single join, never the
-raw events.
+device, region and app tags whose name is in the log), and kinds that still
+need a lookup: ``app`` (an app ID whose log name is missing), ``kw`` (a
+keyword piece to check against the stop words), ``cell`` (a grid cell to look
+up in the area cache), and one kind per added tagger that has a lookup table.
+The taggers run as two passes over the log, one for finished tags and one for
+lookup atoms; each pass explodes its atoms once and counts them per (user,
+atom) with a partial aggregate before the shuffle, so hot users and hot apps
+only send one partial row per task.  The lookup atoms then meet one combined
+lookup table in a single join, never the raw events.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +31,7 @@ from adpulse.functions.labels import (
 from adpulse.functions.text import non_blank, utf16_length
 from adpulse.operators.dictionary import latest_names, missing_app_name
 from adpulse.operators.geo import cache_area_lists, in_box, with_cell, with_coordinates
+from adpulse.schema import USER_KEY_COLUMNS
 
 TAGGERS = ("ad_slot", "app", "channel", "device", "keyword", "region", "business_area")
 
@@ -36,13 +43,63 @@ MISSING_APP_TAG_NAME = "null"
 TAGGER_COLUMNS = ["adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid", "client",
                   "networkmannerid", "ispid", "provincename", "cityname", "keywords", "long", "lat"]
 
-LOOKUP_KINDS = ("app", "kw", "cell")
-# Taggers that emit at least some finished tags (no lookup needed).
+# Built-in taggers that emit at least some finished tags (no lookup needed), and
+# those that need a table.
 FINISHED_TAGGERS = ("ad_slot", "app", "channel", "device", "region")
+LOOKUP_TAGGERS = ("app", "keyword", "business_area")
 
 _ATOM = "struct<kind:string,a:string>"
 
 
+@dataclass(frozen=True, eq=False)
+class Tagger:
+    """A tagger defined outside the library.
+
+    ``values`` gets the log columns named in ``columns``, as Column arguments in
+    that order, and returns an ``array<string>`` Column; NULL elements and a NULL
+    array count as nothing.  Without ``lookup`` the values are the event's tags.
+    With it they are keys of that table: every row of ``lookup`` (columns ``key``
+    and ``tag``, both text) whose key equals a value exactly emits its tag, and a
+    value without a row emits nothing.  A key that many rows share emits them all.
+
+        Tagger("hour", ("requestdate",), lambda t: F.array(F.concat(F.lit("H"), t.substr(12, 2))))
+    """
+
+    name: str
+    columns: tuple[str, ...]
+    values: Callable[..., Column]
+    lookup: DataFrame = None
+
+    def __post_init__(self):
+        if self.name in (*TAGGERS, "tag", "kw", "cell"):
+            raise ValueError("a built-in tagger has the name {0}".format(self.name))
+
+    @property
+    def kind(self) -> str:
+        """The kind of its atoms."""
+        return "tag" if self.lookup is None else self.name
+
+    def atoms(self) -> Column:
+        """An array of one atom per value."""
+        found = F.filter(self.values(*[F.col(c) for c in self.columns]).cast("array<string>"), lambda v: v.isNotNull())
+        return F.coalesce(F.transform(found, lambda v: _atom(self.kind, v)[1]), F.array().cast("array<" + _ATOM + ">"))
+
+
+def added_taggers(taggers) -> list:
+    """The taggers among ``taggers`` that are not built in."""
+    added = [t for t in taggers if isinstance(t, Tagger)]
+    unknown = [t for t in taggers if not isinstance(t, Tagger) and t not in TAGGERS]
+    if unknown or len({t.name for t in added}) < len(added):
+        raise ValueError("unknown or repeated taggers: {0}".format(unknown or [t.name for t in added]))
+    return added
+
+
+def columns_read(taggers=TAGGERS) -> list:
+    """The log columns that ``taggers`` read, besides the device-ID columns."""
+    names = dict.fromkeys(TAGGER_COLUMNS + [c for t in added_taggers(taggers) for c in t.columns])
+    return [name for name in names if name not in USER_KEY_COLUMNS]
+
+
 def _atom(kind: str, value: Column, when: Column = None) -> tuple:
     """``(kind, atom)``: the atom struct, NULL where ``when`` is false."""
     s = F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("a"))
@@ -112,45 +169,44 @@ def with_located_cell(events: DataFrame) -> DataFrame:
     return with_cell(with_coordinates(events), where=in_box())
 
 
-def event_atoms(taggers=TAGGERS, kinds=None) -> Column:
-    """The array of atoms one event emits for the chosen taggers, keeping
-    only atoms of ``kinds`` (all kinds when None)."""
-    singles = []
-    for name in taggers:
-        singles += {
-            "ad_slot": ad_slot_atoms, "app": app_atoms, "channel": channel_atoms,
-            "device": device_atoms, "region": region_atoms, "business_area": cell_atoms,
-            "keyword": lambda: [],
-        }[name]()
-    chosen = [atom for kind, atom in singles if kinds is None or kind in kinds]
-    arrays = [F.array(*chosen).cast("array<" + _ATOM + ">")] if chosen else []
-    if "keyword" in taggers and (kinds is None or "kw" in kinds):
+def event_atoms(taggers=TAGGERS, finished: bool = None) -> Column:
+    """The array of atoms one event emits for the chosen taggers: only finished
+    tags, only lookup atoms (``finished=False``), or all of them (None)."""
+    def wanted(kind):
+        return finished is None or finished == (kind == "tag")
+
+    makers = {"ad_slot": ad_slot_atoms, "app": app_atoms, "channel": channel_atoms,
+              "device": device_atoms, "region": region_atoms, "business_area": cell_atoms}
+    added = added_taggers(taggers)
+    chosen = [atom for name, make in makers.items() if name in taggers for kind, atom in make() if wanted(kind)]
+    arrays = [F.array(*chosen).cast("array<" + _ATOM + ">")]
+    if "keyword" in taggers and wanted("kw"):
         arrays.append(keyword_atoms())
-    if not arrays:
-        return F.array().cast("array<" + _ATOM + ">")
+    arrays += [tagger.atoms() for tagger in added if wanted(tagger.kind)]
     combined = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     return F.filter(combined, lambda x: x.isNotNull())
 
 
-def _needs_coordinates(taggers, kinds=None) -> bool:
-    return "business_area" in taggers and (kinds is None or "cell" in kinds)
+def atom_rows(keyed_events: DataFrame, taggers=TAGGERS, finished: bool = None) -> DataFrame:
+    """``(user_key, kind, a)``: one row per atom of every event."""
+    located = "business_area" in taggers and not finished
+    events = with_located_cell(keyed_events) if located else keyed_events
+    return events.select("user_key", F.explode(event_atoms(taggers, finished)).alias("atom")) \
+        .select("user_key", "atom.kind", "atom.a")
 
 
-def atom_counts(keyed_events: DataFrame, taggers=TAGGERS, kinds=None) -> DataFrame:
-    """``(user_key, kind, a, n)``: how often each user emitted each atom of
-    ``kinds``, counted map-side before the shuffle."""
-    ev = with_located_cell(keyed_events) if _needs_coordinates(taggers, kinds) else keyed_events
-    return (
-        ev.select("user_key", F.explode(event_atoms(taggers, kinds)).alias("atom"))
-        .groupBy("user_key", F.col("atom.kind").alias("kind"), F.col("atom.a").alias("a"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def atom_counts(keyed_events: DataFrame, taggers=TAGGERS, finished: bool = None) -> DataFrame:
+    """``(user_key, kind, a, n)``: how often each user emitted each atom,
+    counted map-side before the shuffle."""
+    return atom_rows(keyed_events, taggers, finished).groupBy("user_key", "kind", "a").agg(F.count(F.lit(1)).alias("n"))
 
 
-def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: DataFrame = None) -> DataFrame:
+def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: DataFrame = None,
+                 added=()) -> DataFrame:
     """One table answering every lookup atom, keyed by ``(kind, a)``: the
-    newest dictionary name of each app ID, a marker for each stop word, and
-    one row per name occurrence of each cache entry."""
+    newest dictionary name of each app ID, a marker for each stop word, one row
+    per name occurrence of each cache entry, and the rows of the ``added``
+    taggers' own tables."""
     parts = []
     if apps is not None:
         parts.append(latest_names(apps).select(
@@ -162,6 +218,9 @@ def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: Da
     if cache is not None:
         parts.append(cache_area_lists(cache).select(
             F.lit("cell").alias("kind"), F.col("geohash").alias("a"), F.explode("names").alias("value")))
+    parts += [tagger.lookup.select(F.lit(tagger.kind).alias("kind"), F.col("key").cast("string").alias("a"),
+                                   F.col("tag").cast("string").alias("value"))
+              for tagger in added if tagger.lookup is not None]
     table = parts[0]
     for part in parts[1:]:
         table = table.unionByName(part)
@@ -176,8 +235,9 @@ def resolved_tag(include_finished: bool = False) -> Column:
     cases = [
         (F.col("kind") == "app",
          F.concat(F.lit("APP"), F.coalesce(F.col("value"), F.lit(MISSING_APP_TAG_NAME)))),
-        ((F.col("kind") == "kw") & ~hit, F.concat(F.lit("K"), F.col("a"))),
-        (F.col("kind") == "cell", F.col("value")),
+        (F.col("kind") == "kw", F.when(~hit, F.concat(F.lit("K"), F.col("a")))),
+        # Cells and the kinds of added taggers: the table's value is the tag.
+        (F.col("kind") != "tag", F.col("value")),
     ]
     for cond, value in cases:
         tag = F.when(cond, value) if tag is None else tag.when(cond, value)
@@ -188,8 +248,8 @@ def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",),
                   include_finished: bool = False) -> DataFrame:
     """Turns lookup atoms into ``(*key_cols, tag, weight)`` rows with one
     left join: ``app`` atoms take the dictionary name (APPnull without one),
-    ``kw`` atoms survive only when they match no stop word, and ``cell``
-    atoms emit one tag per name of their cell's cache entry.  With
+    ``kw`` atoms survive only when they match no stop word, and all others
+    emit one tag per row they match.  With
     ``include_finished`` finished ``tag`` atoms pass through the same join
     unchanged (used on bounded micro-batches)."""
     joined = atoms.join(lookups, ["kind", "a"], "left")
@@ -198,11 +258,6 @@ def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",),
         F.col("tag").isNotNull())
 
 
-def final_tags(atoms: DataFrame, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
-    """Finished-tag atoms as ``(*key_cols, tag, weight)`` rows."""
-    return atoms.select(*key_cols, F.col("a").alias("tag"), F.col(count_col).alias("weight"))
-
-
 def merge_weights(tags: DataFrame, keys=("user_key", "tag")) -> DataFrame:
     """Sums the weights of equal (user, tag) pairs."""
     return tags.groupBy(*keys).agg(F.sum("weight").cast("long").alias("weight"))
@@ -212,28 +267,29 @@ def apply_taggers(keyed_events: DataFrame, taggers=TAGGERS, apps: DataFrame = No
                   stop_words: DataFrame = None, cache: DataFrame = None, by_user: bool = False) -> DataFrame:
     """Runs the chosen taggers and returns merged ``(user_key, tag, weight)``.
 
-    Taggers that need a lookup table require it: ``app`` the parsed app
+    ``taggers`` holds names of built-in taggers and :class:`Tagger` objects.
+    Built-in taggers that need a lookup table require it: ``app`` the parsed app
     dictionary, ``keyword`` the stop words, ``business_area`` the area cache.
-    Finished tags and lookup atoms are two separately aggregated passes; only
-    the second meets the (combined) lookup table.  With ``by_user`` the
-    merged rows come out hash-partitioned by ``user_key`` alone, so a later
-    per-user step (profile encoding) needs no second shuffle.
+    Finished tags and lookup atoms are two passes; only the second meets the
+    (combined) lookup table.  With ``by_user`` the merged rows come out
+    hash-partitioned by ``user_key`` alone, so a later per-user step (profile
+    encoding) needs no second shuffle.
     """
     needs = {"app": apps, "keyword": stop_words, "business_area": cache}
     for name, table in needs.items():
         if name in taggers and table is None:
             raise ValueError("tagger {0} needs its lookup table".format(name))
-    tags = None
-    if any(name in FINISHED_TAGGERS for name in taggers):
-        tags = final_tags(atom_counts(keyed_events, taggers, kinds=("tag",)))
-    if any(name in taggers for name in needs):
-        lookups = lookup_table(
-            apps if "app" in taggers else None,
-            stop_words if "keyword" in taggers else None,
-            cache if "business_area" in taggers else None,
-        )
-        resolved = resolve_atoms(atom_counts(keyed_events, taggers, kinds=LOOKUP_KINDS), lookups)
-        tags = resolved if tags is None else tags.unionByName(resolved)
+    added = added_taggers(taggers)
+    passes = []
+    if any(name in FINISHED_TAGGERS for name in taggers) or any(t.kind == "tag" for t in added):
+        # The merge below counts them map-side, unless rows are dealt out by user before.
+        counted = (atom_counts(keyed_events, taggers, finished=True) if by_user
+                   else atom_rows(keyed_events, taggers, finished=True).withColumn("n", F.lit(1).cast("long")))
+        passes.append(counted.select("user_key", F.col("a").alias("tag"), F.col("n").alias("weight")))
+    if any(name in LOOKUP_TAGGERS for name in taggers) or any(t.kind != "tag" for t in added):
+        lookups = lookup_table(*[table if name in taggers else None for name, table in needs.items()], added)
+        passes.append(resolve_atoms(atom_counts(keyed_events, taggers, finished=False), lookups))
+    tags = passes[0] if len(passes) == 1 else passes[0].unionByName(passes[1])
     if by_user:
         tags = tags.repartition("user_key")
     return merge_weights(tags)

@@ -141,6 +141,14 @@ def run_ad_slot_profiles(spark: SparkSession, events_path: str, dt: str, store_p
     upsert_profile_store(spark, encode_profiles(weights, dt), store_path, dt)
 
 
+def located_answers(responses: DataFrame) -> DataFrame:
+    """``responses``, if they can answer for cells: stored answers of which none
+    names its cell are refused instead of finding no area in silence."""
+    if responses.where(F.col("geohash").isNotNull()).isEmpty() and not responses.isEmpty():
+        raise ValueError("none of the stored answers names the grid cell it was requested for")
+    return responses
+
+
 def run_refresh_area_cache(spark: SparkSession, events_path: str, cache_path: str,
                            responses: DataFrame, resolver=None) -> DataFrame:
     """Requests every uncached cell once and writes the refreshed cache.
@@ -185,13 +193,14 @@ def service_resolver(fetch, parallel_calls: int = 64):
 
 def build_daily_profiles(spark: SparkSession, log_lines: DataFrame, dictionary_lines: DataFrame,
                          stop_words: DataFrame, responses: DataFrame, dt: str, cache_path: str,
-                         store_path: str, quarantine_path: str) -> None:
+                         store_path: str, quarantine_path: str, resolver=None, taggers=TAGGERS) -> None:
     """One day's profile build, from raw lines to the stored profiles of ``dt``.
 
     Log lines with too few fields and unusable dictionary lines are set aside
     in tables below ``quarantine_path``.  The area cache is refreshed for the
-    day's events before they are tagged.  A line delivered twice counts once,
-    and a repeated run changes nothing.
+    day's events before they are tagged, from the stored ``responses`` or through
+    ``resolver`` (see :func:`run_refresh_area_cache`).  A line delivered twice
+    counts once, and a repeated run changes nothing.
     """
     append_new_rows(spark, short_log_lines(log_lines), quarantine_path + "/log_lines", ["file_name", "line_no"])
     append_new_rows(spark, dictionary_rejects(dictionary_lines), quarantine_path + "/dictionary_lines",
@@ -200,22 +209,24 @@ def build_daily_profiles(spark: SparkSession, log_lines: DataFrame, dictionary_l
     events_path = fresh_dir(spark, "daily-events")
     once = log_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
     type_log_fields(kept_log_fields(once)).write.parquet(events_path)
-    cache = run_refresh_area_cache(spark, events_path, cache_path, responses)
-    weights = apply_taggers(with_user_key(read_events(spark, events_path)), apps=parse_app_dictionary(dictionary_lines),
+    cache = run_refresh_area_cache(spark, events_path, cache_path, responses, resolver)
+    weights = apply_taggers(with_user_key(read_events(spark, events_path)), taggers, apps=parse_app_dictionary(dictionary_lines),
                             stop_words=stop_words, cache=cache, by_user=True)
     upsert_profile_store(spark, encode_profiles(weights, dt), store_path, dt)
 
 
 def run_daily_profiles(spark: SparkSession, log_path: str, dictionary_path: str, stop_words_path: str,
                        responses_path: str, dt: str, cache_path: str, store_path: str,
-                       quarantine_path: str) -> None:
+                       quarantine_path: str, resolver=None, taggers=TAGGERS) -> None:
     """:func:`build_daily_profiles` over text files: the day's logs, the app
-    dictionary, the stop words and the geocoding answers (or their tables)."""
+    dictionary, the stop words and the geocoding answers (or their tables).  With a
+    ``resolver`` no stored answers are read and their path may be None."""
+    responses = None if resolver else located_answers(read_lookup(spark, responses_path, read_geocode_responses))
     build_daily_profiles(
         spark, read_lookup(spark, log_path, read_lines),
         read_lookup(spark, dictionary_path, read_app_dictionary_lines),
         read_lookup(spark, stop_words_path, read_stop_words),
-        read_lookup(spark, responses_path, read_geocode_responses), dt, cache_path, store_path, quarantine_path)
+        responses, dt, cache_path, store_path, quarantine_path, resolver, taggers)
 
 
 def daily_profile_run(spark: SparkSession, data_dir: str, dt: str = DEFAULT_PROFILE_DATE) -> DataFrame:

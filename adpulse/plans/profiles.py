@@ -7,7 +7,7 @@ from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.operators.identity import with_user_key
 from adpulse.operators.profiles import encode_profiles, upsert_profiles
 from adpulse.operators.taggers import (
-    LOOKUP_KINDS, TAGGERS, apply_taggers, event_atoms, lookup_table, resolved_tag, with_located_cell,
+    TAGGERS, added_taggers, apply_taggers, event_atoms, lookup_table, resolved_tag, with_located_cell,
 )
 from adpulse.plans.sql_fragments import (
     CACHE_NAMES_SQL, KEYED_EVENTS_SQL, LATEST_NAMES_SQL, located_sql, non_blank_sql,
@@ -165,9 +165,10 @@ def profile_date_diff(spark: SparkSession, data_dir: str, from_dt: str = "2026-1
 
 # -------------------------------------------------------------- event export
 
-def event_tags(keyed: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame) -> DataFrame:
-    """``(user_key, tags)`` per event: every tag of the seven taggers for
-    that single event, repeats kept, sorted by code point.
+def event_tags(keyed: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
+               taggers=TAGGERS) -> DataFrame:
+    """``(user_key, tags)`` per event: every tag of ``taggers`` for that single
+    event, repeats kept, sorted by code point.
 
     Finished tags stay together in one array, which travels with the event's
     first lookup atom.  Only lookup atoms become rows of their own, and one
@@ -175,12 +176,12 @@ def event_tags(keyed: DataFrame, apps: DataFrame, stop_words: DataFrame, cache:
     """
     numbered = with_located_cell(keyed).select(
         "user_key", F.monotonically_increasing_id().alias("_event"),
-        F.transform(event_atoms(TAGGERS, ("tag",)), lambda atom: atom["a"]).alias("finished"),
-        event_atoms(TAGGERS, LOOKUP_KINDS).alias("atoms"))
+        F.transform(event_atoms(taggers, finished=True), lambda atom: atom["a"]).alias("finished"),
+        event_atoms(taggers, finished=False).alias("atoms"))
     atoms = numbered.select("_event", "user_key", "finished", F.posexplode_outer("atoms").alias("at", "atom")).select(
         "_event", "user_key", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("finished")).alias("finished"),
         F.col("atom.kind").alias("kind"), F.col("atom.a").alias("a"))
-    found = atoms.join(lookup_table(apps, stop_words, cache), ["kind", "a"], "left")
+    found = atoms.join(lookup_table(apps, stop_words, cache, added_taggers(taggers)), ["kind", "a"], "left")
     tags = F.concat(F.first("finished", ignorenulls=True), F.collect_list(resolved_tag()))
     return found.groupBy("_event", "user_key").agg(F.sort_array(tags).alias("tags")).select("user_key", "tags")
 

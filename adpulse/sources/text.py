@@ -66,11 +66,13 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
 
 def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
     """Reverse-geocoding answers stored one JSON document per line, as
-    ``(response_id, geohash, body)``.  The ID follows the order of the lines;
-    the requested cell is unknown (NULL)."""
+    ``(response_id, geohash, body)``.  The ID follows the order of the lines.  A
+    line may name the requested six-character cell first, followed by a tab; the
+    cell of other lines is unknown (NULL)."""
+    line, cell = F.col("value"), r"\A[0-9b-hjkmnp-z]{6}\t"
     return spark.read.option("lineSep", "\n").text(path).select(
         F.monotonically_increasing_id().alias("response_id"),
-        F.lit(None).cast("string").alias("geohash"), F.col("value").alias("body"))
+        F.when(line.rlike(cell), F.substring(line, 1, 6)).alias("geohash"), F.regexp_replace(line, cell, "").alias("body"))
 
 
 def read_lookup(spark: SparkSession, path: str, text_reader) -> DataFrame:

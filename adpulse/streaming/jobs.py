@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.operators.funnel import COUNT_MEASURES, finish_money, funnel_partials
 from adpulse.operators.identity import with_user_key
-from adpulse.operators.taggers import TAGGER_COLUMNS, TAGGERS, apply_taggers, merge_weights
+from adpulse.operators.taggers import TAGGERS, apply_taggers, columns_read, merge_weights
 from adpulse.plans.ingest import kept_log_fields, type_log_fields
 from adpulse.plans.profiles import DEFAULT_PROFILE_DATE
 from adpulse.plans.reports import CITY_KEYS
@@ -91,13 +91,14 @@ def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, ca
 
 
 def start_user_tag_weights(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
-                           checkpoint: str, sink: str, available_now: bool = True, interval: str = "1 minute"):
+                           checkpoint: str, sink: str, available_now: bool = True, interval: str = "1 minute",
+                           taggers=TAGGERS):
     """Tags every micro-batch and stores its partial weights; the current
     weights are the sums over all partials (:func:`current_weights`)."""
     # Both tagger passes read the batch's files, so only their columns are read.
-    needed = events.select(*USER_KEY_COLUMNS, *TAGGER_COLUMNS)
+    needed = events.select(*USER_KEY_COLUMNS, *columns_read(taggers))
     writer = (needed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(partial_weights_writer(sink, apps, stop_words, cache)))
+              .foreachBatch(partial_weights_writer(sink, apps, stop_words, cache, taggers)))
     return _trigger(writer, available_now, interval).start()
 
 

@@ -14,19 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adpulse.operators.identity import with_user_key
-from adpulse.operators.taggers import TAGGERS, event_atoms, lookup_table, resolve_atoms, with_located_cell
+from adpulse.operators.taggers import TAGGERS, added_taggers, atom_rows, lookup_table, resolve_atoms
 from adpulse.sources.stores import upsert_profile_store
 
 PROFILE_OUTPUT = "user_key string, tags array<struct<tag:string,weight:bigint>>, encoded string"
 PROFILE_STATE = "tags array<string>, weights array<bigint>"
 
 
-def event_tag_rows(events: DataFrame, lookups: DataFrame) -> DataFrame:
+def event_tag_rows(events: DataFrame, lookups: DataFrame, taggers=TAGGERS) -> DataFrame:
     """``(user_key, tag)``: one row per tag emitted by an identified event."""
-    atoms = (with_located_cell(with_user_key(events))
-             .select("user_key", F.explode(event_atoms(TAGGERS)).alias("atom"))
-             .select("user_key", F.col("atom.kind").alias("kind"), F.col("atom.a").alias("a"),
-                     F.lit(1).alias("n")))
+    atoms = atom_rows(with_user_key(events), taggers).withColumn("n", F.lit(1))
     return resolve_atoms(atoms, lookups, include_finished=True).select("user_key", "tag")
 
 
@@ -49,21 +46,22 @@ def merge_user_tags(key, batches, state):
     })
 
 
-def profile_stream(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame) -> DataFrame:
+def profile_stream(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
+                   taggers=TAGGERS) -> DataFrame:
     """Updated full profiles of the users each micro-batch touches."""
-    tags = event_tag_rows(events, lookup_table(apps, stop_words, cache))
+    tags = event_tag_rows(events, lookup_table(apps, stop_words, cache, added_taggers(taggers)), taggers)
     return tags.groupBy("user_key").applyInPandasWithState(
         merge_user_tags, PROFILE_OUTPUT, PROFILE_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_profile_upserts(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
                           store_path: str, dt: str, checkpoint: str, available_now: bool = True,
-                          interval: str = "1 minute"):
+                          interval: str = "1 minute", taggers=TAGGERS):
     """Streams the log into the dated profile store, one upsert per batch."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_profile_store(batch.sparkSession, batch.withColumn("dt", F.lit(dt)), store_path, dt)
 
-    writer = (profile_stream(events, apps, stop_words, cache).writeStream.outputMode("update")
+    writer = (profile_stream(events, apps, stop_words, cache, taggers).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

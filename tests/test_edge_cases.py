@@ -10,14 +10,16 @@ from adpulse.functions.text import non_blank, split_drop_trailing, utf16_length
 from adpulse.operators.dictionary import dictionary_rejects, parse_app_dictionary
 from adpulse.operators.funnel import MEASURES, funnel_report
 from adpulse.operators.geo import filter_bounding_box
-from adpulse.operators.geocode import explode_poi_areas, explode_poi_types, usable_responses
+from adpulse.operators.geocode import classify_responses, explode_poi_areas, explode_poi_types, usable_responses
 from adpulse.operators.identity import with_user_key
 from adpulse.operators.taggers import TAGGERS, apply_taggers
 from adpulse.plans.ingest import kept_log_fields, type_log_fields
 from adpulse.plans import reports
+from adpulse.plans.jobs import located_answers
 from adpulse.plans.reports import channel_report_of, labelled_report, network_report_of
 from adpulse.functions.labels import DEVICE_TYPE_LABELS
 from adpulse.schema import LOG_COLUMNS, LOG_SCHEMA
+from adpulse.sources.text import read_geocode_responses
 
 
 def events(spark, rows):
@@ -233,3 +235,23 @@ def test_line_numbers_follow_file_order_across_splits(spark, scratch):
     want = {("a.log", i): "a{0},x".format(i) for i in range(1, 6)}
     want.update({("b.log", i): "b{0},{1}".format(i, "y" * (i % 7)) for i in range(1, 3001)})
     assert got == want
+
+
+def test_text_after_an_answer_makes_it_unparsable(spark):
+    good = '{"status":"1","regeocode":{"pois":[{"type":"a;b"}]}}'
+    bodies = {good: "usable", f" {good} ": "usable", good + "]": "unparsable", good + "] x": "unparsable",
+              good + "],[1": "unparsable", good + ",1": "unparsable", good + " x": "unparsable", f"[{good}]": "unparsable",
+              '{"status":"1","regeocode":"{\\"a\\":1}"}': "empty"}
+    answers = spark.createDataFrame([(i, None, body) for i, body in enumerate(bodies)], "response_id long, geohash string, body string")
+    got = {r.body: r.outcome for r in classify_responses(answers).collect()}
+    assert got == bodies
+
+
+def test_text_answers_may_name_their_cell(spark, scratch):
+    with open(scratch + "/answers.txt", "w") as out:
+        out.write('wx4g0e\t{"status":"1"}\n{"status":"1"}\n')
+    rows = read_geocode_responses(spark, scratch + "/answers.txt").orderBy("response_id")
+    assert [(r.geohash, r.body) for r in rows.collect()] == [("wx4g0e", '{"status":"1"}'), (None, '{"status":"1"}')]
+    assert located_answers(rows) is rows
+    with pytest.raises(ValueError):
+        located_answers(rows.where("geohash IS NULL"))
