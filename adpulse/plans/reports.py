@@ -17,7 +17,7 @@ from adpulse.operators.dictionary import (
     latest_names, missing_app_name, parse_app_dictionary,
 )
 from adpulse.operators.funnel import (
-    MEASURES, finish_money, funnel_partials, funnel_report, measure_conditions,
+    COUNT_MEASURES, MEASURES, finish_money, funnel_partials, funnel_report, measure_conditions,
     sum_partial_reports,
 )
 from adpulse.plans.sql_fragments import DICTIONARY_SQL
@@ -184,6 +184,30 @@ def rule_set_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LEVEL_KEYS = ["provincename", "cityname", "ispname", "devicetype"]
+
+
+def funnel_levels(events: DataFrame, keys: list = None, rules: str = "sql") -> DataFrame:
+    """The funnel for every subset of ``keys``, with all subtotals and the total.
+
+    ``grouped_by`` names the subset, joined by commas, so a stored NULL is told
+    from a subtotal.  One scan gives the finest level, and the subtotals are added
+    up from its rows, not from the log.
+    """
+    keys = keys or LEVEL_KEYS
+    finest = events.groupBy(*keys).agg(*funnel_partials(rules))
+    sums = [(F.sum(m).cast("long") if m in COUNT_MEASURES else F.sum(m)).alias(m) for m in MEASURES]
+    names = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    levels = finest.cube(*keys).agg(names.alias("grouped_by"), *sums)
+    return finish_money(levels).select("grouped_by", *keys, *MEASURES)
+
+
+def funnel_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL-rule funnel for every combination of province, city, carrier and
+    device type, with all subtotals and the grand total."""
+    return funnel_levels(_events(spark, data_dir))
+
+
 def preview(report: DataFrame, keys: list, n: int = 20) -> DataFrame:
     """The first ``n`` rows of ``report`` in ascending key order, NULL first.
     A top-k: each task keeps its own best ``n`` before one final merge."""
@@ -352,3 +376,10 @@ TOP_APPS_BY_SPEND_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY spend DESC, appname ASC NULLS LAST) AS INTEGER) AS rank,
   appname, spend, wins, clicks
 FROM ({CHANNEL_REPORT_SQL}) ORDER BY spend DESC, appname ASC NULLS LAST LIMIT 20"""
+
+FUNNEL_ALL_LEVELS_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(provincename) = 0 THEN 'provincename' END,
+                 CASE WHEN grouping(cityname) = 0 THEN 'cityname' END, CASE WHEN grouping(ispname) = 0 THEN 'ispname' END,
+                 CASE WHEN grouping(devicetype) = 0 THEN 'devicetype' END) AS grouped_by,
+       provincename, cityname, ispname, devicetype, {FUNNEL_SQL_RULES}
+FROM ad_events GROUP BY CUBE (provincename, cityname, ispname, devicetype)"""

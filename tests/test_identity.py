@@ -1,5 +1,9 @@
 """Identity groups against a union-find over the same links."""
 
+import hashlib
+
+import pytest
+
 from adpulse.plans import identity
 from adpulse.plans.profiles import user_tag_weights
 from adpulse.schema import USER_KEY_COLUMNS
@@ -67,3 +71,24 @@ def test_merged_profiles_keep_total_weight(spark, sf_dir):
         key = (comp[r.user_key], r.tag)
         want[key] = want.get(key, 0) + r.weight
     assert {(r.component, r.tag): r.weight for r in merged.collect()} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hashed_keys_resolve_to_plain_ids(spark, data_root, folder):
+    """Against a dictionary of all hashes in plain Python."""
+    d = f"{data_root}/{folder}"
+    rows = spark.read.parquet(f"{d}/ad_events.parquet").select(*USER_KEY_COLUMNS).collect()
+    plain = {}
+    for column in identity.PLAIN_ID_COLUMNS:
+        for value in {r[column] for r in rows if _non_blank(r[column])}:
+            for algorithm in ("md5", "sha1"):
+                plain[column + algorithm, hashlib.new(algorithm, value.encode()).hexdigest()] = value
+    want = {}
+    for r in rows:
+        source = next((c for c in USER_KEY_COLUMNS if _non_blank(r[c])), None)
+        if source:
+            found = plain.get((source, r[source].lower()))
+            events, recovered = want.get(found or r[source], (0, 0))
+            want[found or r[source]] = (events + 1, recovered + (found is not None))
+    got = {r.resolved_key: (r.events, r.recovered) for r in identity.hashed_id_resolution(spark, d).collect()}
+    assert got == want and sum(recovered for _, recovered in got.values()) > 0
