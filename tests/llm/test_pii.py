@@ -4,8 +4,10 @@ numbers and names are made up for the test."""
 import hashlib
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.llm import pii
 
@@ -80,3 +82,31 @@ def test_unreliable_labelers_count_less():
     assert tables[0][1][1] > 0.8 > 0.6 > tables[2][1][1] > 0.4
     weights, bias = pii.train_classifier(votes, chance)
     assert weights[1] - weights[0] > 3 * abs(weights[5] - weights[4])
+
+
+def test_time_grows_with_the_matches_of_a_text(spark, found):
+    """Made-up server logs: twice the addresses may not take four times as long."""
+    model, seconds = found[2], {}
+    for count in (100_000, 200_000):
+        log = "".join(f"10.{i % 250}.{i % 99}.7 (030) 555 0{i % 900 + 100}\n" if i % 4 == 0 else f"10.{i % 250}.{i % 99}.7 GET\n" for i in range(count))
+        docs = spark.createDataFrame([(1, log)], "doc_id long, text string")
+        start = time.monotonic()
+        spans = pii.find_personal_data(docs, model).select(F.size("base"), F.element_at("base", -1)["start"]).first()
+        masked = pii.mask_personal_data(docs, model).first().text
+        seconds[count] = time.monotonic() - start
+        assert tuple(spans) == (count, log.rindex("10."))
+        assert masked.count("[IP]") == count and masked.endswith("[IP] GET\n") and "10." not in masked
+    assert seconds[200_000] < 3 * seconds[100_000] + 2
+
+
+def test_proposed_spans_keep_clear_of_certain_ones(spark):
+    rnd = random.Random(5)
+    kind = "array<struct<start:int,end:int>>"
+    rows = []
+    for _ in range(300):
+        spans = lambda: [(s, s + rnd.randint(1, 6)) for s in (rnd.randint(0, 60) for _ in range(rnd.randint(0, 8)))]
+        rows.append((spans(), spans()))
+    got = spark.createDataFrame(rows, f"loose {kind}, base {kind}").select("loose", "base", pii._apart(F.col("loose"), F.col("base")).alias("free"))
+    for r in got.collect():
+        free = [tuple(s) for s in r.loose if not any(b.start < s.end and s.start < b.end for b in r.base)]
+        assert sorted(tuple(s) for s in r.free) == sorted(free)
