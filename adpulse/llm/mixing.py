@@ -25,7 +25,7 @@ BUDGET = 1.5
 #: How often the mix repeats a document at most.
 MOST_EPOCHS = 2
 #: Documents of a source that one task lines up, on average.
-RANGE_ROWS = 100_000
+RANGE_ROWS = 10_000
 SEED = 17
 
 
