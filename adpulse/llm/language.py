@@ -24,7 +24,8 @@ SLOT_BITS = 17
 #: Labelled texts of one language that the classifier is fitted on, about.
 SAMPLE_TEXTS = 1500
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few numbers such as ½ that ``isalpha`` tells from them.
+WRITTEN = re.compile(r"[^\W\d_]")
 MIXERS = tuple(map(np.uint32, (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)))
 
 
@@ -39,6 +40,10 @@ def ngram_slots(text: str) -> np.ndarray:
     return np.concatenate(found) if found else chars
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in WRITTEN.finditer(text))
+
+
 class LanguageModel(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # by slot and language, times the slot's IDF
@@ -46,11 +51,14 @@ class LanguageModel(NamedTuple):
     temperature: float
 
     def logits(self, text: str) -> np.ndarray:
-        return self.weights.take(ngram_slots(text), axis=0).mean(axis=0, dtype=np.float64) + self.bias
+        # One row of weights per distinct slot, however long the text is.
+        counts = np.bincount(ngram_slots(text), minlength=1 << SLOT_BITS)
+        slots = np.flatnonzero(counts)
+        return counts[slots] @ self.weights[slots] / counts.sum() + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how sure it is; ``und`` for texts without letters."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNKNOWN, 0.0
         shares = softmax(self.logits(text) / self.temperature)
         best = int(shares.argmax())

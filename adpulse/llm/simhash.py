@@ -112,6 +112,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, paired_bucket: int =
         .unionByName(_met_links(table.join(crowded, keys, "left_semi"), probes.join(crowded, keys, "left_semi"), max_bits))
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_bits: int, paired_bucket: int) -> DataFrame:
+    """``id`` and ``bits`` of every row, the ``group`` of its fingerprint and the group's
+    smallest ``id``.  Fingerprints are what is linked, so rows that share a key but not
+    their text stay apart."""
+    shared_dir(docs.sparkSession)
+    prints = fingerprints(docs, key, text, shingle_words).withColumnRenamed(key, "id").checkpoint()
+    classes = prints.groupBy("bits").agg(F.min("id").alias("first")).checkpoint()
+    groups = connected_components(classes.select(F.col("bits").alias("id")), near_links(classes.select("bits"), max_bits, paired_bucket)) \
+        .select(F.col("id_value").alias("bits"), F.col("component").alias("group"))
+    least = classes.join(groups, "bits").groupBy("group").agg(F.min("first").alias("least"))
+    return prints.join(groups.join(least, "group"), "bits")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
@@ -119,34 +132,36 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     for every row of ``docs``.
 
     Null, empty and blank texts have fingerprint 0 and are linked like any
-    other.  Repeated rows each return a row.  A null key never is the smallest
-    of a group that has others; a group of null keys only has a null
-    ``component_id``.  An empty table gives an empty result.
+    other.  Repeated rows each return a row, and different texts under one key each
+    go to their own group.  A null key never is the smallest of a group that has
+    others; a group of null keys only has a null ``component_id``.  An empty table
+    gives an empty result.
     """
-    shared_dir(docs.sparkSession)
-    prints = fingerprints(docs, key, text, shingle_words).withColumnRenamed(key, "id").checkpoint()
-    classes = prints.groupBy("bits").agg(F.min("id").alias("first")).checkpoint()
-    first = lambda end: classes.select(F.col("bits").alias(end), F.col("first").alias(f"{end}_id"))
-    links = near_links(classes.select("bits"), max_bits, paired_bucket).join(first("u"), "u").join(first("v"), "v") \
-        .where("u_id is not null and v_id is not null").select(F.col("u_id").alias("u"), F.col("v_id").alias("v"))
-    groups = connected_components(classes.select(F.col("first").alias("id")).where("id is not null"), links)
-    named = classes.join(groups.withColumnRenamed("id_value", "first"), "first", "left").select("bits", "component")
-    return prints.join(named, "bits").select(F.col("id").alias(key), "bits", F.col("component").alias("component_id"))
+    return _grouped(docs, key, text, shingle_words, max_bits, paired_bucket).select(
+        F.col("id").alias(key), "bits", F.col("least").alias("component_id"))
 
 
-def keep_first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+def keep_first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
+                         max_bits: int = MAX_BITS, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
     """``docs`` with one document left of each near-duplicate group.
 
     The document with the smallest key stays; of repeated rows with that key,
     one.  Rows with a null key can't be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, key, text, **settings).checkpoint()
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key)
-    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key).checkpoint()
+    rows = _grouped(docs, key, text, shingle_words, max_bits, paired_bucket).where("id is not null").checkpoint()
+    gone = rows.where("id != least").select(F.col("id").alias(key))
+    repeated = rows.groupBy(F.col("id").alias(key)).count().where("count > 1").select(key).checkpoint()
     if repeated.isEmpty():
         return docs.join(gone, key, "left_anti").select(docs.columns)
-    once = docs.join(repeated, key, "left_semi").join(gone, key, "left_anti").dropDuplicates([key])
-    return docs.join(gone.unionByName(repeated), key, "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    # A repeated key doesn't say which row is meant, so there the fingerprint counts too.
+    first = rows.groupBy("group").agg(F.min(F.struct("id", "bits")).alias("first")).select("first.*")
+    named = docs.join(repeated, key, "left_semi").select(
+        F.struct(*docs.columns).alias("row"), F.col(key).alias("id"), F.col(text).alias("content"),
+        F.concat_ws(":", F.col(key).cast("string"), F.sha2(text, 256)).alias("name"))
+    prints = fingerprints(named.dropDuplicates(["name"]), "name", "content", shingle_words)
+    once = named.join(prints, "name").join(first, ["id", "bits"], "left_semi") \
+        .dropDuplicates(["id", "bits"]).select("row.*")
+    return docs.join(gone.unionByName(repeated), key, "left_anti").select(docs.columns).unionByName(once)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
