@@ -1,11 +1,14 @@
 """Licence notices, found with a positional index of rare words.
 
-Each known notice has a key phrase, which is indexed by its rarest word, by
-document frequency in the corpus, and that word's position in the notice.  Every
-place where such a word stands in a text tells where the notice would begin.
-Where the key phrase stands exactly where it should and enough of the notice's
-other words do too, the notice is there.  Every notice has its own entry, so a
-text may hold any number of them.
+The index holds the words of known notices with their positions.  For each notice, a
+text's rarest words among those of the notice are looked up, by document frequency in
+the corpus.  Every place where such a word stands tells where the notice would begin.
+Where at least two words agree on a beginning, the notice's key phrase stands exactly
+where it should, and enough of its other words do too, the notice is there.
+
+The words of the key phrase are always looked up, and they agree wherever the phrase
+stands.  So no notice is missed, however many rare words a text has, and each notice
+has its own choice of words, so a text may hold any number of them.
 
 A few phrases count wherever their words stand together.
 """
@@ -16,6 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.expressions import once
 from adpulse.sources.tables import read_table
 
 #: Anything but digits, letters a-z and characters beyond ASCII.
@@ -23,18 +27,37 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Well-known notices: label, mandatory key phrase and wording.
 NOTICES = (
+    ("agpl", "affero general public license", "under the terms of the gnu affero general public license as published by the free software foundation"),
     ("apache-2.0", "apache license", "licensed under the apache license version 2 0"),
     ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification "
      "are permitted provided that the following conditions are met"),
     ("cc", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
+    ("cc-by-sa", "attribution sharealike", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-sa", "attribution share alike", "licensed under the creative commons attribution share alike license"),
+    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
+    ("cc0", "cc0 1 0", "cc0 1 0 universal public domain dedication"),
+    ("cc0", "waived all copyright", "to the extent possible under law the author has waived all copyright and related or neighboring rights"),
+    ("epl-2.0", "eclipse public license", "made available under the terms of the eclipse public license 2 0"),
     ("gpl", "free software foundation", "under the terms of the gnu general public license as published by the free software foundation"),
     ("gpl-3.0", "gnu general public license", "this work is licensed under the gnu general public license version 3"),
+    ("isc", "with or without fee", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "lesser general public license", "under the terms of the gnu lesser general public license as published by the free software foundation"),
     ("mit", "mit license", "released under the mit license"),
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy "
      "of this software and associated documentation files"),
     ("mpl-2.0", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("spdx", "spdx license identifier", "spdx license identifier"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
 )
+#: Identifiers that name a licence after the words of the tag, with their labels; of two
+#: that fit, the longer one comes first.
+SPDX_IDENTIFIERS = {
+    "agpl": "agpl", "apache 2 0": "apache-2.0", "bsd": "bsd", "cc by nc": "cc-by-nc", "cc by sa": "cc-by-sa", "cc by": "cc-by", "cc0 1 0": "cc0",
+    "epl 2 0": "epl-2.0", "gpl 3 0": "gpl-3.0", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl 2 0": "mpl-2.0", "unlicense": "unlicense",
+}
+#: Rarest words of a text that are looked up for each notice, beside its key phrase.
+RARE_WORDS = 8
 #: Words that make a notice certain (or all of a shorter one), and the share of
 #: that number that must agree.
 CERTAIN_WORDS = 6
@@ -50,16 +73,16 @@ def _literal(words) -> Column:
     return F.array(*[F.lit(w) for w in words])
 
 
-def _key_words() -> list[str]:
-    """The words of all key phrases, each once."""
-    return sorted({word for _, phrase, _ in NOTICES for word in phrase.split()})
+def _index_words() -> list[str]:
+    """The words of all notices, each once."""
+    return sorted({word for _, _, wording in NOTICES for word in wording.split()})
 
 
 def word_weights(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """The inverse document frequency of every key phrase's words over all of ``docs``."""
-    present = docs.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(words_of(F.col(text)), _literal(_key_words())))).alias("word"))
+    """The inverse document frequency of every indexed word over all of ``docs``."""
+    present = docs.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(words_of(F.col(text)), _literal(_index_words())))).alias("word"))
     counts = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}
-    return {w: math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in _key_words()}
+    return {w: math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in _index_words()}
 
 
 def _spaces(text: Column) -> Column:
@@ -81,37 +104,54 @@ def _with_phrases(docs: DataFrame) -> DataFrame:
         .withColumn("base", F.array(*[F.when(F.array_contains("found", p), F.lit(label)) for p, label in PHRASES.items()]))
 
 
-def _rarest(phrase: str, weights: dict[str, float]) -> str:
-    return max(phrase.split(), key=lambda w: (weights[w], w))
+def _index() -> Column:
+    """The notices: label, words in order, key phrase, and where that begins."""
+    entries = []
+    for label, phrase, wording in NOTICES:
+        key_at = f" {wording} ".split(f" {phrase} ")[0].count(" ")
+        entries.append(F.struct(F.lit(label).alias("label"), _literal(wording.split()).alias("wording"), _literal(phrase.split()).alias("key"),
+                                F.lit(key_at).alias("key_at"), F.lit(min(CERTAIN_WORDS, len(set(wording.split())))).alias("certain")))
+    return F.array(*entries)
 
 
-def _agreement(wording: str, phrase: str, rare: str) -> Column:
-    """How many different words of the notice stand where its best copy in the
-    text would have them, as a share of ``CERTAIN_WORDS``.
+def _beginnings(notice: Column) -> Column:
+    """Where the notice may begin: places that the postings of two looked-up words share.
 
-    ``rare`` is the word that the key phrase is looked up by in ``places``.
+    ``rare`` are the text's indexed words, rarest first, and ``places`` is where they stand.
     """
-    notice, key = wording.split(), phrase.split()
-    key_at = f" {wording} ".split(f" {phrase} ")[0].count(" ")
-    begins = F.transform(F.filter("places", lambda place: place["word"] == rare), lambda place: place["at"] - key.index(rare))
-    verified = F.filter(begins, lambda at: (at >= 0) & (F.slice("words", F.greatest(at + 1, F.lit(1)), len(key)) == _literal(key)))
-    agreeing = F.transform(verified, lambda at: F.size(F.array_distinct(
-        F.filter(_literal(notice), lambda word, i: F.get("words", at - key_at + i) == word))))
-    return F.least(F.lit(1.0), F.coalesce(F.array_max(agreeing), F.lit(0)) / min(CERTAIN_WORDS, len(set(notice))))
+    looked_up = F.array_union(notice["key"], F.slice(F.array_intersect("rare", notice["wording"]), 1, RARE_WORDS))
+    postings = once(looked_up, lambda words: F.flatten(F.transform(
+        F.filter("places", lambda place: F.array_contains(words, place["word"])),
+        lambda place: F.filter(F.transform(notice["wording"], lambda word, at: F.when(word == place["word"], place["at"] - at)),
+                               lambda start: start.isNotNull()))))
+    return once(F.array_sort(postings), lambda starts: F.array_distinct(
+        F.filter(starts, lambda start, i: start == F.get(starts, i + 1))))
+
+
+def _found(notice: Column) -> Column:
+    """Label and score of each verified copy of the notice.  The score is how many of its
+    different words stand in their places, as a share of ``CERTAIN_WORDS``."""
+    verified = F.filter(_beginnings(notice), lambda start: (start + notice["key_at"] >= 0) & (
+        F.slice("words", F.greatest(start + notice["key_at"] + 1, F.lit(1)), F.size(notice["key"])) == notice["key"]))
+    agreeing = lambda start: F.size(F.array_distinct(F.filter(notice["wording"], lambda word, i: F.get("words", start + i) == word)))
+    identifier = lambda start: F.coalesce(*[
+        F.when(F.slice("words", start + 4, len(name.split())) == _literal(name.split()), F.lit(label)) for name, label in SPDX_IDENTIFIERS.items()],
+        F.lit("spdx"))
+    return F.transform(verified, lambda start: F.struct(
+        F.when(notice["label"] == "spdx", identifier(start)).otherwise(notice["label"]).alias("label"),
+        F.least(F.lit(1.0), agreeing(start) / notice["certain"]).alias("score")))
 
 
 def _with_notices(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Adds ``notices``: label and score of each notice found in ``words``."""
-    keyed = F.lit(False)
-    for _, phrase, _ in NOTICES:
-        keyed = keyed | F.col("line").contains(f" {phrase} ")
-    rare = _literal(sorted({_rarest(phrase, weights) for _, phrase, _ in NOTICES}))
+    # The literal is in order of rarity, and so is its intersection with a text.
+    ranked = _literal(sorted(_index_words(), key=lambda w: (-weights[w], w)))
+    possible = F.filter(_index(), lambda notice: F.size(F.array_except(notice["key"], "rare")) == 0)
     places = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                      lambda place: F.array_contains(rare, place["word"]))
-    scores = F.array(*[F.struct(F.lit(label).alias("label"), _agreement(wording, phrase, _rarest(phrase, weights)).alias("score"))
-                       for label, phrase, wording in NOTICES])
-    return docs.withColumn("places", F.when(keyed, places)) \
-        .withColumn("notices", F.when(F.col("places").isNotNull(), F.filter(scores, lambda n: n["score"] >= AGREEING_SHARE)))
+                      lambda place: F.array_contains("rare", place["word"]))
+    found = F.filter(F.flatten(F.transform("possible", _found)), lambda n: n["score"] >= AGREEING_SHARE)
+    return docs.withColumn("rare", F.array_intersect(ranked, F.col("words"))).withColumn("possible", possible) \
+        .withColumn("places", F.when(F.size("possible") > 0, places)).withColumn("notices", F.when(F.size("possible") > 0, found))
 
 
 def find_licences(docs: DataFrame, weights: dict[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.expressions import once
 from adpulse.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -72,11 +73,6 @@ def _valid(kind: str, value: Column) -> Column:
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
 
 
-def _let(value: Column, use: Callable) -> Column:
-    """``use(value)``, with ``value`` worked out once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _running(values: Column, combine: Callable, offset: int = 1) -> Column:
     """Each element combined with all before it (after it, if ``offset`` is -1).
 
@@ -98,13 +94,13 @@ def _spans(text: Column, kind: str, pattern: str, needed: str | None = None) ->
 
     def located(found):
         lengths = F.transform(found["values"], lambda value, at: F.length(value) + F.length(F.get(found["gaps"], at)))
-        return _let(_running(lengths, lambda a, b: a + b), lambda ends: F.transform(found["values"], lambda value, at: F.struct(
+        return once(_running(lengths, lambda a, b: a + b), lambda ends: F.transform(found["values"], lambda value, at: F.struct(
             F.lit(kind).alias("kind"), (F.get(ends, at) - F.length(value)).alias("start"), F.get(ends, at).alias("end"), value.alias("value"),
             F.right(F.get(found["gaps"], at), F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.get(found["gaps"], at + 1), F.lit(CONTEXT_CHARS)).alias("after"))))
 
     none = F.array().cast(SPAN)
-    return _let(values, lambda v: F.when(F.size(v) > 0, _let(
+    return once(values, lambda v: F.when(F.size(v) > 0, once(
         F.struct(v.alias("values"), F.split(text, pattern, -1).alias("gaps")), located)).otherwise(none))
 
 
@@ -117,11 +113,11 @@ def _apart(proposed: Column, base: Column) -> Column:
     def free(all_):
         ends = _running(F.transform(all_, lambda e: F.when(e["strict"], e["end"]).otherwise(-1)), F.greatest)
         starts = _running(F.transform(all_, lambda e: F.when(e["strict"], e["start"]).otherwise(2 ** 31 - 1)), F.least, -1)
-        return _let(F.struct(ends.alias("ends"), starts.alias("starts")), lambda near: F.transform(F.filter(
+        return once(F.struct(ends.alias("ends"), starts.alias("starts")), lambda near: F.transform(F.filter(
             all_, lambda e, at: ~e["strict"] & (F.get(near["ends"], at) <= e["start"]) & (F.get(near["starts"], at) >= e["end"])),
             lambda e: e["span"]))
 
-    return F.when((F.size(proposed) == 0) | (F.size(base) == 0), proposed).otherwise(_let(mixed, free))
+    return F.when((F.size(proposed) == 0) | (F.size(base) == 0), proposed).otherwise(once(mixed, free))
 
 
 def _with_spans(docs: DataFrame, text: str) -> DataFrame:
@@ -246,7 +242,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 
     def personal(span):
         seen = F.struct(_votes(span).alias("votes"), _traits(span).alias("traits"))
-        return _let(seen, lambda s: score(s["votes"], s["traits"])) > 0 if model.weights else F.lit(False)
+        return once(seen, lambda s: score(s["votes"], s["traits"])) > 0 if model.weights else F.lit(False)
 
     return _with_spans(docs, text).withColumn("added", F.filter("proposed", personal)).drop("proposed")
 
@@ -275,7 +271,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
         return F.concat(F.array_join(parts, ""), between(now["pieces"], F.element_at(now["ends"], -1), F.length("content")))
 
     ends = _running(F.transform("spans", lambda s: s["end"]), F.greatest)
-    masked = _let(F.struct(F.col("spans"), ends.alias("ends"), pieces.alias("pieces")), replaced)
+    masked = once(F.struct(F.col("spans"), ends.alias("ends"), pieces.alias("pieces")), replaced)
     content = F.when(F.size("spans") > 0, masked).otherwise(F.col("content"))
     return found.select(*[content.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 

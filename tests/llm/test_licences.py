@@ -24,6 +24,13 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "The license of MIT was released; the apache licensed it under version 2.": "",
+    "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "gpl,lgpl",
+    "under the terms of the GNU Affero General Public License as published by the Free Software Foundation": "agpl,gpl",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc,cc-by-sa",
+    "CC0 1.0 Universal": "cc0", "CC0 1.0 Universal (Public Domain)": "cc0", "# SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+    "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0", "SPDX-License-Identifier: ISC\nSPDX-License-Identifier: MIT": "isc,mit",
+    "SPDX-License-Identifier: LicenseRef-Own": "spdx",
     "an mit license from a person": "", "license": "", "All rights\n reserved": "reserved",
 }
 
@@ -71,3 +78,19 @@ def test_a_text_keeps_all_its_notices(spark):
 def test_empty_table(found):
     _, docs, _ = found
     assert licences.find_licences(docs.limit(0), licences.word_weights(docs.limit(0))).count() == 0
+
+
+def test_rare_words_elsewhere_hide_no_notice(spark):
+    # Made-up prose with every indexed word but those of one short notice in order.
+    noise = " ".join(sorted({word for _, _, wording in licences.NOTICES for word in wording.split()}))
+    docs = spark.createDataFrame([(i, f"{noise} {noise}. {text} {noise}") for i, text in enumerate(NOTICES)], "doc_id long, text string")
+    got = {r.doc_id: set(r.labels.split(",")) for r in licences.find_licences(docs, licences.word_weights(docs)).collect()}
+    assert all(set(filter(None, labels.split(","))) <= got[i] for i, labels in enumerate(NOTICES.values()))
+
+
+def test_query_columns(spark, found, scratch):
+    texts, docs, _ = found
+    docs.write.parquet(scratch + "/documents.parquet")
+    rows = sorted(licences.document_licences(spark, scratch).collect())
+    assert rows[0].asDict().keys() == {"doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"}
+    assert [tuple(r[1:6]) for r in rows] == [plain(text) for text in texts]
