@@ -70,3 +70,20 @@ def test_empty_tables(tables):
     docs, bench, texts, _ = tables
     assert d.keep_clean_texts(docs.limit(0), bench).count() == 0
     assert d.keep_clean_texts(docs, bench.limit(0)).count() == len(texts)
+
+
+def test_long_matches_and_common_pieces():
+    """A made-up item that repeats itself, inside a text that repeats it more often."""
+    item = b"a b c d e f g " * 40
+    scanner = d.Scanner({b" ".join(item.split()): {"1"}, b"x y": {"2"}, b"a b c d e f g q r s t u v w": {"3"}}, 13)
+    found = scanner.scan(b"z " + item * 3 + b"x. Y", None)
+    assert found["items"] == ["1", "2"] and sum(s["end_word"] - s["first_word"] for s in found["spans"]) == 842
+
+
+def test_query_columns(spark, tables, scratch):
+    docs, bench, texts, items = tables
+    docs.where("length(text) < 10000 or text is null").write.parquet(scratch + "/documents.parquet")
+    bench.where("item_id is not null").write.parquet(scratch + "/benchmark.parquet")
+    named = [(i, t) for i, t in items if i is not None]
+    for r in d.document_contamination(spark, scratch).collect():
+        assert (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) == plain_result(texts[r.doc_id], named)
