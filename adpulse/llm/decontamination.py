@@ -13,6 +13,7 @@ in both directions, and it counts if it is as long as a window.  Matches are map
 back to positions in the original text.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -74,15 +75,21 @@ class Scanner:
             for at in range(0, len(own) - size + 1, size):
                 pieces.setdefault(own[at:at + size], []).append((len(self.items), at))
             self.items.append((own, names))
+        # The automaton looks through the followers of a node one by one.  So that there
+        # are few, it reads a word as three digits, each place with digits of its own.
+        base = math.ceil(len(self.letters) ** (1 / 3)) + 1
+        self.digits = {letter: chr(1 + n % base) + chr(1 + base + n // base % base) + chr(1 + 2 * base + n // base ** 2)
+                       for n, letter in enumerate(self.letters.values())} | {"\0": "\0\0\0"}
         self.automaton = ahocorasick.Automaton()
         for letters, places in pieces.items():
-            self.automaton.add_word(letters, (len(letters), places))
+            self.automaton.add_word("".join([self.digits[c] for c in letters]), (len(letters), places))
         self.automaton.make_automaton()
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, set]]:
         """First and end word of every stretch that an item shares, and the item's ids."""
         text, followed = "".join([self.letters.get(w, "\0") for w in words]), {}
-        for last, (size, places) in self.automaton.iter(text):
+        for at_digit, (size, places) in self.automaton.iter("".join([self.digits[c] for c in text])):
+            last = at_digit // 3
             first = last - size + 1
             for item, at in places:
                 # The pieces of one long match all lie equally far from their places.
