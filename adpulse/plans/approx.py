@@ -10,9 +10,10 @@ so memory per group stays constant however hot the group is.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.plans.profiles import keyed_events, keyword_tags
+from adpulse.operators.taggers import keyword_atoms
+from adpulse.plans.profiles import keyed_events
 from adpulse.session import shared_dir
-from adpulse.sources.tables import ad_events
+from adpulse.sources.tables import ad_events, read_table
 
 # Sketches of 2**14 registers have a relative standard deviation of about 0.8%,
 # so the stated 5% bound is over six standard deviations.
@@ -63,9 +64,12 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     caps the answer at 49 tags.
     """
     shared_dir(spark)
-    # Materialised once (one row per distinct keyword): both the total and
-    # the filter read it, and the tagging must not run twice.
-    counts = keyword_tags(spark, data_dir).groupBy("tag").agg(F.sum("weight").alias("weight")).checkpoint()
+    # Counted per keyword at once, without a step per user.  Materialised (one row per
+    # distinct keyword), since both the total and the filter read it.
+    words = keyed_events(spark, data_dir).select(F.explode(keyword_atoms()).alias("atom")).groupBy(F.col("atom.a").alias("word")).agg(
+        F.count(F.lit(1)).alias("weight"))
+    counts = words.join(read_table(spark, data_dir, "stop_words"), "word", "left_anti").select(
+        F.concat(F.lit("K"), "word").alias("tag"), "weight").checkpoint()
     total = counts.agg(F.sum("weight").alias("_total")).withColumn("_one", F.lit(1))
     ranked = (counts.withColumn("_one", F.lit(1)).join(total, "_one")
               .where(F.col("weight") > F.col("_total") * TOP_KEYWORD_SHARE))

@@ -16,7 +16,7 @@ from adpulse.operators.identity import with_user_key
 from adpulse.operators.profiles import encode_profiles
 from adpulse.operators.taggers import TAGGERS, apply_taggers
 from adpulse.plans.dictionary import merge_published_names
-from adpulse.operators.geocode import classify_responses, extract_business_areas
+from adpulse.operators.geocode import classify_responses, extract_business_areas, usable_responses
 from adpulse.plans.geo import REFRESH_AREA_CACHE_SQL, refresh_area_cache_of, stored_answers
 from adpulse.plans.ingest import INGEST_LOG_TEXT_SQL, kept_log_fields, short_log_lines, type_log_fields
 from adpulse.plans.loads import load_log_lines, load_report
@@ -142,9 +142,10 @@ def run_ad_slot_profiles(spark: SparkSession, events_path: str, dt: str, store_p
 
 
 def located_answers(responses: DataFrame) -> DataFrame:
-    """``responses``, if they can answer for cells: stored answers of which none
-    names its cell are refused instead of finding no area in silence."""
-    if responses.where(F.col("geohash").isNotNull()).isEmpty() and not responses.isEmpty():
+    """``responses``, if they can answer for cells.  Usable answers of which none names
+    its cell are refused instead of finding no area in silence."""
+    usable = usable_responses(responses)
+    if usable.where(F.col("geohash").isNotNull()).isEmpty() and not usable.isEmpty():
         raise ValueError("none of the stored answers names the grid cell it was requested for")
     return responses
 

@@ -12,7 +12,7 @@ from adpulse.plans.ingest import FIELDS, short_log_lines, type_log_fields, with_
 from adpulse.plans.reports import request_day
 from adpulse.schema import LOG_COLUMNS, LOG_FIELD_COUNT
 from adpulse.session import fresh_dir
-from adpulse.sources.stores import append_new_rows, table_exists
+from adpulse.sources.stores import append_new_rows, stage, table_exists
 from adpulse.sources.tables import read_table
 
 LINE_KEY = ["file_name", "line_no"]
@@ -32,17 +32,28 @@ def load_log_lines(spark: SparkSession, lines: DataFrame, store_path: str, quara
     day; shorter ones go to the quarantine table.  A line always falls on the
     same day, so only the days of this batch are searched for it.
     """
-    append_new_rows(spark, short_log_lines(lines), quarantine_path, LINE_KEY)
-    fields = with_log_fields(lines.select(*LINE_KEY, "line")).where(F.col("field_count") >= LOG_FIELD_COUNT)
-    day = request_day(F.get(F.col(FIELDS), 11))
-    new = fields.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
+    split = with_log_fields(lines.select(*LINE_KEY, "line"))
+    day = F.when(F.col("field_count") >= LOG_FIELD_COUNT, request_day(F.get(F.col(FIELDS), 11)))
+    # The lines are read and split once; what follows reads this copy.
+    staged = stage(spark, split.select(*LINE_KEY, "line", "field_count", day.alias("request_day")), "log-lines")
+    append_new_rows(spark, short_log_lines(staged.where(F.col("field_count") < LOG_FIELD_COUNT)), quarantine_path, LINE_KEY)
+    new = staged.where(F.col("field_count") >= LOG_FIELD_COUNT)
+
+    # Lines are compared with others only in files that came twice, now or before.
+    doubtful = new.groupBy(*LINE_KEY).count().where(F.col("count") > 1).select("file_name")
+    stored = None
     if table_exists(spark, store_path):
         # One value per calendar day at most.
-        days = [row.day for row in fields.select(day.alias("day")).distinct().collect()]
+        days = [row.request_day for row in new.select("request_day").distinct().collect()]
         stored = read_event_store(spark, store_path).where(
-            F.col("request_day").isin([d for d in days if d]) | F.col("request_day").isNull())
-        new = new.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
-    events = type_log_fields(with_log_fields(new), keep=LINE_KEY).withColumn("request_day", request_day(F.col("requestdate")))
+            F.col("request_day").isin([d for d in days if d]) | F.col("request_day").isNull()).select(*LINE_KEY)
+        doubtful = doubtful.unionByName(stored.select("file_name").distinct())
+    files = stage(spark, doubtful.distinct(), "repeated-files")
+    again = new.join(files, "file_name", "left_semi").dropDuplicates(LINE_KEY)
+    if stored is not None:
+        again = again.join(stored, LINE_KEY, "left_anti")
+    rows = new.join(files, "file_name", "left_anti").unionByName(again).drop("field_count", "request_day")
+    events = type_log_fields(with_log_fields(rows), keep=LINE_KEY).withColumn("request_day", request_day(F.col("requestdate")))
     # Rebalancing gives each day files of a fair size and splits busy days.
     events.hint("rebalance", "request_day").write.mode("append").partitionBy("request_day").parquet(store_path)
 

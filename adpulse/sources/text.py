@@ -2,12 +2,16 @@
 
 ``read_lines`` numbers the lines of each file from 1 without funnelling the
 file through one task: lines are numbered within each input split, and each
-split's offset is the running total of the (few) earlier splits' counts.
+split's offset is the running total of the (few) earlier splits' counts.  The
+offsets are one small row per split and go to the lines, which stay where they
+were read.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.sources.stores import stage
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the text files at
@@ -37,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("_path", "_block", "_first", "_offset")
     )
     return (
-        raw.join(blocks, ["_path", "_block"])
+        raw.join(stage(spark, blocks, "line-offsets"), ["_path", "_block"])
         .select(
             F.regexp_extract("_path", r"([^/]*)\z", 1).alias("file_name"),
             (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),

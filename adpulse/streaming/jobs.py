@@ -6,7 +6,7 @@ queries run one over a table folder to the end (``availableNow``) in fresh
 folders below the shared scratch folder and return the final result.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from adpulse.sources.stores import read_profile_store
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.profiles import start_profile_upserts
 from adpulse.streaming.sources import (
-    BATCH_COLUMN, changelog_writer, changes_since, latest_rows, run_to_end, snapshot, stream_parquet,
+    BATCH_COLUMN, changelog_writer, changes_since, latest_rows, replay_days, run_to_end, snapshot, stream_parquet,
 )
 
 CITY_COUNT_SCHEMA = "provincename string, cityname string, ct bigint"
@@ -214,19 +214,19 @@ def stream_hourly_funnel_watermarked(spark: SparkSession, data_dir: str) -> Data
     watermarked hourly funnel.  Returns every hour with its latest values;
     ``open`` marks hours that later lines could still change."""
     root = fresh_dir(spark, "stream-hourly-funnel")
-    arrivals = read_table(spark, data_dir, "log_lines")
-    first, last = arrivals.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
-    closed = datetime.min.replace(tzinfo=timezone.utc)
-    for day in range((last - first).days + 1 if first else 0):
-        start = first + timedelta(days=day)
-        arrivals.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + timedelta(days=1)))) \
-            .write.mode("append").parquet(root + "/arrivals")
-        source = spark.readStream.schema(LOG_LINES_SCHEMA).parquet(root + "/arrivals")
+    closed = [datetime.min.replace(tzinfo=timezone.utc)]
+
+    def run(path: str) -> None:
+        source = spark.readStream.schema(LOG_LINES_SCHEMA).parquet(path)
         query = start_hourly_funnel(source, root + "/checkpoint", root + "/hours", output_mode="update")
         run_to_end(query)
         marks = [p["eventTime"]["watermark"] for p in query.recentProgress if "watermark" in p["eventTime"]]
-        closed = max([closed, *(datetime.fromisoformat(m) for m in marks)])
-    if not first:
+        closed.extend(datetime.fromisoformat(m) for m in marks)
+
+    arrivals = read_table(spark, data_dir, "log_lines").select("file_name", "line_no", "line", "received_at")
+    replay_days(arrivals, F.to_date("received_at"), root, run)
+    if arrivals.isEmpty():
         return spark.createDataFrame([], HOUR_SCHEMA + ", open boolean")
-    still_open = F.unix_timestamp("hour_end") > F.lit(int(closed.timestamp()) if closed.year > 1 else 0)
+    last = max(closed)
+    still_open = F.unix_timestamp("hour_end") > F.lit(int(last.timestamp()) if last.year > 1 else 0)
     return current_hours(spark, root + "/hours").withColumn("open", still_open)

@@ -7,7 +7,7 @@ from adpulse.functions.times import request_second, request_text
 from adpulse.plans.journeys import clicked, shown, visit_parts, visits_of
 from adpulse.session import fresh_dir
 from adpulse.sources.tables import read_table
-from adpulse.streaming.sources import BATCH_COLUMN, changelog_writer, changes_since, run_to_end, snapshot
+from adpulse.streaming.sources import BATCH_COLUMN, changelog_writer, changes_since, replay_days, run_to_end, snapshot
 
 # -------------------------------------------------------------------- visits
 
@@ -115,24 +115,18 @@ def stream_impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-outcomes")
     second = request_second(F.col("requestdate"))
     notices = read_table(spark, data_dir, "ad_deliveries").where(second.isNotNull()).select(
-        "delivery_id", "sessionid", "requestmode", "iseffective", "requestdate",
-        F.substring("requestdate", 1, 10).alias("day"))
-    # One pass deals the notices out by day; each day is then delivered from its own folder.
-    notices.write.partitionBy("day").parquet(root + "/days")
-    staged = spark.read.schema(DELIVERY_SCHEMA + ", day string").parquet(root + "/days")
-    days = [row.day for row in staged.select("day").distinct().orderBy("day").collect()]
-    last = staged.agg(F.max(second).alias("last")).first().last
-
-    def deliver(rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(root + "/feed")
-        feed = spark.readStream.schema(DELIVERY_SCHEMA).parquet(root + "/feed")
+        "delivery_id", "sessionid", "requestmode", "iseffective", "requestdate")
+
+    def run(path: str) -> None:
+        feed = spark.readStream.schema(DELIVERY_SCHEMA).parquet(path)
         run_to_end(start_impression_outcomes(feed, feed, root + "/checkpoint", root + "/outcomes"))
 
-    for day in days:
-        deliver(staged.where(F.col("day") == day).drop("day"))
-    if not days:
+    replay_days(notices, F.substring("requestdate", 1, 10), root, run)
+    last = notices.agg(F.max(second).alias("last")).first().last
+    if last is None:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
-    deliver(closing_notices(spark, last))
+    closing_notices(spark, last).write.mode("append").parquet(root + "/feed")
+    run(root + "/feed")
     return published_outcomes(spark, root + "/outcomes")
 
 

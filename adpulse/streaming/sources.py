@@ -3,6 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
 
@@ -103,3 +104,18 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def replay_days(rows: DataFrame, day, root: str, run) -> None:
+    """Delivers a stored table as it once arrived: the rows of each day are added to the
+    folder ``root/feed``, and ``run(feed_path)`` processes them before the next day comes.
+
+    One pass over the table deals the rows out by ``day``, and each day is then read from
+    its own folder.
+    """
+    spark, schema = rows.sparkSession, T.StructType([*rows.schema.fields, T.StructField("_day", T.StringType())])
+    rows.withColumn("_day", day.cast("string")).write.partitionBy("_day").parquet(root + "/days")
+    staged = spark.read.schema(schema).parquet(root + "/days")
+    for row in staged.select("_day").distinct().orderBy("_day").collect():
+        staged.where(F.col("_day") == row["_day"]).drop("_day").write.mode("append").parquet(root + "/feed")
+        run(root + "/feed")

@@ -248,10 +248,11 @@ def test_text_after_an_answer_makes_it_unparsable(spark):
 
 
 def test_text_answers_may_name_their_cell(spark, scratch):
+    answer = '{"status":"1","regeocode":{"pois":[]}}'
     with open(scratch + "/answers.txt", "w") as out:
-        out.write('wx4g0e\t{"status":"1"}\n{"status":"1"}\n')
+        out.write(f"wx4g0e\t{answer}\n{answer}\n")
     rows = read_geocode_responses(spark, scratch + "/answers.txt").orderBy("response_id")
-    assert [(r.geohash, r.body) for r in rows.collect()] == [("wx4g0e", '{"status":"1"}'), (None, '{"status":"1"}')]
+    assert [(r.geohash, r.body) for r in rows.collect()] == [("wx4g0e", answer), (None, answer)]
     assert located_answers(rows) is rows
     with pytest.raises(ValueError):
         located_answers(rows.where("geohash IS NULL"))
