@@ -9,10 +9,12 @@ At first any byte may follow any byte.  The gadget of merge (a, b) then
 - adds arc ab wherever there is an arc a, leading to a state with the arcs that
   the state after b has at that moment.
 
-States copy arcs from older states, so an arc is settled by going back through
-the merges that made its two tokens.  A 50,000-token vocabulary has billions of
-arcs, nearly all present, hence arcs are settled when first needed and then
-kept in the transition table.
+An arc taken away is thus missing from all states copied later from the one after
+a, and for all labels made later from b.  Lined up well, these states are
+neighbours, and so are these labels: a gadget takes one rectangle out of the table
+of all arcs.  The table is compiled on the driver and holds, for each state, where
+its gaps start and end.  A vocabulary of 50,000 tokens has billions of arcs and
+needs under a million gaps.
 
 Words are encoded by following arcs, longest label first, and backing out of
 dead ends.  No position is tried twice, as one path at most leads to it.
@@ -21,22 +23,23 @@ Decoding emits the labels of the arcs.
 
 import hashlib
 import json
-from functools import lru_cache
+from array import array
+from bisect import bisect_right
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm.batches import map_texts
-from adpulse.llm.vocabularies import Remembered, ship, vocabulary_path
+from adpulse.llm.vocabularies import Remembered, vocabulary_path
 from adpulse.sources.tables import read_table
 
 #: The public pre-split of byte-level BPE: contractions, then letters, numbers
 #: or other signs with a space before them, then white space.
 PRE_SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Arcs in a transition table; when it is full it starts afresh.
-MOST_ARCS = 1_000_000
 #: White space next to white space or the end.  Elsewhere a text can be cut
 #: before each space and on both sides of each newline without changing pieces.
 LOOSE_SPACE = regex.compile(r"[ \n](?:\s|\Z)|\s\n")
@@ -50,6 +53,70 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def may_meet(a: int, b: int, merges: dict[tuple[int, int], int], made: dict[int, tuple[int, int, int]]) -> bool:
+    """Whether ``b`` can follow ``a`` after the ``merges`` so far (pair to step).
+
+    ``made`` has the step and the two parts of each merged token.  The later of
+    the two tokens is taken apart until a pair turns up that merged earlier.
+    """
+    before = len(merges) + len(made) + 1
+    while merges.get((a, b), before) >= before:
+        made_a, made_b = made.get(a, (0,)), made.get(b, (0,))
+        if made_a[0] == made_b[0] == 0:
+            return True
+        before = max(made_a[0], made_b[0])
+        if made_a[0] >= made_b[0]:
+            a = made_a[2]
+        if made_b[0] >= made_a[0]:
+            b = made_b[1]
+        if made_b[0] > made_a[0]:  # of equal pairs that overlap, the left one merges
+            before += 1
+    return False
+
+
+def line_up(tokens: Iterable[int], made: dict[int, tuple[int, int, int]], part: int) -> tuple[dict[int, int], Callable]:
+    """Places for all tokens, so that each is followed by those made from it as
+    their first (``part`` 1) or second part (2), and theirs, the latest first.
+
+    Also returns a function of a token and a step: the start and end of the block
+    that the token forms with those made from it after that step.
+    """
+    heirs: dict[int, list[int]] = {}
+    for token, origin in made.items():
+        heirs.setdefault(origin[part], []).append(token)
+    places, ends, waiting = {}, {}, [t for t in tokens if t not in made]
+    while waiting:
+        token = waiting.pop()
+        if token in places:  # its heirs have their places now
+            ends[token] = len(places)
+        else:
+            places[token] = len(places)
+            waiting += [token, *heirs.get(token, [])]
+
+    def block(token: int, step: int) -> tuple[int, int]:
+        later = heirs.get(token, [])
+        oldest = bisect_right(later, step, key=lambda t: made[t][0])
+        return places[token], ends[later[oldest]] if oldest < len(later) else places[token] + 1
+
+    return places, block
+
+
+def joined_gaps(gaps: np.ndarray, width: int) -> np.ndarray:
+    """Where gaps start and end in turn, in a table with rows of ``width`` places.
+
+    ``gaps`` has a rectangle per row: first and last state, first and last label,
+    ends exclusive.  Overlapping gaps of a state become one.
+    """
+    first, last, start, end = gaps.T
+    size = last - first
+    state = np.repeat(first - size.cumsum() + size, size) + np.arange(size.sum())
+    start, end = state * width + np.repeat(start, size), state * width + np.repeat(end, size)
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    apart = start[1:] > end[:-1]
+    return np.column_stack([start[np.append(True, apart)], end[np.append(apart, True)]]).ravel() if len(start) else start
+
+
 class TokenAutomaton:
     """The automaton of one vocabulary, from its ``tokenizers`` JSON file."""
 
@@ -63,13 +130,14 @@ class TokenAutomaton:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         for token, i in self.special.items():
             self.labels[i] = token.encode()
-        self.born = [0] * len(self.labels)
-        self.parts: list[tuple[int, int]] = [(0, 0)] * len(self.labels)
-        self.merged: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
         self.tokens = {self.labels[i]: i for i in vocab.values() if len(self.labels[i]) == 1}
+        merges, made = {}, {}
         for step, (a, b) in enumerate(file["model"]["merges"], 1):
-            self._add_merge(step, vocab[a], vocab[b], vocab[a + b])
+            pair, both = (vocab[a], vocab[b]), vocab[a + b]
+            if all(self.labels[t] in self.tokens for t in pair) and may_meet(*pair, merges, made):
+                merges[pair], made[both] = step, (step, *pair)
+                self.tokens[self.labels[both]] = both
+        self._compile(merges, made)
         #: Lengths of the longer labels by their first three bytes, longest first.
         self.lengths: dict[bytes, tuple[int, ...]] = {}
         for size in sorted({len(label) for label in self.tokens if len(label) > 2}):
@@ -77,46 +145,33 @@ class TokenAutomaton:
                 self.lengths[start] = (size, *self.lengths.get(start, (2, 1)))
         self.words = Remembered(self._encode_word)
 
-    def _add_merge(self, step: int, a: int, b: int, both: int) -> None:
-        if self._may_follow(a, b):
-            self.merged[a, b] = step
-            self.born[both], self.parts[both] = step, (a, b)
-            self.tokens[self.labels[both]] = both
-
-    def _may_follow(self, a: int, b: int) -> bool:
-        """Whether the state after ``a`` has arc ``b``."""
-        before = len(self.merged) + len(self.born) + 1
-        while self.merged.get((a, b), before) >= before:
-            made_a, made_b = self.born[a], self.born[b]
-            if made_a == made_b == 0:
-                return True
-            before = max(made_a, made_b)
-            if made_a >= made_b:
-                a = self.parts[a][1]
-            if made_b >= made_a:
-                b = self.parts[b][0]
-            if made_b > made_a:  # of equal pairs that overlap, the left one merges
-                before += 1
-        return False
+    def _compile(self, merges: dict[tuple[int, int], int], made: dict[int, tuple[int, int, int]]) -> None:
+        """Builds the table of arcs from the gadgets of all merges."""
+        states, copied = line_up(self.tokens.values(), made, 2)
+        self.places, derived = line_up(self.tokens.values(), made, 1)
+        width = len(states) + 1
+        # A merge of equal tokens also bars its own result after the first of them.
+        gaps = [(*copied(a, step), *derived(b, step - 1)) for (a, b), step in merges.items()]
+        cuts = joined_gaps(np.array(gaps, np.int64).reshape(-1, 4), width)
+        bounds = np.searchsorted(cuts, np.arange(width) * width).tolist()
+        self.cuts = array("q", cuts.tobytes())
+        #: Each state's row in the table and its part of ``cuts``.  Any token may come first.
+        self.states = {-1: (0, 0, 0)} | {t: (at * width, bounds[at], bounds[at + 1]) for t, at in states.items()}
 
     def follows(self, a: int, b: int) -> bool:
-        """The same, from the transition table, where the arc is kept."""
-        if len(self.arcs) >= MOST_ARCS:
-            self.arcs.clear()
-        self.arcs[a, b] = found = self._may_follow(a, b)
-        return found
+        """Whether the state after ``a`` has arc ``b``: no gap is open there."""
+        row, low, high = self.states[a]
+        return bisect_right(self.cuts, row + self.places[b], low, high) % 2 == 0
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The tokens of one pre-split piece."""
         size, at, ids, starts, dead = len(piece), 0, [-1], [], set()
-        tokens, lengths, arcs = self.tokens, self.lengths, self.arcs
+        tokens, lengths = self.tokens, self.lengths
         while at < size:
-            last = ids[-1]
             for length in lengths.get(piece[at:at + 3], (2, 1)):
                 end = at + length
                 token = tokens.get(piece[at:end])
-                if token is not None and end <= size and end not in dead and (
-                        last < 0 or (arcs[last, token] if (last, token) in arcs else self.follows(last, token))):
+                if token is not None and end <= size and end not in dead and self.follows(ids[-1], token):
                     ids.append(token)
                     starts.append(at)
                     at = end
@@ -153,10 +208,11 @@ class TokenAutomaton:
         return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def automaton(content: bytes) -> TokenAutomaton:
-    """One automaton per worker process and vocabulary."""
-    return TokenAutomaton(content)
+def ship_automaton(spark: SparkSession, vocabulary: str) -> Broadcast:
+    """The compiled automaton of a vocabulary file (some 20 MB), for use in tasks.
+    Each worker process keeps one, with the words it has met."""
+    with open(vocabulary, "rb") as file:
+        return spark.sparkContext.broadcast(TokenAutomaton(file.read()))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,10 +222,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
     ``vocabulary`` is the path of a byte-level BPE file of the ``tokenizers``
     library.  A null text counts as empty and gives no ids.
     """
-    content = ship(docs.sparkSession, vocabulary)
+    automaton = ship_automaton(docs.sparkSession, vocabulary)
 
     def run(texts):
-        tokens = automaton(content.value)
+        tokens = automaton.value
         ids = [tokens.encode(t or "") for t in texts]
         return ids, [tokens.decode(i) for i in ids]
 
@@ -184,11 +240,11 @@ def document_token_ids(spark: SparkSession, data_dir: str, vocabulary: str | Non
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
-    content = ship(docs.sparkSession, vocabulary)
+    automaton = ship_automaton(docs.sparkSession, vocabulary)
     digest = lambda value: hashlib.sha256(value).hexdigest()
 
     def run(texts):
-        tokens = automaton(content.value)
+        tokens = automaton.value
         ids = [tokens.encode(t or "") for t in texts]
         return ([len(i) // 4 for i in ids], [digest(i) for i in ids], [digest(tokens.decode(i).encode()) for i in ids])
 

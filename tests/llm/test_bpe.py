@@ -1,12 +1,15 @@
 """BPE encoding and decoding against the ``tokenizers`` library."""
 
 import hashlib
+import json
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from adpulse.llm import bpe
 from adpulse.llm.vocabularies import vocabulary_path
@@ -56,3 +59,23 @@ def test_documents(spark, path, library):
     assert digests[0].n_tokens == 0 and digests[0].ids_sha256 == hashlib.sha256(b"").hexdigest()
     assert digests[2].decoded_sha256 == hashlib.sha256(b"Plain text, twice.").hexdigest()
     assert bpe.token_digests(docs.limit(0), path).count() == 0
+
+
+def test_compiled_arcs_are_those_of_the_merges():
+    # Made up for the test: random merges over three letters, so that many pairs overlap.
+    for seed in range(40):
+        rnd = random.Random(seed)
+        names, merges = ["a", "b", "c"], []
+        while len(merges) < 25:
+            pair = rnd.choices(names, k=2)
+            if "".join(pair) not in names:
+                merges.append(pair)
+                names.append("".join(pair))
+        vocab = {name: i for i, name in enumerate(names)}
+        automaton = bpe.TokenAutomaton(json.dumps({"added_tokens": [], "model": {"vocab": vocab, "merges": merges}}).encode())
+        library = Tokenizer(BPE(vocab, [tuple(m) for m in merges]))
+        for a, b in product(automaton.tokens.values(), repeat=2):
+            assert automaton.follows(a, b) == (library.encode(names[a] + names[b]).ids == [a, b])
+        for _ in range(50):
+            text = "".join(rnd.choices("abc", k=rnd.randint(1, 40)))
+            assert automaton.encode_piece(text.encode()) == library.encode(text).ids
