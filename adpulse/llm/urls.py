@@ -7,18 +7,25 @@ registered domain, the domain's towards that of its suffix, and the suffix's
 towards that of all pages.  How strongly is estimated from the data: beta-
 binomial priors are fitted to how much the shares differ at each level.  A host
 is blocked if even the low end of its posterior share exceeds a limit.
+
+Where domains are registered is told by a list of public suffixes.  Without one, a
+rule covers the usual cases.  Addresses and single names have no domain above them.
 """
 
+import re
 import string
+from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.session import shared_dir
 from adpulse.sources.tables import read_table
 
-#: Public suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn",
-                      "com.mx", "com.tr", "gov.uk", "net.au", "org.au", "org.uk")
+#: Below country codes, domains are usually registered under these labels.
+COUNTRY_SUFFIX = re.compile(r"(?:ac|co|com|edu|go|gob|gouv|gov|govt|mil|ne|net|nom|or|org|sch)\.[a-z]{2}")
+ADDRESS = re.compile(r"[\d.]+|\[.*\]", re.DOTALL)
 #: The rules of this corpus: host and path prefix, and the verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 MOST_BAD_SHARE = 0.5
@@ -47,15 +54,36 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def domain_of(host: Column) -> Column:
-    """The registered domain: the public suffix and one label before it."""
-    double = "|".join(s.replace(".", r"\.") for s in TWO_LABEL_SUFFIXES)
-    return F.regexp_extract(F.regexp_replace(host, r":\d*$", ""), rf"(?:[^.]+\.)?(?:{double}|[^.]*)$", 0)
+def registered_domain(host: str, suffixes: frozenset[str] = frozenset()) -> tuple[str, str]:
+    """The registered domain of a host and the public suffix that it lies under.
+
+    ``suffixes`` may have wildcards (``*.ck``) and exceptions from them
+    (``!www.ck``).  The longest that fits wins; if none does, it is the last label.
+    Addresses, single names and suffixes themselves stay whole and have no suffix.
+    """
+    name = re.sub(r":\d*$", "", host).rstrip(".")
+    if ADDRESS.fullmatch(name):
+        return name, ""
+    labels = name.split(".")
+    tails = [".".join(labels[at:]) for at in range(len(labels))] + [""]
+    for at, tail in enumerate(tails[:-1]):
+        if f"!{tail}" in suffixes:
+            return tail, tails[at + 1]
+        if tail in suffixes or f"*.{tails[at + 1]}" in suffixes or not tails[at + 1] or \
+                not suffixes and COUNTRY_SUFFIX.fullmatch(tail):
+            return (tails[at - 1], tail) if at else (tail, "")
+    return name, ""
+
+
+def with_domains(hosts: DataFrame, suffixes: Iterable[str] = ()) -> DataFrame:
+    """Adds ``domain`` and ``suffix`` to rows with a ``host``."""
+    known = frozenset(suffixes)
 
+    @F.pandas_udf("domain string, suffix string")
+    def split(names: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([registered_domain(n, known) for n in names], columns=["domain", "suffix"])
 
-def suffix_of(domain: Column) -> Column:
-    """The public suffix of a registered domain."""
-    return F.regexp_replace(domain, r"^[^.]+\.", "")
+    return hosts.withColumn("split", split("host")).select(*hosts.columns, "split.domain", "split.suffix")
 
 
 def _drawn(groups: DataFrame) -> DataFrame:
@@ -81,14 +109,16 @@ def _drawn(groups: DataFrame) -> DataFrame:
     return groups.withColumn("strength", F.lit(strength)).withColumn("share", share)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Iterable[str] = ()) -> DataFrame:
     """``host``, ``n``, ``bad_share`` and ``low_bad_share`` for every host.
 
     ``outcomes`` has a row per page: ``host`` and ``bad`` (boolean, null if the
-    page has no label).  Hosts without labels get their domain's share.
+    page has no label).  Hosts without labels get their domain's share.  Pages are counted
+    once; all levels start from the stored counts per host.
     """
-    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")) \
-        .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("domain")))
+    shared_dir(outcomes.sparkSession)
+    counts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
+    hosts = with_domains(counts, suffixes).checkpoint()
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -103,16 +133,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
                         F.greatest(F.lit(0.0), F.col("share") - BOUND_WIDTH * spread).alias("low_bad_share"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, most_bad_share: float = MOST_BAD_SHARE) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, most_bad_share: float = MOST_BAD_SHARE,
+               suffixes: Iterable[str] = ()) -> DataFrame:
     """The verdict on each row of ``pages`` (``page_id``, ``url``, and ``bad``:
-    the page's labelled outcome or null).
+    the page's labelled outcome or null).  ``suffixes`` are the public ones, if a
+    list is at hand.
 
     Urls that are null or have no ``://`` have an empty host and path; they
     share one reputation.  Repeated rows each return a row.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     parts = pages.select("page_id", "bad", host.alias("host"), path.alias("path"))
-    judged = parts.join(host_reputation(parts), "host")
+    judged = parts.join(host_reputation(parts, suffixes), "host")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.element_at(F.create_map(*[F.lit(x) for item in rules.items() for x in item]), F.col("rule")) if rules else F.lit(None)
     by_host = F.when(F.col("low_bad_share") > most_bad_share, "block").otherwise("allow")

@@ -1,7 +1,6 @@
 """URL rules and host reputation."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from adpulse.llm import urls
 
@@ -29,9 +28,19 @@ def test_rules(spark):
 
 
 def test_domains(spark):
-    hosts = {"a.b.example.co.uk": "example.co.uk", "example.com:80": "example.com", "localhost": "localhost", "": ""}
-    table = spark.createDataFrame([(h,) for h in hosts], "h string")
-    assert {r.h: r.d for r in table.select("h", urls.domain_of(F.col("h")).alias("d")).collect()} == hosts
+    hosts = {"a.b.example.co.uk": ("example.co.uk", "co.uk"), "a.shop.co.il": ("shop.co.il", "co.il"), "b.co.il": ("b.co.il", "co.il"),
+             "example.com:80": ("example.com", "com"), "a.example.com.": ("example.com", "com"), "com": ("com", ""),
+             "localhost": ("localhost", ""), "": ("", ""), "10.0.0.1:8080": ("10.0.0.1", ""), "[2001:db8::1]": ("[2001:db8::1]", ""),
+             "h\n": ("h\n", ""), "..": ("", "")}
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r.host: (r.domain, r.suffix) for r in urls.with_domains(table).collect()} == hosts
+
+
+def test_a_list_of_suffixes():
+    known = frozenset({"com", "blogs.com", "*.ck", "!www.ck"})
+    for host, domain in {"a.b.blogs.com": "b.blogs.com", "x.a.com": "a.com", "a.b.c.ck": "b.c.ck", "a.www.ck": "www.ck",
+                         "c.ck": "c.ck", "a.b.net": "b.net", "a.b.co.uk": "co.uk"}.items():
+        assert urls.registered_domain(host, known)[0] == domain, host
 
 
 @pytest.fixture(scope="module")
