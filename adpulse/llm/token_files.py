@@ -4,7 +4,7 @@ Documents are encoded in ascending key order and packed into shards of about
 ``shard_tokens`` tokens.  A shard holds one wavelet matrix: a plane of bits for
 each bit of the ids, from the highest, where each plane's order puts the zeros
 of the plane above first.  Counts of ones every 512 bits make rank queries
-quick.  So one compressed file gives back any token, any document or the whole
+quick, and select queries search them.  So one compressed file gives back any token, any document or the whole
 shard, and counts or finds a token without unpacking the rest.
 
 A store is a Parquet data set with one row per shard: Spark's writer commits
@@ -65,6 +65,18 @@ class WaveletMatrix:
         part = int(self.planes[level, byte]) >> (8 - end % 8) if end % 8 else 0
         return int(self.ranks[level, block]) + int(np.bitwise_count(whole).sum()) + part.bit_count()
 
+    def _select(self, level: int, bit: int, numbers: np.ndarray) -> np.ndarray:
+        """Where the zeros or ones of a plane with these numbers, ascending from 0, stand.
+        Only the blocks that hold them are unpacked."""
+        before = self.ranks[level].astype(np.int64)
+        if not bit:
+            before = np.arange(len(before)) * RANK_BITS - before
+        blocks, nth = np.unique(np.searchsorted(before, numbers, "right") - 1, return_inverse=True)
+        places = np.flatnonzero(np.unpackbits(self.planes[level].reshape(-1, RANK_BITS // 8)[blocks]) == bit)
+        sizes = before[blocks + 1] - before[blocks]
+        found = places[numbers - before[blocks][nth] + (sizes.cumsum() - sizes)[nth]]
+        return blocks[found // RANK_BITS] * RANK_BITS + found % RANK_BITS
+
     def _bit(self, level: int, at: int) -> int:
         return int(self.planes[level, at // 8]) >> (7 - at % 8) & 1
 
@@ -97,9 +109,8 @@ class WaveletMatrix:
         start, end = self._range(token, 0, self.size)
         at = np.arange(start, end)
         for level in reversed(range(self.width)):
-            bits = np.unpackbits(self.planes[level], count=self.size)
             bit = token >> (self.width - 1 - level) & 1
-            at = np.flatnonzero(bits == bit)[at - self.zeros[level] * bit]
+            at = self._select(level, bit, at - self.zeros[level] * bit)
         return at
 
     def tokens(self) -> np.ndarray:

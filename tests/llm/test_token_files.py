@@ -22,7 +22,7 @@ def test_matrix_answers_like_a_list(width, size):
         assert matrix.token(at) == ids[at]
         assert matrix.count(ids[at], start, at) == ids[start:at].count(ids[at])
         assert matrix.positions(ids[at]).tolist() == [i for i, x in enumerate(ids) if x == ids[at]]
-    assert matrix.count(2 ** width - 1) == ids.count(2 ** width - 1)
+    assert matrix.count(2 ** width - 1) == len(matrix.positions(2 ** width - 1)) == ids.count(2 ** width - 1)
 
 
 def test_documents_come_back_in_order(spark, scratch):
