@@ -2,6 +2,7 @@
 
 import glob
 import gzip
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ def parsed(path):
 
 @pytest.fixture(scope="module")
 def responses(spark):
-    rows = [("<urn:a>", "http://a.example/dir/", "2026-01-02T03:04:05Z", "HTTP/1.1 200 OK\r\nServer: x", PAGE),
-            ("<urn:b>", None, None, None, None), ("<urn:c>", "http://[bad", "", "", "<a href='y'>" + "long text " * 20_000),
-            ("<urn:b>", None, None, None, None)]
+    rows = [("<urn:a>", "http://a.example/dir/", "2026-01-02T03:04:05Z", "HTTP/1.1 200 OK\r\nServer: x", PAGE, None),
+            ("<urn:b>", None, None, None, None, None), ("<urn:c>", "http://[bad", "", "", "<a href='y'>" + "long text " * 20_000, "sha1:OWN"),
+            ("<urn:b>", None, None, None, None, None)]
     return spark.createDataFrame(rows, warc.RESPONSE).withColumn("block", F.lit(0))
 
 
@@ -53,7 +54,7 @@ def test_records_refer_to_their_source(responses, scratch):
     assert text.source_digest == warc.digest(PAGE.encode()) and text.target_uri == "http://a.example/dir/"
     assert fields.split("\r\n")[:-1] == ["title: Café & thé", "language: fr", "http-header: HTTP/1.1 200 OK", "http-header: Server: x",
                                          "outlink: http://a.example/x?a=1&b=2", "outlink: http://b.example/"]
-    assert rows["<urn:b>", "conversion"].block == ""
+    assert rows["<urn:b>", "conversion"].block == "" and rows["<urn:c>", "metadata"].source_digest == "sha1:OWN"
     warc.write_warc(records, f"{scratch}/out")
     read = list(parsed(f"{scratch}/out"))
     assert len(read) == 8
@@ -63,12 +64,32 @@ def test_records_refer_to_their_source(responses, scratch):
     assert warc.build_derivatives(responses.limit(0)).count() == 0
 
 
+def record(kind, body, version="1.1", more=""):
+    return (f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:1>\r\nWARC-Target-URI: http://a/\r\n{more}"
+            f"Content-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
+
+
 def test_responses_are_read_from_archives(spark, scratch):
-    page = "<p>One</p>\r\n\r\n<p>Two</p>"
-    body = f"HTTP/1.1 200 OK\r\nA: b\r\n\r\n{page}"
-    record = lambda kind: (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:1>\r\nWARC-Target-URI: http://a/\r\n"
-                           f"Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n").encode()
+    page = "<p>Un été</p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n<p>Two</p>\r\n\r\n"
+    head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=ISO-8859-1"
+    body = f"{head}\r\n\r\n{page}".encode("latin-1")
     with open(f"{scratch}/a.warc.gz", "wb") as file:
-        file.write(gzip.compress(record("request")) + gzip.compress(record("response")))
-    assert [tuple(r) for r in warc.read_responses(spark, scratch).collect()] == \
-        [("<urn:1>", "http://a/", None, "HTTP/1.1 200 OK\r\nA: b", page)]
+        for part in (record("request", body), record("response", body), record("response", b"", "1.0", "WARC-Payload-Digest: sha1:X\r\n")):
+            file.write(gzip.compress(part))
+    with open(f"{scratch}/b.warc", "wb") as file:
+        file.write(record("response", body))
+    full = ("<urn:1>", "http://a/", None, head, page, warc.digest(page.encode("latin-1")))
+    assert sorted(tuple(r) for r in warc.read_responses(spark, scratch).collect()) == \
+        sorted([full, ("<urn:1>", "http://a/", None, "", "", "sha1:X"), full], key=lambda r: r[3])
+
+
+@pytest.mark.parametrize("content", [b"<html>", record("response", b"abc")[:-6]])
+def test_broken_archives_raise_errors(content):
+    with pytest.raises(ValueError):
+        list(warc.archive_records(io.BytesIO(content)))
+
+
+def test_sources_without_an_id_give_different_records(spark):
+    rows = [(None, f"http://a/{n}", None, None, "text", None) for n in range(3)]
+    records = warc.build_derivatives(spark.createDataFrame(rows, warc.RESPONSE))
+    assert records.select("record_id").distinct().count() == 6
