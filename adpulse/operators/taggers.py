@@ -227,34 +227,24 @@ def lookup_table(apps: DataFrame = None, stop_words: DataFrame = None, cache: Da
     return table.withColumn("_hit", F.lit(True))
 
 
-def resolved_tag(include_finished: bool = False) -> Column:
+def resolved_tag() -> Column:
     """The tag of a lookup atom after its left join with the lookup table, NULL
-    where it gives none; finished atoms only count with ``include_finished``."""
+    where it gives none."""
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    tag = F.when(F.col("kind") == "tag", F.col("a")) if include_finished else None
-    cases = [
-        (F.col("kind") == "app",
-         F.concat(F.lit("APP"), F.coalesce(F.col("value"), F.lit(MISSING_APP_TAG_NAME)))),
-        (F.col("kind") == "kw", F.when(~hit, F.concat(F.lit("K"), F.col("a")))),
-        # Cells and the kinds of added taggers: the table's value is the tag.
-        (F.col("kind") != "tag", F.col("value")),
-    ]
-    for cond, value in cases:
-        tag = F.when(cond, value) if tag is None else tag.when(cond, value)
-    return tag
+    return (F.when(F.col("kind") == "app",
+                   F.concat(F.lit("APP"), F.coalesce(F.col("value"), F.lit(MISSING_APP_TAG_NAME))))
+            .when(F.col("kind") == "kw", F.when(~hit, F.concat(F.lit("K"), F.col("a"))))
+            # Cells and the kinds of added taggers: the table's value is the tag.
+            .when(F.col("kind") != "tag", F.col("value")))
 
 
-def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",), count_col: str = "n",
-                  include_finished: bool = False) -> DataFrame:
+def resolve_atoms(atoms: DataFrame, lookups: DataFrame, key_cols=("user_key",), count_col: str = "n") -> DataFrame:
     """Turns lookup atoms into ``(*key_cols, tag, weight)`` rows with one
     left join: ``app`` atoms take the dictionary name (APPnull without one),
     ``kw`` atoms survive only when they match no stop word, and all others
-    emit one tag per row they match.  With
-    ``include_finished`` finished ``tag`` atoms pass through the same join
-    unchanged (used on bounded micro-batches)."""
+    emit one tag per row they match."""
     joined = atoms.join(lookups, ["kind", "a"], "left")
-    tag = resolved_tag(include_finished)
-    return joined.select(*key_cols, tag.alias("tag"), F.col(count_col).alias("weight")).where(
+    return joined.select(*key_cols, resolved_tag().alias("tag"), F.col(count_col).alias("weight")).where(
         F.col("tag").isNotNull())
 
 

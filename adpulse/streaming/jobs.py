@@ -13,24 +13,25 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.dictionary import parse_app_dictionary
 from adpulse.operators.funnel import COUNT_MEASURES, finish_money, funnel_partials
-from adpulse.operators.identity import with_user_key
-from adpulse.operators.taggers import TAGGERS, apply_taggers, columns_read, merge_weights
+from adpulse.operators.taggers import TAGGERS
 from adpulse.plans.ingest import kept_log_fields, type_log_fields
 from adpulse.plans.profiles import DEFAULT_PROFILE_DATE
 from adpulse.plans.reports import CITY_KEYS
-from adpulse.schema import LOG_SCHEMA, USER_KEY_COLUMNS
+from adpulse.schema import LOG_SCHEMA
 from adpulse.session import fresh_dir
 from adpulse.sources.stores import read_profile_store
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.profiles import start_profile_upserts
 from adpulse.streaming.sources import (
-    BATCH_COLUMN, changelog_writer, changes_since, latest_rows, replay_days, run_to_end, snapshot, stream_parquet,
+    changelog_writer, latest_rows, replay_days, run_to_end, snapshot, stream_parquet,
+)
+from adpulse.streaming.weights import (
+    WEIGHT_SCHEMA, columns_to_tag, compact_weights, current_weights, partial_weights_writer,
 )
 
 CITY_COUNT_SCHEMA = "provincename string, cityname string, ct bigint"
 REPORT_SCHEMA = ("provincename string, cityname string, " + ", ".join(m + " bigint" for m in COUNT_MEASURES)
                  + ", spend double, cost double")
-WEIGHT_SCHEMA = "user_key string, tag string, weight bigint"
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -80,44 +81,16 @@ def compact_location_report(spark: SparkSession, sink: str, snapshots: str) -> i
 
 # ------------------------------------------------------ tag weight partials
 
-def partial_weights_writer(sink: str, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
-                           taggers=TAGGERS):
-    """``foreachBatch`` function: tags the batch's events with the batch
-    taggers and writes their merged weights as the batch's partial."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        weights = apply_taggers(with_user_key(batch), taggers, apps=apps, stop_words=stop_words, cache=cache)
-        weights.write.mode("overwrite").parquet("{0}/{1}={2}".format(sink, BATCH_COLUMN, batch_id))
-    return write
-
-
 def start_user_tag_weights(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
                            checkpoint: str, sink: str, available_now: bool = True, interval: str = "1 minute",
                            taggers=TAGGERS):
     """Tags every micro-batch and stores its partial weights; the current
     weights are the sums over all partials (:func:`current_weights`)."""
-    # Both tagger passes read the batch's files, so only their columns are read.
-    needed = events.select(*USER_KEY_COLUMNS, *columns_read(taggers))
-    writer = (needed.writeStream.option("checkpointLocation", checkpoint)
+    writer = (columns_to_tag(events, taggers).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(partial_weights_writer(sink, apps, stop_words, cache, taggers)))
     return _trigger(writer, available_now, interval).start()
 
 
-def current_weights(spark: SparkSession, sink: str, users: DataFrame = None, snapshots: str = None,
-                    last_batch: int = None) -> DataFrame:
-    """Merged weights over all partials (starting from the newest snapshot
-    when there is one), optionally only for ``users``."""
-    partials = changes_since(spark, sink, WEIGHT_SCHEMA, snapshots, last_batch)
-    if users is not None:
-        partials = partials.join(users, "user_key", "left_semi")
-    return merge_weights(partials.drop(BATCH_COLUMN))
-
-
-def compact_weights(spark: SparkSession, sink: str, snapshots: str) -> int:
-    """Snapshots the merged weights so later reads skip old partials."""
-    return snapshot(spark, sink, snapshots,
-                    lambda last: current_weights(spark, sink, snapshots=snapshots, last_batch=last))
-
-
 # ---------------------------------------------------- watermarked log funnel
 
 def hourly_funnel_stream(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -1,67 +1,45 @@
-"""Streaming profile upserts with per-user state.
+"""Streaming profile upserts.
 
-Each event's tags are produced with the batch taggers' expressions and one
-stream-static lookup join.  ``applyInPandasWithState`` keyed by user keeps
-every user's merged tag weights in the checkpointed state store; each
-micro-batch emits the full, sorted profile of the users it touched, and
-those rows replace the users' rows for the date in the profile store.  A
-batch tags only its own events; storing its profiles rewrites that date.
+Each micro-batch is tagged like a batch run and leaves its merged tag weights
+as a partial beside the checkpoint.  The weights of the users it touched are
+then summed over all partials, and their full profiles replace the users' rows
+for the date in the profile store.  A repeated batch replaces its own partial,
+so nothing is lost or counted twice after a restart.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from adpulse.operators.identity import with_user_key
-from adpulse.operators.taggers import TAGGERS, added_taggers, atom_rows, lookup_table, resolve_atoms
+from adpulse.operators.profiles import encode_profiles
+from adpulse.operators.taggers import TAGGERS
 from adpulse.sources.stores import upsert_profile_store
+from adpulse.streaming.sources import BATCH_COLUMN
+from adpulse.streaming.weights import (
+    WEIGHT_SCHEMA, columns_to_tag, compact_weights, current_weights, partial_weights_writer,
+)
 
-PROFILE_OUTPUT = "user_key string, tags array<struct<tag:string,weight:bigint>>, encoded string"
-PROFILE_STATE = "tags array<string>, weights array<bigint>"
-
-
-def event_tag_rows(events: DataFrame, lookups: DataFrame, taggers=TAGGERS) -> DataFrame:
-    """``(user_key, tag)``: one row per tag emitted by an identified event."""
-    atoms = atom_rows(with_user_key(events), taggers).withColumn("n", F.lit(1))
-    return resolve_atoms(atoms, lookups, include_finished=True).select("user_key", "tag")
-
-
-def merge_user_tags(key, batches, state):
-    """Adds this batch's tags of one user to the weights kept in state and
-    emits the user's whole profile, tags in code point order."""
-    weights = {}
-    if state.exists:
-        tags, counts = state.get
-        weights = dict(zip(tags, counts))
-    for pdf in batches:
-        for tag, n in pdf.groupby("tag").size().items():
-            weights[tag] = weights.get(tag, 0) + int(n)
-    items = sorted(weights.items())
-    state.update(([t for t, _ in items], [int(w) for _, w in items]))
-    yield pd.DataFrame({
-        "user_key": [key[0]],
-        "tags": [[{"tag": t, "weight": w} for t, w in items]],
-        "encoded": [",".join("{0},{1}".format(t, w) for t, w in items)],
-    })
-
-
-def profile_stream(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
-                   taggers=TAGGERS) -> DataFrame:
-    """Updated full profiles of the users each micro-batch touches."""
-    tags = event_tag_rows(events, lookup_table(apps, stop_words, cache, added_taggers(taggers)), taggers)
-    return tags.groupBy("user_key").applyInPandasWithState(
-        merge_user_tags, PROFILE_OUTPUT, PROFILE_STATE, "update", GroupStateTimeout.NoTimeout)
+# After so many batches their partials are merged, so that later ones read few.
+COMPACT_EVERY = 20
 
 
 def start_profile_upserts(events: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame,
                           store_path: str, dt: str, checkpoint: str, available_now: bool = True,
-                          interval: str = "1 minute", taggers=TAGGERS):
+                          interval: str = "1 minute", taggers=TAGGERS, compact_every: int = COMPACT_EVERY):
     """Streams the log into the dated profile store, one upsert per batch."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_profile_store(batch.sparkSession, batch.withColumn("dt", F.lit(dt)), store_path, dt)
+    partials, snapshots = checkpoint + "/weights", checkpoint + "/weight-snapshots"
+    store_partial = partial_weights_writer(partials, apps, stop_words, cache, taggers)
 
-    writer = (profile_stream(events, apps, stop_words, cache, taggers).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id and batch_id % compact_every == 0:
+            compact_weights(spark, partials, snapshots)
+        store_partial(batch, batch_id)
+        weights = spark.read.schema(WEIGHT_SCHEMA).parquet("{0}/{1}={2}".format(partials, BATCH_COLUMN, batch_id))
+        if batch_id:
+            users = weights.select("user_key").distinct()
+            weights = current_weights(spark, partials, users, snapshots, last_batch=batch_id)
+        upsert_profile_store(spark, encode_profiles(weights, dt), store_path, dt)
+
+    writer = (columns_to_tag(events, taggers).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(upsert))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

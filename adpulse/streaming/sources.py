@@ -1,6 +1,5 @@
 """Stream sources and the changelog sink shared by the streaming jobs."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,18 +36,17 @@ def _log(spark: SparkSession, sink_path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", {0} long".format(BATCH_COLUMN)).parquet(sink_path)
 
 
+def newest_finished(spark: SparkSession, root: str, column: str):
+    """The highest ID among the folders ``root/column=<id>`` that Spark has
+    marked as complete, or None."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("{0}/{1}=*/_SUCCESS".format(root, column))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
 def latest_snapshot(spark: SparkSession, snapshot_root: str):
     """The batch ID the newest snapshot covers, or None without snapshots."""
-    if not snapshot_root:
-        return None
-    try:
-        ids = spark.read.parquet(snapshot_root).select(SNAPSHOT_COLUMN).distinct()
-        row = ids.agg(F.max(SNAPSHOT_COLUMN).alias("m")).first()
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return None if row is None else row.m
+    return newest_finished(spark, snapshot_root, SNAPSHOT_COLUMN) if snapshot_root else None
 
 
 def changes_since(spark: SparkSession, sink_path: str, schema: str, snapshot_root: str = None,
@@ -78,13 +76,6 @@ def latest_rows(spark: SparkSession, sink_path: str, keys: list, schema: str,
     return latest.select(*keys, *["_row." + c for c in values])
 
 
-def newest_finished_batch(spark: SparkSession, sink_path: str):
-    """The newest batch whose folder Spark has marked as complete, or None."""
-    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("{0}/{1}=*/_SUCCESS".format(sink_path, BATCH_COLUMN))
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
-
-
 def snapshot(spark: SparkSession, sink_path: str, snapshot_root: str, view) -> int:
     """Writes a snapshot of the changelog; later reads start from it.
 
@@ -92,9 +83,11 @@ def snapshot(spark: SparkSession, sink_path: str, snapshot_root: str, view) -> i
     reduced view up to it, so batches published meanwhile stay in the changelog.
     Old batch folders stay in place.  Returns the batch ID covered, -1 if none.
     """
-    last = newest_finished_batch(spark, sink_path)
+    last = newest_finished(spark, sink_path, BATCH_COLUMN)
     if last is None:
         return -1
+    if last == latest_snapshot(spark, snapshot_root):
+        return last
     view(last).write.mode("overwrite").parquet("{0}/{1}={2}".format(snapshot_root, SNAPSHOT_COLUMN, last))
     return last
 

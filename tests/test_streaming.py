@@ -130,6 +130,25 @@ def test_profile_upserts_survive_restart(spark, sf_dir, scratch):
     assert_same(final, duck(sf_dir), profiles.USER_PROFILES_SQL)
 
 
+def test_profile_batches_keep_merged_weights(spark, sf_dir, scratch):
+    """One row per user and tag is kept of each batch, and merging old batches changes no profile."""
+    from adpulse.sources.stores import read_profile_store
+    from adpulse.streaming.profiles import start_profile_upserts
+    cp, store = os.path.join(scratch, "cp"), os.path.join(scratch, "store")
+    spark.read.parquet(f"{sf_dir}/profile_store.parquet").select("user_key", "tags", "encoded", "dt") \
+        .write.partitionBy("dt").parquet(store)
+    apps = parse_app_dictionary(spark.read.parquet(f"{sf_dir}/app_dictionary_lines.parquet"))
+    stop = spark.read.parquet(f"{sf_dir}/stop_words.parquet")
+    cache = spark.read.parquet(f"{sf_dir}/area_cache.parquet")
+    _run_in_two_waves(spark, sf_dir, scratch,
+                      lambda s: start_profile_upserts(s, apps, stop, cache, store, "2026-11-03", cp, compact_every=2))
+    kept = spark.read.parquet(cp + "/weights")
+    assert kept.count() == kept.select("batch_id", "user_key", "tag").distinct().count() > 0
+    assert sorted(n for n in os.listdir(cp + "/weight-snapshots") if "=" in n) == ["upto=1", "upto=3"]
+    final = read_profile_store(spark, store).select("user_key", "dt", "tags", "encoded")
+    assert_same(final, duck(sf_dir), profiles.USER_PROFILES_SQL)
+
+
 def test_snapshots_bound_what_reads_scan(spark, sf_dir, scratch):
     cp, sink, snaps = (os.path.join(scratch, n) for n in ("cp", "sink", "snaps"))
     apps = parse_app_dictionary(spark.read.parquet(f"{sf_dir}/app_dictionary_lines.parquet"))
