@@ -53,44 +53,74 @@ def compact_sessions(spark: SparkSession, sink: str, snapshots: str) -> int:
 
 DELIVERY_SCHEMA = "delivery_id bigint, sessionid string, requestmode int, iseffective int, requestdate string"
 OUTCOME_SCHEMA = "impression_id bigint, click_id bigint"
+NOTICE_SCHEMA = "delivery_id bigint, sessionid string, second bigint, click boolean"
 CLICK_SECONDS = 600
 # Rows of one second may come in two batches, so a little later than the time says.
-LATENESS = "1 minute"
+LATENESS_SECONDS = 60
 
 
-def impression_outcomes(impressions: DataFrame, clicks: DataFrame, within: int = CLICK_SECONDS,
-                        lateness: str = LATENESS) -> DataFrame:
-    """``(impression_id, click_id)``: an effective impression with each effective click
-    of its session up to ``within`` seconds after it, or with NULL once none can come.
-
-    Both inputs are streams of delivery notices in order of request time.  The
-    watermark follows the slower of the two, so it doesn't matter which runs ahead,
-    and rows that can no longer match leave the state.
-    """
-    def timed(rows, which, names):
-        second = request_second(F.col("requestdate"))
-        return (rows.where(which & second.isNotNull())
-                .select(*[F.col(c).alias(n) for c, n in names.items()], F.timestamp_seconds(second).alias("time_of_" + names["delivery_id"]))
-                .withWatermark("time_of_" + names["delivery_id"], lateness))
-
-    left = timed(impressions, shown(), {"delivery_id": "impression_id", "sessionid": "session"})
-    right = timed(clicks, clicked(), {"delivery_id": "click_id", "sessionid": "click_session"})
-    until = F.col("time_of_impression_id") + F.expr(f"INTERVAL {int(within)} SECONDS")
-    return left.join(right, (F.col("session") == F.col("click_session"))
-                     & F.col("time_of_click_id").between(F.col("time_of_impression_id"), until), "left_outer") \
+def timed_notices(rows: DataFrame, which, click: bool) -> DataFrame:
+    """The delivery notices that ``which`` selects, with their second."""
+    second = request_second(F.col("requestdate"))
+    return rows.where(which & second.isNotNull()).select(
+        "delivery_id", "sessionid", second.cast("bigint").alias("second"), F.lit(click).alias("click"))
+
+
+def time_reached(notices: DataFrame, lateness: int) -> tuple:
+    """``(before, now)``: the second up to which both streams had come before the
+    fresh notices and have come with them, less ``lateness``; None while one is silent.
+    It follows the slower stream, so it doesn't matter which runs ahead."""
+    def latest(which):
+        sides = [F.max(F.when(which & (F.col("click") == side), F.col("second"))) for side in (False, True)]
+        return F.when(sides[0].isNotNull() & sides[1].isNotNull(), F.least(*sides) - lateness)
+
+    return tuple(notices.agg(latest(~F.col("fresh")), latest(F.lit(True))).first())
+
+
+def impression_outcomes(notices: DataFrame, now: int, within: int = CLICK_SECONDS) -> DataFrame:
+    """``(impression_id, click_id)``: the pairs with a fresh notice of an impression and a
+    click of its session up to ``within`` seconds after it, and the impressions without
+    any click whose time is over at second ``now``."""
+    impressions = notices.where(~F.col("click")).select(
+        F.col("delivery_id").alias("impression_id"), "sessionid", F.col("second").alias("shown"), F.col("fresh").alias("new"))
+    clicks = notices.where("click").select(
+        F.col("delivery_id").alias("click_id"), F.col("sessionid").alias("session"), "second", "fresh")
+    met = impressions.join(clicks, (F.col("sessionid") == F.col("session"))
+                           & F.col("second").between(F.col("shown"), F.col("shown") + within), "left")
+    over = F.coalesce(F.col("shown") + within < F.lit(now), F.lit(False))
+    return met.where(F.when(F.col("second").isNull(), over).otherwise(F.col("new") | F.col("fresh"))) \
         .select("impression_id", "click_id")
 
 
 def start_impression_outcomes(impressions: DataFrame, clicks: DataFrame, checkpoint: str, sink: str,
-                              within: int = CLICK_SECONDS, lateness: str = LATENESS,
+                              within: int = CLICK_SECONDS, lateness: int = LATENESS_SECONDS,
                               available_now: bool = True, interval: str = "1 minute"):
-    """Publishes outcomes batch by batch; a repeated batch replaces its rows.  Rows
-    without a delivery ID only tell the time (see :func:`closing_notices`)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changelog_writer(sink)(batch.where(F.col("impression_id").isNotNull()), batch_id)
+    """Publishes outcomes batch by batch; a repeated batch replaces its rows.
 
-    writer = (impression_outcomes(impressions, clicks, within, lateness).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    Both inputs are streams of delivery notices in order of request time.  Each batch
+    is joined as a whole with the notices still waiting, and those of the last
+    ``within`` seconds are stored beside the checkpoint for the next one.  By then an
+    impression is settled, and older notices are forgotten.  Rows without a delivery
+    ID only tell the time (see :func:`closing_notices`).
+    """
+    waiting = checkpoint + "/waiting/{0}={1}".format(BATCH_COLUMN, "{0}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        notices = batch.withColumn("fresh", F.lit(True))
+        if batch_id:
+            old = batch.sparkSession.read.schema(NOTICE_SCHEMA).parquet(waiting.format(batch_id - 1))
+            notices = notices.unionByName(old.withColumn("fresh", F.lit(False)))
+        before, now = time_reached(notices, lateness)
+        if before is not None:
+            # Later than promised: what it could have met may be forgotten.
+            notices = notices.where(~F.col("fresh") | (F.col("second") >= before))
+        outcomes = impression_outcomes(notices, now, within)
+        changelog_writer(sink)(outcomes.where(F.col("impression_id").isNotNull()), batch_id)
+        kept = notices if now is None else notices.where(F.col("second") >= now - within)
+        kept.drop("fresh").write.mode("overwrite").parquet(waiting.format(batch_id))
+
+    notices = timed_notices(impressions, shown(), False).unionByName(timed_notices(clicks, clicked(), True))
+    writer = notices.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 

@@ -50,3 +50,19 @@ def test_outcomes_come_once_their_time_is_over(spark, scratch):
     last = spark.read.parquet(scratch + "/feed").agg(F.max(S.request_second(F.col("requestdate")))).first()[0]
     deliver(S.closing_notices(spark, last))
     assert rows_of(S.published_outcomes(spark, sink)) == [(1, 3), (2, None), (6, 5), (7, None), (9, None)]
+
+
+def test_only_the_last_minutes_wait(spark, scratch):
+    """Made-up deliveries: an impression an hour old is settled and forgotten, and a
+    second click on a waiting one gives one more pair."""
+    def deliver(*rows):
+        spark.createDataFrame([(key, session, mode, 1, f"2026-11-01 {time}") for key, session, mode, time in rows],
+                              S.DELIVERY_SCHEMA).write.mode("append").parquet(scratch + "/feed")
+        feed = spark.readStream.schema(S.DELIVERY_SCHEMA).parquet(scratch + "/feed")
+        run_to_end(S.start_impression_outcomes(feed, feed, scratch + "/cp", scratch + "/outcomes"))
+
+    deliver((1, "a", 2, "10:00:00"), (2, "b", 3, "11:00:00"), (3, "c", 2, "11:00:00"), (4, "c", 3, "11:01:00"))
+    deliver((5, "c", 3, "11:02:00"), (6, "d", 2, "11:02:00"))
+    waiting = spark.read.parquet(scratch + "/cp/waiting")
+    assert rows_of(waiting.where("batch_id = 1").select("delivery_id")) == [(2,), (3,), (4,), (5,), (6,)]
+    assert rows_of(S.published_outcomes(spark, scratch + "/outcomes")) == [(1, None), (3, 4), (3, 5)]
