@@ -25,11 +25,11 @@ def event_id_sets(events: DataFrame) -> DataFrame:
 
 def id_graph(events: DataFrame):
     """``(nodes, edges)``: every ID once, and one edge from each event's
-    smallest ID to each of its other IDs (as ``u < v``, deduplicated)."""
+    smallest ID to each of its other IDs (as ``u < v``, with repeats)."""
     sets = event_id_sets(events)
     nodes = sets.select(F.explode("ids").alias("id")).distinct()
     star = sets.select(F.array_min("ids").alias("u"), F.explode("ids").alias("v")).where(F.col("u") != F.col("v"))
-    return nodes, star.distinct()
+    return nodes, star
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -70,24 +70,35 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Links a node and its smaller neighbours to the smallest of them."""
+    """Links a node and its smaller neighbours to the smallest of them (with repeats)."""
     sym = _symmetric(edges)
     lower = sym.where(F.col("v") < F.col("u"))
     mins = lower.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
     leaves = _with_smallest(lower, mins).where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = mins.select("u", F.col("m").alias("v"))
-    return leaves.unionByName(centres).distinct()
+    return leaves.unionByName(centres)
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 256) -> DataFrame:
-    """``(id_value, component)``: each node and the smallest node of its
-    component.  Rounds stop when a round leaves the edge set unchanged; the
-    algorithm needs O(log^2 n) rounds, and ``max_rounds`` only guards against
-    a runaway job (it raises, it never returns a partial answer)."""
+def _hang(edges: DataFrame):
+    """``(parents, core)``: the smallest neighbour ``m`` of every ID ``u`` that has a
+    smaller one, and the edges that still matter for which IDs belong together.
+
+    An ID with smaller neighbours only is a leaf once it hangs on the smallest of them
+    and the others are linked to that one, so it can sit out the rounds.
+    """
+    down = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    parents = down.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).checkpoint()
+    shared = _with_smallest(down, parents.where(F.col("n") > 1)).where(F.col("v") != F.col("m")).select("m", "v")
+    inner = parents.join(edges.select("u").distinct(), "u", "left_semi").select("m", F.col("u").alias("v"))
+    return parents.select("u", "m"), shared.unionByName(inner).withColumnRenamed("m", "u")
+
+
+def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Large-star and small-star rounds until every component is a star around its smallest node."""
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()
@@ -97,11 +108,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0
         current = nxt
         if same:
-            break
-    else:
-        raise RuntimeError("components did not converge in {0} rounds".format(max_rounds))
-    # After convergence every component is a star around its smallest node.
-    centre = _symmetric(current).groupBy("u").agg(F.min("v").alias("m"))
-    return (nodes.join(centre, nodes["id"] == centre["u"], "left")
-            .select(F.col("id").alias("id_value"),
-                    F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("component")))
+            return current
+    raise RuntimeError("components did not converge in {0} rounds".format(max_rounds))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 256) -> DataFrame:
+    """``(id_value, component)``: each node and the smallest node of its
+    component.  Leaves are set aside first, so the rounds only carry the links
+    between their centres.  Rounds stop when a round leaves the edge set
+    unchanged; the algorithm needs O(log^2 n) rounds, and ``max_rounds`` only
+    guards against a runaway job (it raises, it never returns a partial answer)."""
+    parents, core = _hang(_canonical(edges).checkpoint())
+    # In the stars that remain, a node's only smaller neighbour is the smallest of all.
+    centres = _star_rounds(core, max_rounds).select(F.col("v").alias("parent"), F.col("u").alias("centre"))
+    hung = nodes.join(parents, nodes["id"] == parents["u"], "left") \
+        .select("id", F.coalesce("m", "id").alias("parent"))
+    return hung.join(centres, "parent", "left").select(
+        F.col("id").alias("id_value"), F.coalesce("centre", "parent").alias("component"))

@@ -63,6 +63,20 @@ def test_chain_links_across_events(spark, scratch):
     assert got == {"a": "a", "b": "a", "c": "a", "z": "a", "q": "q"}
 
 
+def test_rounds_carry_only_links_between_centres(spark):
+    """Made-up links: plain stars need no rounds, and a shared leaf leaves one link."""
+    from adpulse.operators.components import _hang, connected_components
+    links = [("a", "p"), ("a", "q"), ("b", "r"), ("c", "r"), ("c", "s"), ("d", "e"), ("e", "f")]
+    edges = spark.createDataFrame(links, "u string, v string")
+    parents, core = _hang(edges)
+    assert {tuple(r) for r in parents.collect()} == {
+        ("p", "a"), ("q", "a"), ("r", "b"), ("s", "c"), ("e", "d"), ("f", "e")}
+    assert sorted(tuple(r) for r in core.collect()) == [("b", "c"), ("d", "e")]
+    nodes = spark.createDataFrame([(x,) for x in "abcdefpqrsz"], "id string")
+    got = {r.id_value: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == dict(zip("abcdefpqrsz", "abbdddaabbz"))
+
+
 def test_merged_profiles_keep_total_weight(spark, sf_dir):
     merged = identity.merged_component_profiles(spark, sf_dir)
     comp = _expected(spark, sf_dir)
